@@ -50,12 +50,15 @@ def _unparsable(text: Column, decoded: Column) -> Column:
 def decode_records(messages: DataFrame, fields: T.StructType) -> DataFrame:
     """Decode ``value`` of every record with ``fields``; adds the fields plus ``corrupt`` and ``unparsable``.
 
-    The record columns (topic, partition, offset, kafka_timestamp, value) are kept.
+    The record columns (topic, partition, offset, kafka_timestamp, value) are
+    kept.  The decoded struct comes out of a one-row generator: filters on
+    decoded fields then stay above it, so each record is parsed exactly once
+    and after any repartitioning, never inside the scan.
     """
     text = F.col("value").cast("string")
     decoded = F.from_json(text, with_corrupt_field(fields),
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    staged = messages.select(*RECORD_COLUMNS, decoded.alias("_json"))
+    staged = messages.select(*RECORD_COLUMNS, F.inline(F.array(F.struct(decoded.alias("_json")))))
     unparsable = _unparsable(F.col("value").cast("string"), F.col("_json"))
     staged = staged.withColumn("unparsable", unparsable)
     field_cols = [F.when(F.col("unparsable"), F.lit(None).cast(f.dataType))

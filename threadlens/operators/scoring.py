@@ -13,10 +13,11 @@ Three scores per text:
 Plan shape (one shuffle, none when the input is already partitioned by the key):
 
 1. Tokens are extracted once per text with one regex.
-2. ``posexplode_outer`` turns tokens into rows; a lookup join with the lexicon
+2. ``posexplode_outer`` turns tokens into rows (lower-casing and the capitals
+   test run there, in generated code); a lookup join with the lexicon
    (broadcast when its size is within ``BROADCAST_ROW_LIMIT``) marks hits.
-3. Only hits survive, plus one sentinel row per text carrying the row itself,
-   so texts without hits and null texts keep their row.
+3. Only hits and ``but`` tokens survive, plus one sentinel row per text
+   carrying the row itself, so texts without hits and null texts keep their row.
 4. ``groupBy(key)`` gathers each text's hits, sorted by position; the rules
    then run as higher-order functions over that short array.  Because hits
    are sorted by distinct positions, the tokens up to three places before a
@@ -84,30 +85,26 @@ def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
     payload = [c for c in df.columns if c not in keys]
     lex = lexicon_side if lexicon_side is not None else lookup_side(lexicon.select(*LEXICON_COLUMNS))
 
-    with_tokens = df.select(*keys, F.struct(*payload).alias("_row"),
-                            F.col(text).isNull().alias("_null"),
-                            count_char(F.col(text), "!").alias("_bangs"),
-                            scoring_tokens(F.col(text)).alias("_tokens"))
-    prepared = with_tokens.select(
-        *keys, "_row", "_null", "_bangs",
-        F.exists("_tokens", lambda t: t != F.upper(t)).alias("_has_lower"),
-        (F.array_position(F.transform("_tokens", lambda t: F.lower(t)), rules.contrast_word) - 1)
-        .alias("_but"),
-        F.transform("_tokens", lambda t: F.struct(
-            F.lower(t).alias("tok"),
-            ((t == F.upper(t)) & (t != F.lower(t))).alias("caps"))).alias("_toks"))
-    exploded = prepared.select(*keys, "_row", "_null", "_bangs", "_has_lower", "_but",
-                               F.posexplode_outer("_toks").alias("_pos", "_t"))
-    joined = exploded.join(lex, exploded["_t"]["tok"] == lex["term"], "left")
+    text_col = F.col(text)
+    per_text = df.select(*keys, F.struct(*payload).alias("_row"),
+                         text_col.isNull().alias("_null"),
+                         count_char(text_col, "!").alias("_bangs"),
+                         F.coalesce(text_col.rlike(r"\p{Ll}"), F.lit(False)).alias("_has_lower"),
+                         F.posexplode_outer(scoring_tokens(text_col)).alias("_pos", "_tok"))
+    per_token = per_text.withColumn("_ltok", F.lower("_tok"))
+    joined = per_token.join(lex, per_token["_ltok"] == lex["term"], "left")
     sentinel = F.col("_pos").isNull() | (F.col("_pos") == 0)
     hit = F.col("kind").isNotNull()
-    kept = joined.filter(hit | sentinel)
-    entry = F.struct(F.col("_pos").alias("pos"), F.col("kind"), F.col("_t")["caps"].alias("caps"),
+    contrast = F.col("_ltok") == F.lit(rules.contrast_word)
+    kept = joined.filter(hit | sentinel | contrast)
+    caps = (F.col("_tok") == F.upper("_tok")) & (F.col("_tok") != F.lower("_tok"))
+    entry = F.struct(F.col("_pos").alias("pos"), F.col("kind"), caps.alias("caps"),
                      "valence", "polarity", "subjectivity", "intensity")
     grouped = kept.groupBy(*keys).agg(
         F.first(F.when(sentinel, F.col("_row")), ignorenulls=True).alias("_row"),
         F.first("_null").alias("_null"), F.first("_bangs").alias("_bangs"),
-        F.first("_has_lower").alias("_has_lower"), F.first("_but").alias("_but"),
+        F.first("_has_lower").alias("_has_lower"),
+        F.coalesce(F.min(F.when(contrast, F.col("_pos"))), F.lit(-1)).alias("_but"),
         F.array_sort(F.collect_list(F.when(hit, entry))).alias("_hits"))
 
     compound, polarity, subjectivity = _scores(F.col("_hits"), F.col("_has_lower"), F.col("_but"),

@@ -10,6 +10,7 @@ from threadlens.functions.labels import class_index, sentiment_class
 from threadlens.operators import corpus as ops
 from threadlens.operators.filters import drop_incomplete
 from threadlens.operators.sampling import sample_rows, shuffle_rows, stratified_split
+from threadlens.operators.scoring import score_tone
 from threadlens.plans import common
 from threadlens.sources.exports import export_clean_text, read_clean_text
 
@@ -148,3 +149,18 @@ def token_id_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def padded_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids cut or padded to one common length, with an attention mask."""
     return ops.pad_examples(token_id_examples(spark, tables_dir), 512)
+
+
+def _scored_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = sentiment(spark, tables_dir).select("row_id", "comment")
+    return score_tone(rows, "comment", common.lexicon(spark, tables_dir), ["row_id"])
+
+
+def compound_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-adjusted compound tone of every labelled tone text, from the lexicon table."""
+    return _scored_sentiment(spark, tables_dir).select("row_id", "compound")
+
+
+def polarity_subjectivity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean polarity and subjectivity over lexicon hits of every labelled tone text."""
+    return _scored_sentiment(spark, tables_dir).select("row_id", "polarity", "subjectivity")

@@ -90,3 +90,29 @@ SENTIMENT_CORPUS_SCHEMA = T.StructType([
     T.StructField("comment", T.StringType()),
     T.StructField("label", T.DoubleType()),
 ])
+
+
+# Every enriched comment record as the comment stream writes it (repeats kept).
+COMMENT_RECORD_SCHEMA = T.StructType([
+    T.StructField("uuid", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("author", T.StringType()),
+    T.StructField("body", T.StringType()), T.StructField("subreddit", T.StringType()),
+    T.StructField("upvotes", T.IntegerType()), T.StructField("over_18", T.BooleanType()),
+    T.StructField("permalink", T.StringType()), T.StructField("api_timestamp", T.TimestampType()),
+    T.StructField("ingest_timestamp", T.TimestampType()),
+    T.StructField("sentiment_score_compound", T.DoubleType()),
+    T.StructField("sentiment_score_polarity", T.DoubleType()),
+    T.StructField("sentiment_score_subjectivity", T.DoubleType()),
+    T.StructField("is_toxic", T.BooleanType()),
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("kafka_timestamp", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# One alert message with the fields the digest needs.
+ALERT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("api_timestamp", T.TimestampType()), T.StructField("kafka_timestamp", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
