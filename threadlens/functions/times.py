@@ -24,7 +24,10 @@ def legacy_event_time(c) -> Column:
     Current dates then snap to a 128-second grid (up to 64 s off); rounding is
     to nearest, ties to even, which is what the float cast does.
     """
-    return F.timestamp_seconds(_col(c).cast("float").cast("double"))
+    # Adding a float zero keeps the optimizer from folding int -> float -> double
+    # into a single exact int -> double cast, which would skip the rounding.
+    as_float = _col(c).cast("float") + F.lit(0.0).cast("float")
+    return F.timestamp_seconds(as_float.cast("double"))
 
 
 def ingest_time(clock: Column | None = None) -> Column:

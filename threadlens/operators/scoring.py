@@ -171,9 +171,11 @@ def _scores(hits: Column, has_lower: Column, but: Column, bangs: Column, rules:
     compound = F.round(pushed / F.sqrt(pushed * pushed + F.lit(rules.alpha)), 4)
 
     pq = F.filter(F.transform(hits, token_pq), lambda x: x.isNotNull())
-    n = F.size(pq)
-    sum_p = F.aggregate(pq, F.lit(0.0), lambda acc, x: acc + x["p"])
-    sum_q = F.aggregate(pq, F.lit(0.0), lambda acc, x: acc + x["q"])
-    polarity = F.when(n > 0, sum_p / n).otherwise(F.lit(0.0))
-    subjectivity = F.when(n > 0, sum_q / n).otherwise(F.lit(0.0))
+    # Means over the hits that carry a value: a lexicon term may lack polarity or subjectivity.
+    ps = F.filter(F.transform(pq, lambda x: x["p"]), lambda v: v.isNotNull())
+    qs = F.filter(F.transform(pq, lambda x: x["q"]), lambda v: v.isNotNull())
+    sum_p = F.aggregate(ps, F.lit(0.0), lambda acc, v: acc + v)
+    sum_q = F.aggregate(qs, F.lit(0.0), lambda acc, v: acc + v)
+    polarity = F.when(F.size(ps) > 0, sum_p / F.size(ps)).otherwise(F.lit(0.0))
+    subjectivity = F.when(F.size(qs) > 0, sum_q / F.size(qs)).otherwise(F.lit(0.0))
     return compound, polarity, subjectivity

@@ -1,16 +1,10 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
-
-Each ``sql/<query>.sql`` file computes the same rows as the query of that
-name, over views named after the tables.  Tests compare the two.
-"""
+"""Access to the reference SQL of the named queries."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from threadlens.plans.reference_sql import REFERENCE_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    """``{query name: SQL}`` for every reference SQL file."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """``{query name: DuckDB SQL}`` for every query whose rows SQL can state."""
+    return dict(REFERENCE_SQL)
