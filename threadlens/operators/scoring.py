@@ -10,29 +10,34 @@ Three scores per text:
   and Daelemans (JMLR 2012): an intensifier directly before a hit scales both,
   a negator among the two tokens before it flips and halves polarity.
 
-Plan shape (one shuffle, none when the input is already partitioned by the key):
-
-1. Tokens are extracted once per text with one regex.
-2. ``posexplode_outer`` turns tokens into rows (lower-casing and the capitals
-   test run there, in generated code); a lookup join with the lexicon
-   (broadcast when its size is within ``BROADCAST_ROW_LIMIT``) marks hits.
-3. Only hits and ``but`` tokens survive, plus one sentinel row per text
-   carrying the row itself, so texts without hits and null texts keep their row.
-4. ``groupBy(key)`` gathers each text's hits, sorted by position; the rules
-   then run as higher-order functions over that short array.  Because hits
-   are sorted by distinct positions, the tokens up to three places before a
-   hit are among the three entries before it in the array, so the work per
-   text is linear in its hits.
+Plan shape, all in generated code (no Python, no interpreted lambdas), one
+pass over the input and no shuffle when it is already partitioned by the key:
+
+1. Per text, once: the tokens (one regex), their lower-cased forms and three
+   copies shifted by one, two and three places (native array ops), the
+   position of the first ``but``, the ``!`` count and whether any letter is
+   lower case.  These are computed before the explode; an expression next to
+   a generator would run once per token instead.
+2. ``posexplode_outer`` of the zipped arrays gives one row per token with its
+   three previous tokens; a lookup join with the lexicon (broadcast when its
+   size is within ``BROADCAST_ROW_LIMIT``) marks hits.  Only hits survive,
+   plus one sentinel row per text that carries the row itself, so texts
+   without hits and null texts keep their row.
+3. Three more lookup joins give the kinds of the previous tokens; each hit's
+   contribution is a plain column expression.
+4. ``groupBy(key)`` sums the contributions and takes the sentinel's row.
 
 Per-token compound contributions are summed as integers scaled by 1e10, so
 the total (and a ``< 0`` test on it) does not depend on summation order.
+Polarity and subjectivity are means over the hits whose lexicon entry has a
+value.  Keys must be unique and non-null.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.config import BROADCAST_ROW_LIMIT
@@ -79,103 +84,89 @@ def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
     """Add the three tone scores of column ``text`` to every row of ``df``.
 
     ``keys`` must identify rows uniquely.  Output: one row per input row, all
-    input columns (in order) plus ``names``; the result is hash partitioned by
-    ``keys``.  Null text gives null scores; text without lexicon terms gives 0.
+    input columns (in order) plus ``names``, hash partitioned by ``keys``.
+    Null text gives null scores; text without lexicon terms gives 0.
     """
     payload = [c for c in df.columns if c not in keys]
-    lex = lexicon_side if lexicon_side is not None else lookup_side(lexicon.select(*LEXICON_COLUMNS))
+    lex = lexicon_side if lexicon_side is not None else lexicon.select(*LEXICON_COLUMNS)
+    terms = lookup_side(lex.filter(F.col("kind") == "term").select(
+        F.col("term").alias("_term"), F.col("valence").alias("_v"), F.col("polarity").alias("_lp"),
+        F.col("subjectivity").alias("_lq")))
+    modifiers = lookup_side(lex.filter(F.col("kind").isin("booster", "dampener", "negator")).select(
+        "term", "kind", "intensity"))
 
     text_col = F.col(text)
-    per_text = df.select(*keys, F.struct(*payload).alias("_row"),
-                         text_col.isNull().alias("_null"),
+    per_text = df.select(*keys, F.struct(*payload).alias("_row"), text_col.isNull().alias("_null"),
                          count_char(text_col, "!").alias("_bangs"),
                          F.coalesce(text_col.rlike(r"\p{Ll}"), F.lit(False)).alias("_has_lower"),
-                         F.posexplode_outer(scoring_tokens(text_col)).alias("_pos", "_tok"))
-    per_token = per_text.withColumn("_ltok", F.lower("_tok"))
-    joined = per_token.join(lex, per_token["_ltok"] == lex["term"], "left")
+                         F.coalesce(scoring_tokens(text_col), F.array().cast("array<string>")).alias("tok"))
+    n = F.size("tok")
+    lowered = F.when(n > 0, F.split(F.lower(F.array_join("tok", " ")), " ")).otherwise(F.col("tok"))
+    per_text = per_text.withColumn("ltok", lowered)
+    shifted = [F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), back), F.col("ltok")), 1, n)
+               .alias(f"p{back}") for back in (1, 2, 3)]
+    per_text = per_text.select(*keys, "_row", "_null", "_bangs", "_has_lower",
+                               (F.array_position("ltok", rules.contrast_word) - 1).alias("_but"),
+                               F.arrays_zip("tok", "ltok", *shifted).alias("_zip"))
+    tokens = per_text.select(*keys, "_row", "_null", "_bangs", "_has_lower", "_but",
+                             F.posexplode_outer("_zip").alias("_pos", "_t"))
+    hits = tokens.join(terms, tokens["_t"]["ltok"] == terms["_term"], "left")
     sentinel = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    hit = F.col("kind").isNotNull()
-    contrast = F.col("_ltok") == F.lit(rules.contrast_word)
-    kept = joined.filter(hit | sentinel | contrast)
-    caps = (F.col("_tok") == F.upper("_tok")) & (F.col("_tok") != F.lower("_tok"))
-    entry = F.struct(F.col("_pos").alias("pos"), F.col("kind"), caps.alias("caps"),
-                     "valence", "polarity", "subjectivity", "intensity")
-    grouped = kept.groupBy(*keys).agg(
+    hits = hits.filter(F.col("_term").isNotNull() | sentinel)
+    for back in (1, 2, 3):
+        side = modifiers.select(F.col("term").alias(f"_m{back}"), F.col("kind").alias(f"_k{back}"),
+                                F.col("intensity").alias(f"_i{back}"))
+        hits = hits.join(side, hits["_t"][f"p{back}"] == side[f"_m{back}"], "left")
+    contribution, p, q = _hit_scores(rules)
+    hit = F.col("_term").isNotNull()
+    grouped = hits.groupBy(*keys).agg(
         F.first(F.when(sentinel, F.col("_row")), ignorenulls=True).alias("_row"),
         F.first("_null").alias("_null"), F.first("_bangs").alias("_bangs"),
-        F.first("_has_lower").alias("_has_lower"),
-        F.coalesce(F.min(F.when(contrast, F.col("_pos"))), F.lit(-1)).alias("_but"),
-        F.array_sort(F.collect_list(F.when(hit, entry))).alias("_hits"))
-
-    compound, polarity, subjectivity = _scores(F.col("_hits"), F.col("_has_lower"), F.col("_but"),
-                                               F.col("_bangs"), rules)
-    null_text = F.col("_null")
-    out = grouped.select(
-        *keys, *[F.col("_row")[c].alias(c) for c in payload],
-        F.when(~null_text, compound).alias(names[0]),
-        F.when(~null_text, polarity).alias(names[1]),
-        F.when(~null_text, subjectivity).alias(names[2]))
+        F.sum(F.when(hit, contribution)).alias("_c"),
+        F.sum(F.when(hit, p)).alias("_sp"), F.count(F.when(hit, p)).alias("_np"),
+        F.sum(F.when(hit, q)).alias("_sq"), F.count(F.when(hit, q)).alias("_nq"))
+
+    s = F.coalesce(F.col("_c"), F.lit(0)).cast("double") / F.lit(float(_SCALE))
+    bangs = F.col("_bangs")
+    pushed = s + F.signum(s) * F.lit(rules.bang_step) * F.least(bangs, F.lit(rules.max_bangs)).cast("double")
+    compound = F.when(s == 0, F.lit(0.0)).otherwise(F.round(pushed / F.sqrt(pushed * pushed + F.lit(rules.alpha)), 4))
+    polarity = F.when(F.col("_np") > 0, F.col("_sp") / F.col("_np")).otherwise(F.lit(0.0))
+    subjectivity = F.when(F.col("_nq") > 0, F.col("_sq") / F.col("_nq")).otherwise(F.lit(0.0))
+    present = ~F.col("_null")
+    out = grouped.select(*keys, *[F.col("_row")[c].alias(c) for c in payload],
+                         F.when(present, compound).alias(names[0]),
+                         F.when(present, polarity).alias(names[1]),
+                         F.when(present, subjectivity).alias(names[2]))
     return out.select(*df.columns, *names)
 
 
-def _scores(hits: Column, has_lower: Column, but: Column, bangs: Column, rules: ToneRules):
-    """Compound, polarity and subjectivity of one text from its sorted hits."""
-    modifiers = ("booster", "dampener")
-
-    def token_compound(e, i):
-        v = e["valence"]
-        sign = F.signum(v)
-        base = v + F.when(e["caps"] & has_lower, F.lit(rules.caps_boost) * sign).otherwise(F.lit(0.0))
-        boost = F.lit(0.0)
-        negations = F.lit(0)
-        for back in (1, 2, 3):
-            p = F.get(hits, i - back)
-            distance = e["pos"] - p["pos"]
-            near = p.isNotNull() & (distance >= 1) & (distance <= 3)
-            weight = (F.when(distance == 1, F.lit(rules.distance_weights[0]))
-                      .when(distance == 2, F.lit(rules.distance_weights[1]))
-                      .otherwise(F.lit(rules.distance_weights[2])))
-            direction = F.when(p["kind"] == "booster", F.lit(1.0)).otherwise(F.lit(-1.0))
-            boost = boost + F.when(near & p["kind"].isin(*modifiers),
-                                   direction * F.lit(rules.modifier_step) * sign * weight
-                                   ).otherwise(F.lit(0.0))
-            negations = negations + F.when(near & (p["kind"] == "negator"), F.lit(1)).otherwise(F.lit(0))
-        contrast = (F.when(but < 0, F.lit(1.0)).when(e["pos"] < but, F.lit(rules.before_but))
-                    .when(e["pos"] > but, F.lit(rules.after_but)).otherwise(F.lit(1.0)))
-        score = (base + boost) * F.pow(F.lit(rules.negation_factor), negations) * contrast
-        return F.when(e["kind"] == "term", F.round(score * F.lit(float(_SCALE))).cast("long"))
-
-    def token_pq(e, i):
-        p1 = F.get(hits, i - 1)
-        adjacent = p1.isNotNull() & ((e["pos"] - p1["pos"]) == 1) & p1["kind"].isin(*modifiers)
-        k = p1["intensity"]
-        p = F.when(adjacent, F.least(F.greatest(e["polarity"] * k, F.lit(-1.0)), F.lit(1.0))) \
-             .otherwise(e["polarity"])
-        q = F.when(adjacent, F.least(F.greatest(e["subjectivity"] * k, F.lit(0.0)), F.lit(1.0))) \
-             .otherwise(e["subjectivity"])
-        negated = F.lit(False)
-        for back in range(1, rules.polarity_negation_window + 1):
-            pb = F.get(hits, i - back)
-            distance = e["pos"] - pb["pos"]
-            negated = negated | F.coalesce(
-                pb.isNotNull() & (distance >= 1) & (distance <= rules.polarity_negation_window)
-                & (pb["kind"] == "negator"), F.lit(False))
-        p = F.when(negated, p * F.lit(rules.polarity_negation)).otherwise(p)
-        return F.when(e["kind"] == "term", F.struct(p.alias("p"), q.alias("q")))
-
-    contributions = F.filter(F.transform(hits, token_compound), lambda x: x.isNotNull())
-    total = F.aggregate(contributions, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    s = total.cast("double") / F.lit(float(_SCALE))
-    pushed = F.when(s == 0, s).otherwise(
-        s + F.signum(s) * F.lit(rules.bang_step) * F.least(bangs, F.lit(rules.max_bangs)).cast("double"))
-    compound = F.round(pushed / F.sqrt(pushed * pushed + F.lit(rules.alpha)), 4)
-
-    pq = F.filter(F.transform(hits, token_pq), lambda x: x.isNotNull())
-    # Means over the hits that carry a value: a lexicon term may lack polarity or subjectivity.
-    ps = F.filter(F.transform(pq, lambda x: x["p"]), lambda v: v.isNotNull())
-    qs = F.filter(F.transform(pq, lambda x: x["q"]), lambda v: v.isNotNull())
-    sum_p = F.aggregate(ps, F.lit(0.0), lambda acc, v: acc + v)
-    sum_q = F.aggregate(qs, F.lit(0.0), lambda acc, v: acc + v)
-    polarity = F.when(F.size(ps) > 0, sum_p / F.size(ps)).otherwise(F.lit(0.0))
-    subjectivity = F.when(F.size(qs) > 0, sum_q / F.size(qs)).otherwise(F.lit(0.0))
-    return compound, polarity, subjectivity
+def _hit_scores(rules: ToneRules):
+    """Per-hit compound contribution (scaled to a long), polarity and subjectivity."""
+    v = F.col("_v")
+    sign = F.signum(v)
+    tok = F.col("_t")["tok"]
+    caps = (tok == F.upper(tok)) & (tok != F.lower(tok)) & F.col("_has_lower")
+    base = v + F.when(caps, F.lit(rules.caps_boost) * sign).otherwise(F.lit(0.0))
+    boost = F.lit(0.0)
+    negations = F.lit(0)
+    for back, weight in zip((1, 2, 3), rules.distance_weights):
+        kind = F.col(f"_k{back}")
+        step = F.lit(rules.modifier_step) * sign * F.lit(weight)
+        boost = boost + (F.when(kind == "booster", F.lit(1.0) * step)
+                         .when(kind == "dampener", F.lit(-1.0) * step).otherwise(F.lit(0.0)))
+        negations = negations + F.when(kind == "negator", F.lit(1)).otherwise(F.lit(0))
+    pos, but = F.col("_pos"), F.col("_but")
+    contrast = (F.when(but < 0, F.lit(1.0)).when(pos < but, F.lit(rules.before_but))
+                .when(pos > but, F.lit(rules.after_but)).otherwise(F.lit(1.0)))
+    score = (base + boost) * F.pow(F.lit(rules.negation_factor), negations) * contrast
+    contribution = F.round(score * F.lit(float(_SCALE))).cast("long")
+
+    adjacent = F.coalesce(F.col("_k1").isin("booster", "dampener"), F.lit(False))
+    k = F.col("_i1")
+    p = F.when(adjacent, F.least(F.greatest(F.col("_lp") * k, F.lit(-1.0)), F.lit(1.0))).otherwise(F.col("_lp"))
+    q = F.when(adjacent, F.least(F.greatest(F.col("_lq") * k, F.lit(0.0)), F.lit(1.0))).otherwise(F.col("_lq"))
+    negated = F.lit(False)
+    for back in range(1, rules.polarity_negation_window + 1):
+        negated = negated | F.coalesce(F.col(f"_k{back}") == "negator", F.lit(False))
+    p = F.when(negated, p * F.lit(rules.polarity_negation)).otherwise(p)
+    return contribution, p, q
