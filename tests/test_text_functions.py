@@ -93,3 +93,24 @@ def test_sentiment_class_and_top_label(spark):
         [([("LABEL_0", 0.2), ("LABEL_1", 0.8)],), ([("LABEL_0", 0.5), ("LABEL_1", 0.5)],), (None,)],
         "s array<struct<label:string,score:double>>")
     assert [r[0] for r in scores.select(top_label("s")).collect()] == ["LABEL_1", "LABEL_0", None]
+
+
+def test_stop_word_join_form_matches_inline_form(spark):
+    from threadlens.operators import corpus as ops
+    from threadlens.operators import lookup
+
+    rows = spark.createDataFrame([(1, "The cat and THE hat", 0), (2, "the a", 1), (3, "", 0), (4, None, 1)],
+                                 "row_id long, comment string, label int")
+    cleaned = ops.cleaned_text(rows)
+    words = spark.createDataFrame([("the",), ("a",), ("and",)], "word string")
+    inline = sorted(ops.without_stop_words(cleaned, ["the", "a", "and"]).collect())
+    saved = lookup.small_list
+    try:
+        lookup.small_list = lambda *args, **kwargs: None
+        ops.small_list = lookup.small_list
+        joined = sorted(ops.without_stop_words(cleaned, words).collect())
+    finally:
+        lookup.small_list = saved
+        ops.small_list = saved
+    assert inline == joined
+    assert [r.text for r in inline] == ["cat hat", "", ""]

@@ -16,6 +16,8 @@ from threadlens.functions.text import (
     split_single_spaces,
     split_words,
 )
+from threadlens.config import INLINE_WORD_LIMIT
+from threadlens.operators.lookup import lookup_side, small_list
 from threadlens.operators.sampling import ordered_positions
 
 
@@ -24,11 +26,31 @@ def cleaned_text(corpus: DataFrame) -> DataFrame:
     return corpus.select("row_id", clean_training_text("comment").alias("comment_clean"), "label")
 
 
-def without_stop_words(cleaned: DataFrame, stop_words: list[str]) -> DataFrame:
-    """``row_id, text, label`` for rows with text: stop words dropped ignoring case, single spaces."""
+def without_stop_words(cleaned: DataFrame, stop_words) -> DataFrame:
+    """``row_id, text, label`` for rows with text: stop words dropped ignoring case, single spaces.
+
+    ``stop_words`` is a list, inlined as a hash-set test, or a one-column
+    DataFrame of words.  A table of at most ``INLINE_WORD_LIMIT`` words is
+    inlined too; a larger one is anti-joined (broadcast when its size allows)
+    and the remaining words are regathered per row in order.
+    """
+    rows = cleaned.filter(F.col("comment_clean").isNotNull())
+    if isinstance(stop_words, DataFrame):
+        listed = small_list(stop_words, stop_words.columns[0], INLINE_WORD_LIMIT)
+        if listed is None:
+            return _without_stop_words_join(rows, stop_words.select(F.lower(stop_words.columns[0]).alias("_w")))
+        stop_words = listed
     words = drop_words(split_words("comment_clean"), stop_words)
-    return (cleaned.filter(F.col("comment_clean").isNotNull())
-            .select("row_id", F.array_join(words, " ").alias("text"), "label"))
+    return rows.select("row_id", F.array_join(words, " ").alias("text"), "label")
+
+
+def _without_stop_words_join(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    pieces = rows.select("row_id", F.posexplode(split_words("comment_clean")).alias("pos", "word"))
+    kept = pieces.join(lookup_side(stop_words.distinct()), F.lower(pieces["word"]) == F.col("_w"), "left_anti")
+    texts = kept.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_ws"))
+    joined = rows.select("row_id", "label").join(texts, "row_id", "left")
+    text = F.coalesce(F.array_join(F.transform("_ws", lambda e: e["word"]), " "), F.lit(""))
+    return joined.select("row_id", text.alias("text"), "label")
 
 
 def words_and_lengths(cleaned: DataFrame) -> DataFrame:

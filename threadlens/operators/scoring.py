@@ -20,7 +20,7 @@ pass over the input and no shuffle when it is already partitioned by the key:
    a generator would run once per token instead.
 2. ``posexplode_outer`` of the zipped arrays gives one row per token with its
    three previous tokens; a lookup join with the lexicon (broadcast when its
-   size is within ``BROADCAST_ROW_LIMIT``) marks hits.  Only hits survive,
+   measured size is within the broadcast limit) marks hits.  Only hits survive,
    plus one sentinel row per text that carries the row itself, so texts
    without hits and null texts keep their row.
 3. Three more lookup joins give the kinds of the previous tokens; each hit's
@@ -40,8 +40,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.config import BROADCAST_ROW_LIMIT
 from threadlens.functions.text import count_char, scoring_tokens
+from threadlens.operators.lookup import lookup_side
 
 LEXICON_COLUMNS = ["term", "kind", "valence", "polarity", "subjectivity", "intensity"]
 SCORE_COLUMNS = ("compound", "polarity", "subjectivity")
@@ -69,15 +69,6 @@ DEFAULT_RULES = ToneRules()
 _SCALE = 10_000_000_000  # fixed-point scale of per-token contributions
 
 
-def lookup_side(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast when its row count is within ``limit``.
-
-    The count is taken on the table itself (a metadata read for Parquet), so
-    the decision holds for any size; beyond the limit a shuffle join is used.
-    """
-    return F.broadcast(table) if table.count() <= limit else table
-
-
 def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
                names: tuple[str, str, str] = SCORE_COLUMNS,
                rules: ToneRules = DEFAULT_RULES, lexicon_side: DataFrame | None = None) -> DataFrame:

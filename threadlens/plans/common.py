@@ -37,11 +37,17 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lexicon")
 
 
+def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stop-word table (one column, ``word``)."""
+    return read_table(spark, tables_dir, "stop_words").select("word")
+
+
 def stop_word_list(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The stop-word table as a list, after checking it is a small dimension table."""
+    """The stop-word table as a list, for row-local use; it must be a small dimension table."""
     from threadlens.config import INLINE_WORD_LIMIT
+    from threadlens.operators.lookup import small_list
 
-    words = read_table(spark, tables_dir, "stop_words").select("word").filter("word IS NOT NULL")
-    if words.count() > INLINE_WORD_LIMIT:
-        raise ValueError(f"stop-word table exceeds {INLINE_WORD_LIMIT} rows; use the join form")
-    return [r.word for r in words.distinct().collect()]
+    words = small_list(stop_words(spark, tables_dir), "word", INLINE_WORD_LIMIT)
+    if words is None:
+        raise ValueError(f"stop-word table exceeds {INLINE_WORD_LIMIT} words; row-local removal needs a list")
+    return words

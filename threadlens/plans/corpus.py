@@ -30,8 +30,7 @@ def cleaned_training_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_word_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned toxicity texts without stop words, rejoined with single spaces."""
-    return ops.without_stop_words(cleaned_training_text(spark, tables_dir),
-                                  common.stop_word_list(spark, tables_dir))
+    return ops.without_stop_words(cleaned_training_text(spark, tables_dir), common.stop_words(spark, tables_dir))
 
 
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def prepared_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tone corpus cleaned, stop words removed, incomplete rows dropped, with ``class_index``."""
     rows = sentiment(spark, tables_dir).filter(F.col("comment").isNotNull() & F.col("label").isNotNull())
     cleaned = ops.cleaned_text(rows)
-    prepared = ops.without_stop_words(cleaned, common.stop_word_list(spark, tables_dir))
+    prepared = ops.without_stop_words(cleaned, common.stop_words(spark, tables_dir))
     return prepared.withColumn("class_index", class_index("label"))
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.config import BROADCAST_ROW_LIMIT, shared_dir
+from threadlens.config import shared_dir
 from threadlens.functions.labels import top_label, is_toxic_label
 from threadlens.functions.text import clean_training_text, remove_stop_words, split_words
 from threadlens.operators import models as ml
+from threadlens.operators.lookup import lookup_side
 from threadlens.operators.sampling import shuffle_rows
 from threadlens.plans import common, corpus
 
@@ -122,16 +123,19 @@ def accuracy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = run["data"]
     majority = (data.filter(F.col("split") == "train").groupBy("label").count()
                 .orderBy(F.col("count").desc(), F.col("label").asc()).limit(1)
-                .select(F.col("label").alias("_majority")))
+                .select(F.lit(1).alias("_one"), F.col("label").alias("_majority")))
     test = data.filter(F.col("split") == "test")
-    before = test.crossJoin(F.broadcast(majority)).withColumn("prediction", F.col("_majority"))
+    # The majority table has one row; it is joined on a constant key.
+    before = (test.withColumn("_one", F.lit(1)).join(F.broadcast(majority), "_one", "left")
+              .withColumn("prediction", F.coalesce("_majority", F.lit(0))))
     after = _predictions(test, run["model"])
-    parts = []
-    for stage, rows in (("before", before), ("after", after)):
-        parts.append(ml.binary_metrics(rows).select(F.lit(stage).alias("stage"), "rows", "accuracy", "f1"))
+    parts = [ml.binary_metrics(rows).select(F.lit(stage).alias("stage"), "rows", "accuracy", "f1")
+             for stage, rows in (("before", before), ("after", after))]
     both = parts[0].unionByName(parts[1])
-    lift = both.groupBy().pivot("stage", ["before", "after"]).agg(F.first("accuracy"))
-    return both.crossJoin(lift.select((F.col("after") - F.col("before")).alias("lift")))
+    whole = Window.partitionBy()
+    lift = (F.max(F.when(F.col("stage") == "after", F.col("accuracy"))).over(whole)
+            - F.max(F.when(F.col("stage") == "before", F.col("accuracy"))).over(whole))
+    return both.withColumn("lift", lift)
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,10 +143,8 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = corpus.complete_corpus_rows(spark, tables_dir)
     terms = (common.lexicon(spark, tables_dir).filter((F.col("kind") == "term") & (F.col("valence") <= -2.0))
              .select(F.col("term").alias("_token")))
-    if terms.count() > BROADCAST_ROW_LIMIT:
-        raise ValueError("lexicon too large for a broadcast lookup")
     tokens = rows.select("row_id", F.explode(split_words(clean_training_text("comment"))).alias("_token"))
-    flagged = tokens.join(F.broadcast(terms), "_token", "left_semi").select("row_id").distinct()
+    flagged = tokens.join(lookup_side(terms), "_token", "left_semi").select("row_id").distinct()
     predicted = rows.join(flagged.withColumn("prediction", F.lit(1)), "row_id", "left") \
                     .withColumn("prediction", F.coalesce("prediction", F.lit(0)))
     return ml.binary_metrics(predicted)
