@@ -46,6 +46,9 @@ def build_session(master: str | None = None, app_name: str = "threadlens",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Text cleaning and scoring cost far more per byte than they shuffle, so
+        # keep small post-shuffle partitions instead of packing them into 1 MB ones.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",

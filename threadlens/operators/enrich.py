@@ -3,7 +3,8 @@
 Both enrichments share one plan idea: the only shuffle is the one that keeps
 the latest version per ``(id, api_timestamp)``.  Scoring then groups by the
 same key (or a superset of it), so Spark reuses that partitioning and adds no
-exchange for tokens, thread elements or the join back of thread scores.
+exchange; a post's title, comments and legacy thread text are scored in one
+pass and the post row rides along, so nothing is joined back.
 """
 
 from __future__ import annotations
@@ -78,33 +79,72 @@ def enrich_comments(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool =
     return out.select(*COMMENTS_TABLE_COLUMNS, *extra)
 
 
+TITLE_SLOT = -1
+THREAD_SLOT = 0
+
+
+def scored_post_texts(posts: DataFrame, lexicon: DataFrame, keys: list[str], carry: list[str] | None = None):
+    """Score every text of each post in one pass: its title, its comments and the legacy thread text.
+
+    One ``posexplode`` per post gives slot -1 (the title, cleaned), slot 0
+    (the non-null comments joined by the old delimiter and cleaned twice) and
+    slots 1.. (each non-null comment, cleaned); all are scored by one
+    ``score_tone`` keyed by (post key, slot).  ``carry`` columns ride on the
+    title slot as one struct ``_post``, so no join back to the posts is needed.
+    """
+    staged = posts.select(*keys, "title", "comments",
+                          *([F.struct(*carry).alias("_post")] if carry else []))
+    empty = F.array().cast("array<string>")
+    raw = F.concat(F.array(F.col("title"), F.concat_ws(THREAD_DELIMITER, F.col("comments"))),
+                   F.coalesce(F.col("comments"), empty))
+    exploded = staged.select(*keys, *(["_post"] if carry else []),
+                             F.posexplode(raw).alias("_slot", "_raw"))
+    slot = (F.col("_slot") - 1).alias("_elem")
+    texts = exploded.select(*keys, slot, "_raw", *(["_post"] if carry else []))
+    texts = texts.filter((F.col("_elem") <= THREAD_SLOT) | F.col("_raw").isNotNull())
+    cleaned = F.when(F.col("_elem") == THREAD_SLOT, clean_stream_text(clean_stream_text("_raw"))) \
+               .otherwise(clean_stream_text("_raw"))
+    columns = [*keys, "_elem", cleaned.alias("_text")]
+    if carry:
+        columns.append(F.when(F.col("_elem") == TITLE_SLOT, F.col("_post")).alias("_post"))
+    return score_tone(texts.select(*columns), "_text", lexicon, keys + ["_elem"])
+
+
+def post_aggregates(scored: DataFrame, keys: list[str], carry: bool = False) -> DataFrame:
+    """Per post: title scores, thread share and means over comment slots, and the legacy rate."""
+    elem = F.col("_elem")
+    comment = elem >= 1
+    title = elem == TITLE_SLOT
+    aggs = [
+        F.first(F.when(title, F.col("_text")), ignorenulls=True).alias("title_clean"),
+        F.first(F.when(title, F.col("compound")), ignorenulls=True).alias("title_compound"),
+        F.first(F.when(title, F.col("polarity")), ignorenulls=True).alias("title_polarity"),
+        F.first(F.when(title, F.col("subjectivity")), ignorenulls=True).alias("title_subjectivity"),
+        F.count(F.when(comment, F.lit(1))).cast("int").alias("scored_comments"),
+        F.count(F.when(comment & (F.col("compound") < 0), F.lit(1))).alias("_negative"),
+        F.avg(F.when(comment, F.col("compound"))).alias("compound_of_comments"),
+        F.avg(F.when(comment, F.col("polarity"))).alias("polarity_of_comments"),
+        F.avg(F.when(comment, F.col("subjectivity"))).alias("subjectivity_of_comments"),
+        F.max(F.when(elem == THREAD_SLOT, F.col("compound") < 0)).alias("_legacy_negative"),
+    ]
+    if carry:
+        aggs.append(F.first(F.col("_post"), ignorenulls=True).alias("_post"))
+    grouped = scored.groupBy(*keys).agg(*aggs)
+    rate = F.when(F.col("scored_comments") > 0, F.col("_negative") / F.col("scored_comments")).otherwise(F.lit(0.0))
+    legacy = F.when(F.coalesce(F.col("_legacy_negative"), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0))
+    return grouped.withColumn("negative_comment_rate", rate).withColumn("legacy_rate", legacy) \
+                  .drop("_negative", "_legacy_negative")
+
+
 def thread_scores(posts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """Per post: scored comment count, negative share and mean scores of its cleaned comments.
+    """Per post: scored comment count, negative share and mean scores of its cleaned comments, legacy rate.
 
-    Each non-null element of ``comments`` is cleaned by the stream rule and
-    scored alone; the share of compound < 0 is 0 without comments, the means
-    are null.  Output: ``keys`` plus ``scored_comments``,
-    ``negative_comment_rate``, ``compound_of_comments``,
-    ``polarity_of_comments``, ``subjectivity_of_comments``.
+    The share of compound < 0 is 0 without comments, the means are null; the
+    legacy rate is 1.0 when the joined thread, cleaned twice, scores below 0.
     """
-    elements = (posts.select(*keys, F.posexplode("comments").alias("_elem", "_text"))
-                .filter(F.col("_text").isNotNull())
-                .withColumn("_text", clean_stream_text("_text")))
-    scored = score_tone(elements, "_text", lexicon, keys + ["_elem"])
-    per_post = scored.groupBy(*keys).agg(
-        F.count("*").cast("int").alias("scored_comments"),
-        F.count_if(F.col("compound") < 0).alias("_negative"),
-        F.avg("compound").alias("compound_of_comments"),
-        F.avg("polarity").alias("polarity_of_comments"),
-        F.avg("subjectivity").alias("subjectivity_of_comments"))
-    joined = posts.select(*keys).join(per_post, keys, "left")
-    return joined.select(
-        *keys,
-        F.coalesce("scored_comments", F.lit(0)).alias("scored_comments"),
-        F.when(F.coalesce("scored_comments", F.lit(0)) > 0,
-               F.col("_negative") / F.col("scored_comments")).otherwise(F.lit(0.0))
-        .alias("negative_comment_rate"),
-        "compound_of_comments", "polarity_of_comments", "subjectivity_of_comments")
+    aggregated = post_aggregates(scored_post_texts(posts, lexicon, keys), keys)
+    return aggregated.select(*keys, "scored_comments", "negative_comment_rate", "compound_of_comments",
+                             "polarity_of_comments", "subjectivity_of_comments", "legacy_rate")
 
 
 def legacy_thread_text(comments: Column) -> Column:
@@ -113,38 +153,32 @@ def legacy_thread_text(comments: Column) -> Column:
     return clean_stream_text(joined)
 
 
-def legacy_rate(df: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """The old whole-thread rate: 1.0 when the twice-cleaned joined thread scores below 0."""
-    text = clean_stream_text(legacy_thread_text(F.col("comments")))
-    staged = df.select(*keys, text.alias("_thread"))
-    scored = score_tone(staged, "_thread", lexicon, keys)
-    return scored.select(*keys, F.when(F.col("compound") < 0, F.lit(1.0)).otherwise(F.lit(0.0))
-                         .alias("legacy_rate"))
-
-
 def enrich_submissions(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool = True,
                        clock: Column | None = None) -> DataFrame:
-    """Valid decoded post records to enriched post rows.
+    """Valid decoded post records to enriched post rows, in one pass over the posts.
 
-    Title cleaned and scored; thread share and means from ``thread_scores``;
-    ``comments`` keeps each element cleaned, in order, nulls kept.
+    Title cleaned and scored; thread share and means over the cleaned
+    comments; ``comments`` keeps each element cleaned, in order, nulls kept.
     """
-    df = with_event_time(valid)
+    posts = with_event_time(valid)
     if latest_only:
-        df = latest_per_key(df, VERSION_KEY)
+        posts = latest_per_key(posts, VERSION_KEY)
         keys = VERSION_KEY
     else:
         keys = RECORD_KEY
-    df = df.withColumn("title", clean_stream_text("title"))
-    threads = thread_scores(df, lexicon, keys)
-    scored = score_tone(df, "title", lexicon, keys,
-                        names=("sentiment_score_compound", "sentiment_score_polarity",
-                               "sentiment_score_subjectivity"))
-    out = scored.join(threads, keys, "left").withColumns({
-        "comments": F.transform("comments", lambda c: clean_stream_text(c)),
-        "sentiment_score_compound_of_comments": F.col("compound_of_comments"),
-        "sentiment_score_polarity_of_comments": F.col("polarity_of_comments"),
-        "sentiment_score_subjectivity_of_comments": F.col("subjectivity_of_comments"),
+    posts = posts.withColumn("_clean_comments", F.transform("comments", lambda c: clean_stream_text(c)))
+    carry = [c for c in posts.columns if c not in keys and c not in ("title", "comments")]
+    per_post = post_aggregates(scored_post_texts(posts, lexicon, keys, carry=carry), keys, carry=True)
+    out = per_post.select(*keys, *[F.col("_post")[c].alias(c) for c in carry],
+                          F.col("title_clean").alias("title"),
+                          F.col("title_compound").alias("sentiment_score_compound"),
+                          F.col("title_polarity").alias("sentiment_score_polarity"),
+                          F.col("title_subjectivity").alias("sentiment_score_subjectivity"),
+                          F.col("compound_of_comments").alias("sentiment_score_compound_of_comments"),
+                          F.col("polarity_of_comments").alias("sentiment_score_polarity_of_comments"),
+                          F.col("subjectivity_of_comments").alias("sentiment_score_subjectivity_of_comments"),
+                          "negative_comment_rate")
+    out = out.withColumnRenamed("_clean_comments", "comments").withColumns({
         "uuid": row_uuid("id", time_key("api_timestamp")),
         "ingest_timestamp": ingest_time(clock),
     })
