@@ -17,13 +17,16 @@ from threadlens.functions.text import (
     split_words,
 )
 from threadlens.config import INLINE_WORD_LIMIT
+from threadlens.operators.columns import with_columns_once
 from threadlens.operators.lookup import lookup_side, small_list
 from threadlens.operators.sampling import ordered_positions
 
 
 def cleaned_text(corpus: DataFrame) -> DataFrame:
-    """``row_id, comment_clean, label``: the training cleaning rule on ``comment``."""
-    return corpus.select("row_id", clean_training_text("comment").alias("comment_clean"), "label")
+    """``row_id, comment_clean, label``: the training cleaning rule on ``comment``, evaluated once per row."""
+    cleaned = with_columns_once(corpus.select("row_id", "comment", "label"),
+                                {"comment_clean": clean_training_text("comment")})
+    return cleaned.select("row_id", "comment_clean", "label")
 
 
 def without_stop_words(cleaned: DataFrame, stop_words) -> DataFrame:
@@ -41,7 +44,8 @@ def without_stop_words(cleaned: DataFrame, stop_words) -> DataFrame:
             return _without_stop_words_join(rows, stop_words.select(F.lower(stop_words.columns[0]).alias("_w")))
         stop_words = listed
     words = drop_words(split_words("comment_clean"), stop_words)
-    return rows.select("row_id", F.array_join(words, " ").alias("text"), "label")
+    return with_columns_once(rows.select("row_id", "comment_clean", "label"),
+                             {"text": F.array_join(words, " ")}).select("row_id", "text", "label")
 
 
 def _without_stop_words_join(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens.config import COMMENT_TOPIC_PREFIX, SUBMISSION_TOPIC_PREFIX
+from threadlens.operators.columns import with_columns_once
 from threadlens.schemas import (
     COMMENT_FIELDS,
     CORRUPT_FIELD,
@@ -58,7 +59,7 @@ def decode_records(messages: DataFrame, fields: T.StructType) -> DataFrame:
     text = F.col("value").cast("string")
     decoded = F.from_json(text, with_corrupt_field(fields),
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    staged = messages.select(*RECORD_COLUMNS, F.inline(F.array(F.struct(decoded.alias("_json")))))
+    staged = with_columns_once(messages.select(*RECORD_COLUMNS), {"_json": decoded})
     unparsable = _unparsable(F.col("value").cast("string"), F.col("_json"))
     staged = staged.withColumn("unparsable", unparsable)
     field_cols = [F.when(F.col("unparsable"), F.lit(None).cast(f.dataType))

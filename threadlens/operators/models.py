@@ -30,6 +30,7 @@ class Candidate:
     reg_param: float
     elastic_net: float = 0.0
     max_iter: int = 50
+    tol: float = 1e-4
 
 
 # Candidate settings: L2 strength of logistic regression.
@@ -57,7 +58,7 @@ def feature_pipeline() -> Pipeline:
 def classifier(candidate: Candidate, label: str, family: str) -> LogisticRegression:
     return LogisticRegression(featuresCol="_model_features", labelCol=label, family=family,
                               regParam=candidate.reg_param, elasticNetParam=candidate.elastic_net,
-                              maxIter=candidate.max_iter, probabilityCol="_model_probability",
+                              maxIter=candidate.max_iter, tol=candidate.tol, probabilityCol="_model_probability",
                               rawPredictionCol="_model_raw", predictionCol="_model_prediction")
 
 

@@ -13,14 +13,17 @@ from threadlens.operators.sampling import sample_rows, shuffle_rows, stratified_
 from threadlens.operators.scoring import score_tone
 from threadlens.plans import common
 from threadlens.sources.exports import export_clean_text, read_clean_text
+from threadlens.sources.tables import spread_for_text
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.table(spark, tables_dir, "toxicity_corpus")
+    """The toxicity corpus, spread over enough tasks for per-row text work."""
+    return spread_for_text(common.table(spark, tables_dir, "toxicity_corpus"))
 
 
 def sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.table(spark, tables_dir, "sentiment_corpus")
+    """The tone corpus, spread over enough tasks for per-row text work."""
+    return spread_for_text(common.table(spark, tables_dir, "sentiment_corpus"))
 
 
 def cleaned_training_text(spark: SparkSession, tables_dir: str) -> DataFrame:
