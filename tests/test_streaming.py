@@ -103,3 +103,45 @@ def test_submission_stream_equals_batch(spark, root, tmp_path):
     got = [tuple(r) for r in jobs.read_stored(spark, out, "submissions").select(*columns).collect()]
     want = [tuple(r) for r in batch.select(*columns).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_digest_late_drops_and_preview_streams(spark, root, tmp_path):
+    from threadlens.operators.routing import comment_alerts, submission_alerts
+    from threadlens.operators.series import digest_counts
+
+    tables = os.path.join(root, "sf0.001")
+    lexicon = spark.read.parquet(os.path.join(tables, "lexicon.parquet"))
+    comments_path = os.path.join(tables, "comment_messages.parquet")
+    posts_path = os.path.join(tables, "submission_messages.parquet")
+    out = jobs.Outputs(str(tmp_path / "out"))
+    jobs.start_comment_stream(read_topics_pattern(spark, COMMENT_TOPIC_PREFIX, path=comments_path), lexicon, out,
+                              trigger=ONCE).awaitTermination()
+    jobs.start_submission_stream(read_topics_pattern(spark, SUBMISSION_TOPIC_PREFIX, path=posts_path), lexicon, out,
+                                 trigger=ONCE).awaitTermination()
+    jobs.start_alert_digest(spark, out, trigger=ONCE).awaitTermination()
+    jobs.start_late_drops(spark, out, trigger=ONCE).awaitTermination()
+    jobs.start_preview(read_topics_pattern(spark, COMMENT_TOPIC_PREFIX, path=comments_path), out,
+                       trigger=ONCE).awaitTermination()
+
+    cols = ["topic", "key", "value", "id", "api_timestamp", "kafka_timestamp"]
+    valid_c = valid_records(decode_comments(spark.read.parquet(comments_path)))
+    valid_p = valid_records(decode_submissions(spark.read.parquet(posts_path)))
+    alerts = comment_alerts(enrich_comments(valid_c, lexicon, latest_only=False)).select(*cols).unionByName(
+        submission_alerts(enrich_submissions(valid_p, lexicon, latest_only=False)).select(*cols))
+    batch = {(r.kind, r.window_start): (r.alerts, r.distinct_ids) for r in digest_counts(alerts).collect()}
+    streamed = {(r.kind, r.window_start): (r.alerts, r.distinct_ids)
+                for r in read_batches(spark, out.table("alert_digest")).collect()}
+    # A period is emitted once the watermark passes its end; only periods after the last
+    # alert's time can still be open when the stream stops.
+    last = alerts.agg(F.max("kafka_timestamp")).first()[0]
+    closed = {k: v for k, v in batch.items() if k[1].timestamp() + 180 <= last.timestamp()}
+    assert streamed.keys() <= batch.keys()
+    assert {k: v for k, v in streamed.items()} == {k: batch[k] for k in streamed}
+    assert len(streamed) >= len(closed) - 1
+
+    windows = read_batches(spark, out.table("windowed_sentiment"))
+    assert windows.count() > 0
+    assert windows.filter(F.col("comments") <= 0).count() == 0
+
+    preview = read_batches(spark, out.table("preview"))
+    assert preview.count() == decode_comments(spark.read.parquet(comments_path)).count()
