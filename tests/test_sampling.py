@@ -49,3 +49,18 @@ def test_sample_is_exact_and_reproducible(spark):
     b = [r.row_id for r in sample_rows(df.repartition(9), "row_id", 5, 42).collect()]
     assert len(set(a)) == 5 and sorted(a) == sorted(b)
     assert len(sample_rows(df.limit(3), "row_id", 5, 42).collect()) == 3
+
+
+def test_rank_in_group_matches_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from threadlens.operators.sampling import rank_in_group
+
+    # One hot group holds most rows; others are small.
+    rows = [("hot", i % 7, i) for i in range(3000)] + [(f"g{i % 50}", i % 3, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, p int, o long").repartition(6)
+    order = [F.col("p").desc(), F.col("o").desc()]
+    got = {(r.g, r.p, r.o): r["rank"] for r in rank_in_group(df, "g", order).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r.g, r.p, r.o): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
