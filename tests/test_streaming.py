@@ -145,3 +145,20 @@ def test_digest_late_drops_and_preview_streams(spark, root, tmp_path):
 
     preview = read_batches(spark, out.table("preview"))
     assert preview.count() == decode_comments(spark.read.parquet(comments_path)).count()
+
+
+def test_digest_detail_files_are_one_headed_table_per_period(spark, root):
+    import glob
+
+    from threadlens.config import shared_dir
+    from threadlens.plans import series
+
+    before = set(glob.glob(os.path.join(shared_dir(spark), "digest-detail-*")))
+    rows = series.digest_detail_export(spark, os.path.join(root, "sf0.001")).collect()
+    folders = set(glob.glob(os.path.join(shared_dir(spark), "digest-detail-*"))) - before
+    assert len(folders) == 1
+    files = glob.glob(os.path.join(folders.pop(), "kind=*", "window_start=*", "*.csv"))
+    periods = {(r.kind, r.window_start) for r in rows}
+    assert len(files) == len(periods)
+    for f in files:
+        assert open(f).readline().startswith('"uuid"')

@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.operators.lookup import lookup_side
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -30,8 +32,8 @@ def ordered_positions(df: DataFrame, *, groups: list[str], buckets: list[Column]
 
     ``buckets`` must be coarse keys consistent with ``order`` (sorting by the
     buckets, then ``order``, is the order).  Adds ``name`` and ``_group_rows``
-    (the row count of the row's group).  ``groups`` are few (class labels), so
-    the offset table, at most groups x buckets rows, is broadcast.
+    (the row count of the row's group).  The offset table has one row per
+    (group, bucket); it is broadcast after a size check.
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     staged = df.withColumns({n: b for n, b in zip(bucket_names, buckets)})
@@ -41,7 +43,7 @@ def ordered_positions(df: DataFrame, *, groups: list[str], buckets: list[Column]
     offsets = counts.select(*groups, *bucket_names,
                             F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
                             F.sum("_n").over(whole).alias("_group_rows"))
-    offsets = F.broadcast(offsets)
+    offsets = lookup_side(offsets)
     within = Window.partitionBy(*groups, *bucket_names).orderBy(*order)
     ranked = staged.withColumn("_rank", F.row_number().over(within))
     joined = ranked.join(offsets, [*groups, *bucket_names])
