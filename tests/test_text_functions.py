@@ -114,3 +114,39 @@ def test_stop_word_join_form_matches_inline_form(spark):
         ops.small_list = saved
     assert inline == joined
     assert [r.text for r in inline] == ["cat hat", "", ""]
+
+
+def test_labelled_csv_round_trip(spark, tmp_path):
+    from threadlens.schemas import TOXICITY_CORPUS_SCHEMA
+    from threadlens.sources.exports import CSV_WRITE_OPTIONS
+    from threadlens.sources.labelled import read_labelled_csv
+
+    # Made-up labelled rows with quotes, commas, line breaks and missing values.
+    rows = [(1, 'say "hi", then\nleave', 1), (3, None, None), (4, " padded\r\n ", 0)]
+    df = spark.createDataFrame(rows, TOXICITY_CORPUS_SCHEMA)
+    path = str(tmp_path / "corpus")
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    back = read_labelled_csv(spark, path, TOXICITY_CORPUS_SCHEMA)
+    assert sorted(back.collect(), key=lambda r: r.row_id) == sorted(df.collect(), key=lambda r: r.row_id)
+
+
+def test_backfilled_series_has_ids(spark, root, tmp_path):
+    import os
+
+    from threadlens.plans import series
+
+    out = series.backfill_sentiment_series(spark, os.path.join(root, "sf0.001"), str(tmp_path / "series"))
+    rows = out.collect()
+    assert rows and len({r.uuid for r in rows}) == len(rows)
+    again = series.backfill_sentiment_series(spark, os.path.join(root, "sf0.001"), str(tmp_path / "series"))
+    assert again.count() == len(rows)
+
+
+def test_clean_text_export_keeps_empty_texts(spark, tmp_path):
+    from threadlens.sources.exports import export_clean_text, read_clean_text
+
+    rows = [(1, ""), (2, "a\rb, \"c\""), (3, "  ")]
+    df = spark.createDataFrame(rows, "row_id long, comment_clean string")
+    path = str(tmp_path / "export")
+    export_clean_text(df, path)
+    assert sorted(read_clean_text(spark, path).collect()) == sorted(df.collect())
