@@ -482,4 +482,52 @@ FROM t""",
 )
 SELECT n AS rows, accuracy, rmse, precision, recall,
   CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m""",
+
+    "decoded_stream_preview": f"""WITH {COMMENT_DECODE}
+SELECT topic, "partition", "offset", id, name, author, body, subreddit, upvotes, over_18, timestamp, permalink
+FROM decoded""",
+
+    "token_id_examples": f"""WITH {STOP_WORDS_REMOVED}, counts AS (
+  SELECT w AS word, count(*) AS n FROM (
+    SELECT unnest({split_words('comment_clean')}) AS w FROM cleaned WHERE comment_clean IS NOT NULL) GROUP BY w
+), vocab AS (
+  SELECT word, CAST(row_number() OVER (ORDER BY n DESC, word) + 1 AS INTEGER) AS token_id FROM counts
+), pieces2 AS (
+  SELECT row_id, unnest(ws) AS w, generate_subscripts(ws, 1) AS pos
+  FROM (SELECT row_id, list_filter(string_split(text, ' '), lambda s: s <> '') AS ws FROM short)
+), ids AS (
+  SELECT p.row_id, list(CAST(coalesce(v.token_id, 1) AS INTEGER) ORDER BY p.pos) AS token_ids
+  FROM pieces2 p LEFT JOIN vocab v ON v.word = p.w GROUP BY p.row_id
+)
+SELECT s.row_id, coalesce(i.token_ids, CAST([] AS INTEGER[])) AS token_ids, s.label
+FROM short s LEFT JOIN ids i USING (row_id)""",
+
+    "series_alerts": f"""WITH {HOURLY}, watched AS (
+  SELECT * FROM snapshots WHERE subreddit IN (SELECT community FROM communities WHERE watched)
+), x AS (
+  SELECT subreddit, snapshot_time, sentiment_score_compound_avg,
+    lag(sentiment_score_compound_avg) OVER (PARTITION BY subreddit ORDER BY snapshot_time) AS previous_compound
+  FROM watched
+), r AS (
+  SELECT *, CASE WHEN sentiment_score_compound_avg < -0.05 THEN 'negative_mean'
+                 WHEN previous_compound - sentiment_score_compound_avg >= 0.1 THEN 'sharp_drop' END AS rule
+  FROM x
+)
+SELECT subreddit, snapshot_time, sentiment_score_compound_avg, previous_compound, rule FROM r
+WHERE rule IS NOT NULL""",
 }
+
+REFERENCE_SQL["padded_examples"] = REFERENCE_SQL["token_id_examples"].replace(
+    "SELECT s.row_id, coalesce(i.token_ids, CAST([] AS INTEGER[])) AS token_ids, s.label\nFROM short s LEFT JOIN ids i USING (row_id)",
+    """, enc AS (
+  SELECT s.row_id, coalesce(i.token_ids, CAST([] AS INTEGER[])) AS token_ids, s.label
+  FROM short s LEFT JOIN ids i USING (row_id)
+), lim AS (SELECT least(coalesce(max(len(token_ids)), 0), 512) AS l FROM enc)
+SELECT row_id,
+  CAST(list_concat(token_ids[1:l], list_transform(range(l - len(token_ids[1:l])), lambda x: 0)) AS INTEGER[])
+    AS input_ids,
+  CAST(list_concat(list_transform(range(len(token_ids[1:l])), lambda x: 1),
+                   list_transform(range(l - len(token_ids[1:l])), lambda x: 0)) AS INTEGER[]) AS attention_mask,
+  label
+FROM enc, lim""")
+
