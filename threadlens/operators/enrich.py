@@ -35,12 +35,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str] = APPEND_ORD
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
-def version_rank(df: DataFrame, keys: list[str], order: list[str] = APPEND_ORDER) -> Column:
-    """1 for the row of a key appended last, then 2, 3, ... in descending append order."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return F.row_number().over(w)
-
-
 def with_event_time(valid: DataFrame) -> DataFrame:
     return valid.withColumn("api_timestamp", event_time("timestamp"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,8 +33,3 @@ def spread_for_text(df: DataFrame, *, max_partitions: int | None = None) -> Data
     if current >= target:
         return df
     return df.repartition(target)
-
-
-def utc_timestamp(column) -> "F.Column":
-    """Cast a timestamp without zone (or with) to a session-zone timestamp."""
-    return F.to_timestamp(column)
