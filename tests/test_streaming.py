@@ -63,6 +63,7 @@ def test_comment_stream_equals_batch_across_restart(spark, root, tmp_path, dump)
 
     _publish(files[:2], source)
     run()
+    assert jobs.compact_stored(spark, out, "comments", 1)
     _publish(files[2:], source)
     run()
 
@@ -70,6 +71,10 @@ def test_comment_stream_equals_batch_across_restart(spark, root, tmp_path, dump)
     valid = valid_records(decode_comments(messages))
     batch_table = enrich_comments(valid, lexicon)
     assert _rows(jobs.read_stored(spark, out, "comments"), COMPARED) == _rows(batch_table, COMPARED)
+    # Compacting again over everything gives the same table, now read from one compaction.
+    assert jobs.compact_stored(spark, out, "comments", 3)
+    assert _rows(jobs.read_stored(spark, out, "comments"), COMPARED) == _rows(batch_table, COMPARED)
+    assert not jobs.compact_stored(spark, out, "comments", 3)
 
     records = read_batches(spark, out.table("comment_records"))
     assert sorted(records.select("batch_id").distinct().toPandas()["batch_id"]) == [0, 1, 2, 3]

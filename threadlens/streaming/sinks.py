@@ -61,3 +61,41 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_dir)
+
+
+def publish_folder(df: DataFrame, final: str, partition_cols: list[str] | None = None) -> bool:
+    """Write ``df`` to ``final`` once, via a staging folder and a rename; False if it exists."""
+    spark = df.sparkSession
+    if path_exists(spark, final):
+        return False
+    parent = final.rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, final)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        if path_exists(spark, final):
+            return False
+        raise RuntimeError(f"could not publish {final}")
+    return True
+
+
+def latest_compaction(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
+    """The newest ``_compacted/through=N`` folder of ``table_dir`` and its N, if any."""
+    root = f"{table_dir}/_compacted"
+    if not path_exists(spark, root):
+        return None
+    fs, p = _fs(spark, root)
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("through="):
+            found.append((int(name.split("=", 1)[1]), f"{root}/{name}"))
+    if not found:
+        return None
+    n, path = max(found)
+    return path, n
