@@ -83,7 +83,7 @@ def sentiment_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per class at the stages the training notebooks inspect."""
+    """Rows per class at three preparation stages: raw toxicity rows, short training texts, tone classes."""
     raw = ops.label_counts(toxicity(spark, tables_dir), "label")
     short = ops.label_counts(short_training_texts(spark, tables_dir), "label")
     bucketed = ops.label_counts(sentiment_classes(spark, tables_dir), "sentiment")
