@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from threadlens.functions.ids import row_uuid, time_key
@@ -150,3 +152,39 @@ def test_clean_text_export_keeps_empty_texts(spark, tmp_path):
     path = str(tmp_path / "export")
     export_clean_text(df, path)
     assert sorted(read_clean_text(spark, path).collect()) == sorted(df.collect())
+
+
+def _python_stream_rule(text):
+    """A plain restatement of the stream cleaning rule, to check the Spark expression against."""
+    import re
+
+    codes = [9, 10, 11, 12, 13, 32, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+             0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+    ws = "".join(map(chr, codes))
+    text = re.sub("http[^" + re.escape(ws) + "]+", "", text)
+    text = "".join(ch for ch in text if ord(ch) < 128)
+    text = text.replace("\r", " ").replace("\n", " ")
+    text = re.sub(r"@[A-Za-z0-9_]+", "", text)
+    for literal in ("#", "RT", ":", '<a href="'):
+        text = text.replace(literal, "")
+    text = re.sub(r"\t+", " ", text)
+    keep = set("@#$%^*()<>/|{}~:") | set(ws)
+    text = "".join(ch if (ch.isascii() and (ch.isalnum() or ch == "_")) or ch in keep else " " for ch in text)
+    return re.sub(" +", " ", text)
+
+
+
+PIECES = list("aZ09_ @#:!?'\t\r\n e") + ["\u00e9", "\U0001F600", "\u00a0", "\u2003", "RT", "http://x.io/",
+                                              "www.y.z", '<a href="']
+TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=6))
+def test_cleaning_properties(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", clean_stream_text("t").alias("s"), clean_training_text("t").alias("c")).collect()
+    for r in rows:
+        assert r.s == _python_stream_rule(r.t)
+        assert r.s.isascii() and r.c.isascii()
+        assert r.c == r.c.lower() and "\n" not in r.c and "  " not in r.c
