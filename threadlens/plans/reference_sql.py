@@ -174,7 +174,7 @@ STORED_COMMENTS = f"""{COMMENT_DECODE}, valid AS (
 ), stored_texts AS (
   SELECT id, api_timestamp, {clean_stream('body')} AS text FROM latest
 ), {tone_ctes('stored_texts', ['id', 'api_timestamp'], 'st')}, stored AS (
-  SELECT l.id, l.subreddit, l.upvotes, l.api_timestamp, t.text AS body,
+  SELECT l.id, l.author, l.subreddit, l.upvotes, l.api_timestamp, t.text AS body,
          s.compound AS sentiment_score_compound, s.polarity AS sentiment_score_polarity,
          s.subjectivity AS sentiment_score_subjectivity
   FROM latest l JOIN stored_texts t USING (id, api_timestamp) JOIN st_scores s USING (id, api_timestamp)
@@ -531,3 +531,29 @@ SELECT row_id,
   label
 FROM enc, lim""")
 
+
+
+def _reasons(decode: str, kind: str) -> str:
+    return f"""SELECT * FROM (WITH {decode}
+  SELECT '{kind}' AS kind, topic, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS day,
+    CASE WHEN unparsable THEN 'unparsable' WHEN corrupt THEN 'bad_field'
+         WHEN id IS NULL OR timestamp IS NULL THEN 'missing_key' END AS reason
+  FROM decoded)"""
+
+
+REFERENCE_SQL["quarantine_rates"] = f"""WITH records AS (
+  {_reasons(COMMENT_DECODE, 'comment')}
+  UNION ALL
+  {_reasons(SUBMISSION_DECODE, 'submission')}
+), totals AS (SELECT kind, topic, day, count(*) AS records FROM records GROUP BY ALL)
+SELECT r.kind, r.topic, r.day, r.reason, count(*) AS rejected, t.records, count(*) / t.records AS share
+FROM records r JOIN totals t USING (kind, topic, day)
+WHERE r.reason IS NOT NULL GROUP BY r.kind, r.topic, r.day, r.reason, t.records"""
+
+REFERENCE_SQL["author_activity"] = f"""WITH {STORED_COMMENTS}
+SELECT author, CAST(api_timestamp AS DATE) AS day, count(*) AS comments,
+  avg(sentiment_score_compound) AS compound_avg,
+  CASE WHEN count(sentiment_score_compound) > 0
+       THEN count(*) FILTER (WHERE sentiment_score_compound < 0) / count(sentiment_score_compound) END
+    AS negative_share
+FROM stored WHERE author IS NOT NULL GROUP BY author, CAST(api_timestamp AS DATE)"""
