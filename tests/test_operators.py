@@ -55,3 +55,15 @@ def test_published_messages_read_back_by_topic_prefix(spark, tmp_path):
     raw_path = str(tmp_path / "raw")
     raw.write.parquet(raw_path)
     assert read_topics_batch(spark, "Subreddit_Comments_", raw_path).count() == 1
+
+
+def test_command_line_writes_a_named_query(spark, root, tmp_path):
+    import os
+
+    from threadlens.__main__ import find_query, main
+
+    out = str(tmp_path / "top_words")
+    main(["query", "top_words", os.path.join(root, "sf0.001"), out])
+    written = spark.read.parquet(out)
+    expected = find_query("top_words")(spark, os.path.join(root, "sf0.001"))
+    assert sorted(written.collect()) == sorted(expected.collect())
