@@ -167,3 +167,23 @@ def test_digest_detail_files_are_one_headed_table_per_period(spark, root):
     assert len(files) == len(periods)
     for f in files:
         assert open(f).readline().startswith('"uuid"')
+
+
+def test_windowed_stream_matches_batch_windows_when_nothing_is_late(spark, root, tmp_path):
+    tables = os.path.join(root, "sf0.001")
+    lexicon = spark.read.parquet(os.path.join(tables, "lexicon.parquet"))
+    path = os.path.join(tables, "comment_messages.parquet")
+    out = jobs.Outputs(str(tmp_path / "out"))
+    jobs.start_comment_stream(read_topics_pattern(spark, COMMENT_TOPIC_PREFIX, path=path), lexicon, out,
+                              trigger=ONCE).awaitTermination()
+    jobs.start_late_drops(spark, out, trigger=ONCE).awaitTermination()
+    streamed = {(r.subreddit, r.window_start): r for r in read_batches(spark, out.table("windowed_sentiment")).collect()}
+    records = enrich_comments(valid_records(decode_comments(spark.read.parquet(path))), lexicon, latest_only=False)
+    batch = (records.filter(F.col("subreddit").isNotNull())
+             .groupBy("subreddit", F.window("api_timestamp", "1 hour").alias("w"))
+             .agg(F.count("*").alias("comments"), F.avg("sentiment_score_compound").alias("c")))
+    want = {(r.subreddit, r.w.start): r for r in batch.collect()}
+    assert streamed and streamed.keys() <= want.keys()
+    for key, row in streamed.items():
+        assert row.comments == want[key].comments
+        assert row.sentiment_score_compound_avg == pytest.approx(want[key].c, abs=1e-9)
