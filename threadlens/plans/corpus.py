@@ -12,18 +12,24 @@ from threadlens.operators.filters import drop_incomplete
 from threadlens.operators.sampling import sample_rows, shuffle_rows, stratified_split
 from threadlens.operators.scoring import score_tone
 from threadlens.plans import common
+from threadlens.schemas import SENTIMENT_CORPUS_SCHEMA, TOXICITY_CORPUS_SCHEMA
 from threadlens.sources.exports import export_clean_text, read_clean_text
 from threadlens.sources.tables import spread_for_text
 
 
+def _with_schema(df: DataFrame, schema) -> DataFrame:
+    """The columns of ``schema``, cast to its types: the corpus layout is fixed, never inferred."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity corpus, spread over enough tasks for per-row text work."""
-    return spread_for_text(common.table(spark, tables_dir, "toxicity_corpus"))
+    """The toxicity corpus with its explicit schema, spread over enough tasks for per-row text work."""
+    return spread_for_text(_with_schema(common.table(spark, tables_dir, "toxicity_corpus"), TOXICITY_CORPUS_SCHEMA))
 
 
 def sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tone corpus, spread over enough tasks for per-row text work."""
-    return spread_for_text(common.table(spark, tables_dir, "sentiment_corpus"))
+    """The tone corpus with its explicit schema, spread over enough tasks for per-row text work."""
+    return spread_for_text(_with_schema(common.table(spark, tables_dir, "sentiment_corpus"), SENTIMENT_CORPUS_SCHEMA))
 
 
 def cleaned_training_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def toxicity_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_training(spark: SparkSession, tables_dir: str) -> dict:
-    """Fit the toxicity candidates on train, choose by validation log loss, publish the choice.
+    """Export the cleaned texts, fit the candidates on train, choose by validation log loss, publish.
 
     Memoised per application and folder, so the queries sharing one training
     run (selection, predictions, lift, flags) fit the candidates once.
@@ -52,6 +52,7 @@ def toxicity_training(spark: SparkSession, tables_dir: str) -> dict:
     key = _memo_key(spark, tables_dir, "toxicity")
     if key in _FITTED:
         return _FITTED[key]
+    corpus.clean_text_export(spark, tables_dir)
     data = toxicity_splits(spark, tables_dir).cache()
     train = data.filter(F.col("split") == "train")
     validation = data.filter(F.col("split") == "validation")
