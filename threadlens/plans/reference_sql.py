@@ -557,3 +557,21 @@ SELECT author, CAST(api_timestamp AS DATE) AS day, count(*) AS comments,
        THEN count(*) FILTER (WHERE sentiment_score_compound < 0) / count(sentiment_score_compound) END
     AS negative_share
 FROM stored WHERE author IS NOT NULL GROUP BY author, CAST(api_timestamp AS DATE)"""
+
+REFERENCE_SQL["late_comment_drops"] = f"""WITH {RECORD_SCORES}, staged AS (
+  SELECT *, floor(epoch_us(kafka_timestamp) / 120000000) AS batch FROM records WHERE subreddit IS NOT NULL
+), maxima AS (SELECT batch, max(api_timestamp) AS max_event FROM staged GROUP BY batch
+), marks AS (
+  SELECT batch, max(max_event) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 120 SECOND AS watermark FROM maxima
+), judged AS (
+  SELECT s.*, coalesce(s.api_timestamp <= m.watermark, FALSE) AS late FROM staged s JOIN marks m USING (batch)
+)
+SELECT subreddit, time_bucket(INTERVAL 1 HOUR, api_timestamp) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, api_timestamp) + INTERVAL 1 HOUR AS window_end,
+  count(*) FILTER (WHERE NOT late) AS comments, count(*) FILTER (WHERE late) AS dropped_late,
+  avg(upvotes) FILTER (WHERE NOT late) AS upvotes_avg,
+  avg(sentiment_score_compound) FILTER (WHERE NOT late) AS sentiment_score_compound_avg,
+  avg(sentiment_score_polarity) FILTER (WHERE NOT late) AS sentiment_score_polarity_avg,
+  avg(sentiment_score_subjectivity) FILTER (WHERE NOT late) AS sentiment_score_subjectivity_avg
+FROM judged GROUP BY subreddit, time_bucket(INTERVAL 1 HOUR, api_timestamp)"""
