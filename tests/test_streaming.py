@@ -187,3 +187,20 @@ def test_windowed_stream_matches_batch_windows_when_nothing_is_late(spark, root,
     for key, row in streamed.items():
         assert row.comments == want[key].comments
         assert row.sentiment_score_compound_avg == pytest.approx(want[key].c, abs=1e-9)
+
+
+def test_legacy_flags_change_only_the_legacy_values(spark, root):
+    from threadlens.functions.times import legacy_event_time
+    from threadlens.operators.enrich import thread_scores, latest_per_key, with_event_time, VERSION_KEY
+
+    tables = os.path.join(root, "sf0.001")
+    lexicon = spark.read.parquet(os.path.join(tables, "lexicon.parquet"))
+    valid = valid_records(decode_submissions(spark.read.parquet(os.path.join(tables, "submission_messages.parquet"))))
+    legacy = enrich_submissions(valid, lexicon, legacy=True)
+    exact_times = {r.id: r.ts for r in valid.select("id", legacy_event_time("timestamp").alias("ts")).collect()}
+    rows = legacy.collect()
+    assert all(r.api_timestamp == exact_times[r.id] for r in rows)
+    assert {r.negative_comment_rate for r in rows} <= {0.0, 1.0}
+    posts = latest_per_key(with_event_time(valid, legacy=True), VERSION_KEY)
+    rates = {(r.id, r.api_timestamp): r.legacy_rate for r in thread_scores(posts, lexicon, VERSION_KEY).collect()}
+    assert {(r.id, r.api_timestamp): r.negative_comment_rate for r in rows} == rates

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadlens.config import THREAD_DELIMITER
 from threadlens.functions.ids import row_uuid, time_key
 from threadlens.functions.text import clean_stream_text
-from threadlens.functions.times import event_time, ingest_time
+from threadlens.functions.times import event_time, ingest_time, legacy_event_time
 from threadlens.operators.scoring import score_tone
 from threadlens.schemas import COMMENTS_TABLE_COLUMNS, SUBMISSIONS_TABLE_COLUMNS
 
@@ -35,12 +35,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str] = APPEND_ORD
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
-def with_event_time(valid: DataFrame) -> DataFrame:
-    return valid.withColumn("api_timestamp", event_time("timestamp"))
+def with_event_time(valid: DataFrame, legacy: bool = False) -> DataFrame:
+    """Add ``api_timestamp``: the exact instant, or with ``legacy`` the old 32-bit-float rounding."""
+    return valid.withColumn("api_timestamp", legacy_event_time("timestamp") if legacy else event_time("timestamp"))
 
 
 def enrich_comments(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool = True,
-                    clock: Column | None = None, toxicity=None) -> DataFrame:
+                    clock: Column | None = None, toxicity=None, legacy: bool = False) -> DataFrame:
     """Valid decoded comment records to enriched comment rows.
 
     ``latest_only`` keeps one row per ``(id, api_timestamp)`` (the stored
@@ -48,8 +49,9 @@ def enrich_comments(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool =
     becomes the cleaned body, the three scores are computed on it, ``uuid``
     is derived from the version key, ``is_toxic`` comes from ``toxicity``
     (a callable adding ``prob_toxic`` from the raw ``body``) on the raw body.
+    ``legacy`` stores the old float-rounded event time instead of the exact one.
     """
-    df = with_event_time(valid)
+    df = with_event_time(valid, legacy)
     if latest_only:
         df = latest_per_key(df, VERSION_KEY)
         keys = VERSION_KEY
@@ -148,13 +150,15 @@ def legacy_thread_text(comments: Column) -> Column:
 
 
 def enrich_submissions(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool = True,
-                       clock: Column | None = None) -> DataFrame:
+                       clock: Column | None = None, legacy: bool = False) -> DataFrame:
     """Valid decoded post records to enriched post rows, in one pass over the posts.
 
     Title cleaned and scored; thread share and means over the cleaned
     comments; ``comments`` keeps each element cleaned, in order, nulls kept.
+    ``legacy`` stores the old float-rounded event time and the old whole-thread
+    rate (0 or 1) as ``negative_comment_rate``.
     """
-    posts = with_event_time(valid)
+    posts = with_event_time(valid, legacy)
     if latest_only:
         posts = latest_per_key(posts, VERSION_KEY)
         keys = VERSION_KEY
@@ -171,7 +175,7 @@ def enrich_submissions(valid: DataFrame, lexicon: DataFrame, *, latest_only: boo
                           F.col("compound_of_comments").alias("sentiment_score_compound_of_comments"),
                           F.col("polarity_of_comments").alias("sentiment_score_polarity_of_comments"),
                           F.col("subjectivity_of_comments").alias("sentiment_score_subjectivity_of_comments"),
-                          "negative_comment_rate")
+                          F.col("legacy_rate" if legacy else "negative_comment_rate").alias("negative_comment_rate"))
     out = out.withColumnRenamed("_clean_comments", "comments").withColumns({
         "uuid": row_uuid("id", time_key("api_timestamp")),
         "ingest_timestamp": ingest_time(clock),
