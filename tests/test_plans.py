@@ -40,3 +40,9 @@ def test_threads_build_without_python(spark, root):
     text = plan(feeds.post_comment_threads(spark, os.path.join(root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "WindowGroupLimit" in text
+
+
+def test_alert_routing_with_the_model_stays_in_the_jvm(spark, root):
+    text = plan(comments.comment_alert_routing(spark, os.path.join(root, "sf0.001")))
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "StringStartsWith(topic,Subreddit_Comments_)" in text
