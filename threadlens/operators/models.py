@@ -10,6 +10,7 @@ scoring a row-local transform.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -62,19 +63,26 @@ def classifier(candidate: Candidate, label: str, family: str) -> LogisticRegress
                               rawPredictionCol="_model_raw", predictionCol="_model_prediction")
 
 
-def fit_candidates(train: DataFrame, text: str, label: str, candidates, family: str) -> dict:
+def fit_candidates(train: DataFrame, text: str, label: str, candidates, family: str,
+                   parallelism: int = 4) -> dict:
     """Fit every candidate on ``train``; returns ``{name: PipelineModel}``.
 
     The feature stages are fitted once and the feature vectors cached, so each
-    candidate's optimiser iterates over ready vectors only.
+    candidate's optimiser iterates over ready vectors only.  Candidates are
+    fitted from up to ``parallelism`` driver threads at once, as Spark's own
+    tuning does, so their many small optimiser jobs share the cluster.
     """
     data = train.select(F.col(text).alias(TEXT_COL), F.col(label).cast("double").alias(label))
     features = feature_pipeline().fit(data)
     vectors = features.transform(data).select("_model_features", label).cache()
+
+    def fit(candidate: Candidate):
+        return candidate.name, PipelineModel(features.stages + [classifier(candidate, label, family).fit(vectors)])
+
     try:
         vectors.count()
-        return {c.name: PipelineModel(features.stages + [classifier(c, label, family).fit(vectors)])
-                for c in candidates}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+            return dict(pool.map(fit, candidates))
     finally:
         vectors.unpersist()
 
