@@ -204,3 +204,34 @@ def test_legacy_flags_change_only_the_legacy_values(spark, root):
     posts = latest_per_key(with_event_time(valid, legacy=True), VERSION_KEY)
     rates = {(r.id, r.api_timestamp): r.legacy_rate for r in thread_scores(posts, lexicon, VERSION_KEY).collect()}
     assert {(r.id, r.api_timestamp): r.negative_comment_rate for r in rows} == rates
+
+
+def test_digest_period_closes_by_time_without_a_later_alert(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    from threadlens.schemas import ALERT_SCHEMA
+    from threadlens.streaming.sinks import commit_batch
+
+    out = jobs.Outputs(str(tmp_path / "out"))
+    # Made-up alerts appended a few minutes ago, and nothing after them.
+    when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(minutes=7)
+    rows = [("Negative_Comments", "k1", "{}", "a", when, when, None),
+            ("Negative_Comments", "k2", "{}", "b", when, when, None),
+            ("Negative_Comments", "k1", "{}", "a", when, when, None)]
+    alerts = spark.createDataFrame(rows, ALERT_SCHEMA).drop("batch_id")
+    commit_batch(alerts, out.table("alerts/comment"), 0)
+    query = jobs.start_alert_digest(spark, out, trigger={"processingTime": "1 second"}, close_by_clock=True)
+    try:
+        deadline = time.time() + 90
+        found = []
+        while time.time() < deadline and not found:
+            time.sleep(2)
+            try:
+                found = read_batches(spark, out.table("alert_digest")).collect()
+            except Exception:
+                found = []
+        assert len(found) == 1
+        assert (found[0].kind, found[0].alerts, found[0].distinct_ids) == ("Negative_Comments", 3, 2)
+    finally:
+        query.stop()
