@@ -57,21 +57,30 @@ def with_corrupt_field(fields: T.StructType) -> T.StructType:
     return T.StructType(list(fields.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
+def _struct(*fields) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields])
+
+
+_S, _I, _B, _D, _TS = T.StringType(), T.IntegerType(), T.BooleanType(), T.DoubleType(), T.TimestampType()
+
 # Stored, enriched comment rows; key (id, api_timestamp).
-COMMENTS_TABLE_COLUMNS = [
-    "uuid", "id", "name", "author", "body", "subreddit", "upvotes", "over_18", "permalink",
-    "api_timestamp", "ingest_timestamp", "sentiment_score_compound", "sentiment_score_polarity",
-    "sentiment_score_subjectivity", "is_toxic",
-]
+COMMENTS_TABLE_SCHEMA = _struct(
+    ("uuid", _S), ("id", _S), ("name", _S), ("author", _S), ("body", _S), ("subreddit", _S), ("upvotes", _I),
+    ("over_18", _B), ("permalink", _S), ("api_timestamp", _TS), ("ingest_timestamp", _TS),
+    ("sentiment_score_compound", _D), ("sentiment_score_polarity", _D), ("sentiment_score_subjectivity", _D),
+    ("is_toxic", _B))
+COMMENTS_TABLE_COLUMNS = COMMENTS_TABLE_SCHEMA.fieldNames()
 
 # Stored, enriched post rows; key (id, api_timestamp).
-SUBMISSIONS_TABLE_COLUMNS = [
-    "uuid", "id", "name", "author", "title", "subreddit", "submission_url", "upvotes",
-    "upvote_ratio", "permalink", "num_comments", "api_timestamp", "ingest_timestamp",
-    "sentiment_score_compound", "sentiment_score_polarity", "sentiment_score_subjectivity",
-    "sentiment_score_compound_of_comments", "sentiment_score_polarity_of_comments",
-    "sentiment_score_subjectivity_of_comments", "negative_comment_rate", "comments",
-]
+SUBMISSIONS_TABLE_SCHEMA = _struct(
+    ("uuid", _S), ("id", _S), ("name", _S), ("author", _S), ("title", _S), ("subreddit", _S),
+    ("submission_url", _S), ("upvotes", _I), ("upvote_ratio", _D), ("permalink", _S), ("num_comments", _I),
+    ("api_timestamp", _TS), ("ingest_timestamp", _TS), ("sentiment_score_compound", _D),
+    ("sentiment_score_polarity", _D), ("sentiment_score_subjectivity", _D),
+    ("sentiment_score_compound_of_comments", _D), ("sentiment_score_polarity_of_comments", _D),
+    ("sentiment_score_subjectivity_of_comments", _D), ("negative_comment_rate", _D),
+    ("comments", T.ArrayType(_S)))
+SUBMISSIONS_TABLE_COLUMNS = SUBMISSIONS_TABLE_SCHEMA.fieldNames()
 
 # Community time series; key (subreddit, ingest_timestamp).
 SENTIMENT_SERIES_COLUMNS = [
@@ -116,3 +125,4 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("api_timestamp", T.TimestampType()), T.StructField("kafka_timestamp", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
+
