@@ -46,3 +46,32 @@ def test_alert_routing_with_the_model_stays_in_the_jvm(spark, root):
     text = plan(comments.comment_alert_routing(spark, os.path.join(root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "StringStartsWith(topic,Subreddit_Comments_)" in text
+
+
+BATCH_QUERIES = [
+    ("comments", ["decode_comment_messages", "decode_submission_messages", "message_quarantine", "quarantine_rates",
+                  "cleaned_comment_bodies", "comment_event_times", "community_sentiment",
+                  "newest_comments_per_community", "comment_lookup_by_uuid", "author_activity"]),
+    ("submissions", ["thread_negativity", "legacy_thread_text", "submission_alert_routing", "post_version_history"]),
+    ("corpus", ["cleaned_training_text", "stop_word_removal", "token_lengths", "word_counts", "top_words",
+                "term_weights", "complete_corpus_rows", "short_training_texts", "length_histogram",
+                "sentiment_classes", "label_distribution", "corpus_profile", "corpus_sample", "corpus_shuffle",
+                "toxicity_data_split", "sentiment_data_split", "token_id_examples", "padded_examples",
+                "compound_sentiment_scores", "polarity_subjectivity_scores"]),
+    ("feeds", ["post_comment_threads", "comment_feed_encoding", "submission_feed_encoding", "emoji_flags"]),
+    ("series", ["hourly_sentiment_snapshots", "dashboard_panel_series", "panel_legend_means", "series_alerts",
+                "late_comment_drops", "alert_digest"]),
+    ("models", ["classification_metrics", "comment_toxicity_flags", "top_label_from_scores"]),
+]
+
+
+def test_no_python_evaluation_in_any_batch_query(spark, root):
+    import importlib
+
+    tables = os.path.join(root, "sf0.001")
+    for module, names in BATCH_QUERIES:
+        mod = importlib.import_module(f"threadlens.plans.{module}")
+        for name in names:
+            text = plan(getattr(mod, name)(spark, tables), "simple")
+            assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+            assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name

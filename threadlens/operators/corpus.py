@@ -101,31 +101,29 @@ def length_histogram(lengths: DataFrame, series: str, bins: int) -> DataFrame:
 
     Bin ``i`` covers ``[mn + i*w, mn + (i+1)*w)``, the last one also ``mx``;
     with ``mx == mn`` everything is in bin 0.  Empty bins are listed.  The
-    one-row statistics are joined on the series name, a single-row broadcast.
+    minimum and maximum are scalar subqueries, so no row is joined to them.
     """
-    values = lengths.filter(F.col("n_chars").isNotNull()).select(F.lit(series).alias("series"),
-                                                                 F.col("n_chars").cast("double").alias("x"))
-    stats = values.groupBy("series").agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
-    stats = stats.withColumn("w", (F.col("mx") - F.col("mn")) / F.lit(bins))
+    values = lengths.filter(F.col("n_chars").isNotNull()).select(F.col("n_chars").cast("double").alias("x"))
+    mn = values.agg(F.min("x")).scalar()
+    mx = values.agg(F.max("x")).scalar()
+    w = (mx - mn) / F.lit(bins)
     spark = lengths.sparkSession
-    grid = (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-            .withColumn("series", F.lit(series)))
-    edges = grid.join(F.broadcast(stats), "series").select(
-        "series", "bin", (F.col("mn") + F.col("bin") * F.col("w")).alias("lower"),
-        (F.col("mn") + (F.col("bin") + 1) * F.col("w")).alias("upper"), "w")
-    located = values.join(F.broadcast(stats), "series")
-    raw = F.when(F.col("w") > 0, F.floor((F.col("x") - F.col("mn")) / F.col("w"))).otherwise(F.lit(0))
+    edges = (spark.range(bins).select(F.lit(series).alias("series"), F.col("id").cast("int").alias("bin"))
+             .filter(mn.isNotNull())
+             .select("series", "bin", (mn + F.col("bin") * w).alias("lower"),
+                     (mn + (F.col("bin") + 1) * w).alias("upper")))
+    x = F.col("x")
+    raw = F.when(w > 0, F.floor((x - mn) / w)).otherwise(F.lit(0))
     guess = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int")
-    located = located.withColumn("_g", guess)
+    located = values.withColumn("_g", guess)
     # Settle values that floating point put next to an edge, by the listed edges themselves.
-    low = F.col("mn") + F.col("_g") * F.col("w")
-    high = F.col("mn") + (F.col("_g") + 1) * F.col("w")
-    settled = (F.when((F.col("_g") > 0) & (F.col("x") < low), F.col("_g") - 1)
-               .when((F.col("_g") < bins - 1) & (F.col("x") >= high), F.col("_g") + 1)
+    low = mn + F.col("_g") * w
+    high = mn + (F.col("_g") + 1) * w
+    settled = (F.when((F.col("_g") > 0) & (x < low), F.col("_g") - 1)
+               .when((F.col("_g") < bins - 1) & (x >= high), F.col("_g") + 1)
                .otherwise(F.col("_g")))
-    counts = located.select("series", settled.alias("bin")).groupBy("series", "bin").agg(
-        F.count("*").alias("rows"))
-    out = edges.join(counts, ["series", "bin"], "left")
+    counts = located.select(settled.alias("bin")).groupBy("bin").agg(F.count("*").alias("rows"))
+    out = edges.join(counts, "bin", "left")
     return out.select("series", "bin", "lower", "upper", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
@@ -157,17 +155,16 @@ def encode_tokens(texts: DataFrame, vocab: DataFrame, unknown_id: int = 1) -> Da
 
 
 def pad_examples(encoded: DataFrame, max_length: int = 512) -> DataFrame:
-    """Cut or right-pad ``token_ids`` with 0 to ``L = min(max_length, longest)``; add ``attention_mask``."""
-    longest = encoded.agg(F.max(F.size("token_ids")).alias("_longest")).select(
-        F.lit(1).alias("_one"), F.least(F.coalesce("_longest", F.lit(0)), F.lit(max_length)).alias("_L"))
-    staged = encoded.withColumn("_one", F.lit(1)).join(F.broadcast(longest), "_one")
-    L = F.col("_L")
-    kept = F.slice("token_ids", 1, F.greatest(L, F.lit(1)))
-    kept = F.when(L > 0, kept).otherwise(F.array().cast("array<int>"))
+    """Cut or right-pad ``token_ids`` with 0 to ``L = min(max_length, longest)``; add ``attention_mask``.
+
+    ``L`` is a scalar subquery over the examples, so no row is joined to it.
+    """
+    L = encoded.agg(F.least(F.coalesce(F.max(F.size("token_ids")), F.lit(0)), F.lit(max_length))).scalar()
+    kept = F.when(L > 0, F.slice("token_ids", 1, F.greatest(L, F.lit(1)))).otherwise(F.array().cast("array<int>"))
     pad = F.array_repeat(F.lit(0), L - F.size(kept))
-    return staged.select("row_id", F.concat(kept, pad).alias("input_ids"),
-                         F.concat(F.array_repeat(F.lit(1), F.size(kept)), pad).alias("attention_mask"),
-                         "label")
+    return encoded.select("row_id", F.concat(kept, pad).alias("input_ids"),
+                          F.concat(F.array_repeat(F.lit(1), F.size(kept)), pad).alias("attention_mask"),
+                          "label")
 
 
 def label_counts(df: DataFrame, label: str) -> DataFrame:

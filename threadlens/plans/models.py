@@ -123,12 +123,9 @@ def accuracy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = toxicity_training(spark, tables_dir)
     data = run["data"]
     majority = (data.filter(F.col("split") == "train").groupBy("label").count()
-                .orderBy(F.col("count").desc(), F.col("label").asc()).limit(1)
-                .select(F.lit(1).alias("_one"), F.col("label").alias("_majority")))
+                .orderBy(F.col("count").desc(), F.col("label").asc()).limit(1).select("label").scalar())
     test = data.filter(F.col("split") == "test")
-    # The majority table has one row; it is joined on a constant key.
-    before = (test.withColumn("_one", F.lit(1)).join(F.broadcast(majority), "_one", "left")
-              .withColumn("prediction", F.coalesce("_majority", F.lit(0))))
+    before = test.withColumn("prediction", F.coalesce(majority, F.lit(0)))
     after = _predictions(test, run["model"])
     parts = [ml.binary_metrics(rows).select(F.lit(stage).alias("stage"), "rows", "accuracy", "f1")
              for stage, rows in (("before", before), ("after", after))]
