@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from threadlens.config import new_run_dir
 from threadlens.llm.decontamination import benchmark_overlaps
 from threadlens.llm.exact_dedup import exact_duplicates, folded
+from threadlens.llm.html_text import extract_main_text
+from threadlens.llm.language_id import identify_language, train_language_model
 from threadlens.llm.line_dedup import drop_repeated_lines
 from threadlens.llm.mixing import mix_sources
+from threadlens.llm.near_duplicates import near_duplicates
+from threadlens.llm.pii import find_personal_data, train_pii_model
 from threadlens.llm.warc import read_archive, write_archive
 from threadlens.sources.tables import read_table
 
@@ -41,3 +45,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources at fixed weights takes of each document."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_language_model(docs.filter(~held_out))
+    return identify_language(docs, model).withColumn("held_out", held_out)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of what the fixed patterns find."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, train_pii_model(docs))
+    return found.withColumn("base_sha256", F.sha2(F.col("base_spans").cast("binary"), 256)).drop("base_spans")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages"))
