@@ -48,3 +48,15 @@ def test_submission_array_and_double(spark):
     decoded = {r.offset: r for r in decode_submissions(_messages(spark, "Subreddit_Submissions_", values)).collect()}
     assert decoded[0].upvote_ratio == 1.0 and decoded[0].comments == ["a", None, "b"] and not decoded[0].corrupt
     assert decoded[1].upvote_ratio is None and decoded[1].comments is None and decoded[1].corrupt
+
+
+def test_values_of_the_wrong_json_type_and_loose_json_are_corrupt(spark):
+    # Made-up posts, deliberately broken.
+    values = ['{"id":7,"timestamp":5,"title":"t"}', '{"id":"a","timestamp":5,"title":{"a":1}}',
+              '{"id":"a","timestamp":5,"comments":[1,{"a":2}]}', '{"id":"a","timestamp":5,"upvote_ratio":"NaN"}',
+              '{"id":"a","timestamp":5,"upvote_ratio":NaN}', "{'id':'a','timestamp':5}", '{"id":"a","timestamp":5} more',
+              '{"id":"7","timestamp":5,"title":"12","comments":["3",null,"[x]"]}']
+    rows = {r.offset: r for r in decode_submissions(_messages(spark, "Subreddit_Submissions_", values)).collect()}
+    assert [rows[i].corrupt for i in range(8)] == [True] * 7 + [False]
+    assert rows[0].id is None and rows[0].title == "t" and rows[1].title is None and rows[2].comments is None
+    assert rows[7].id == "7" and rows[7].comments == ["3", None, "[x]"]

@@ -51,16 +51,15 @@ def test_sample_is_exact_and_reproducible(spark):
     assert len(sample_rows(df.limit(3), "row_id", 5, 42).collect()) == 3
 
 
-def test_rank_in_group_matches_row_number_with_a_hot_group(spark):
-    from pyspark.sql import Window
-
-    from threadlens.operators.sampling import rank_in_group
-
-    # One hot group holds most rows; others are small.
-    rows = [("hot", i % 7, i) for i in range(3000)] + [(f"g{i % 50}", i % 3, i) for i in range(400)]
-    df = spark.createDataFrame(rows, "g string, p int, o long").repartition(6)
-    order = [F.col("p").desc(), F.col("o").desc()]
-    got = {(r.g, r.p, r.o): r["rank"] for r in rank_in_group(df, "g", order).collect()}
-    w = Window.partitionBy("g").orderBy(*order)
-    want = {(r.g, r.p, r.o): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
-    assert got == want
+def test_versions_count_from_one_for_every_post(spark, tmp_path):
+    from threadlens.plans.submissions import post_version_history
+
+    # Made-up posts: one is sent again and again over many hours, the others a few times.
+    rows = spark.range(100_000).selectExpr(
+        "'Subreddit_Submissions_x' topic", "cast(id % 10 as int) partition", "id offset",
+        "timestamp_seconds(1772400000 + id * 7) kafka_timestamp",
+        """cast(concat('{"id": "', if(id % 3 = 0, 'hot', concat('p', id % 900)), '", "timestamp": 1772400000, "title": "t"}') as binary) value""")
+    rows.write.parquet(str(tmp_path / "submission_messages.parquet"))
+    per_post = post_version_history(spark, str(tmp_path)).groupBy("id").agg(
+        F.count("*").alias("n"), F.countDistinct("version").alias("d"), F.min("version").alias("a"), F.max("version").alias("z"))
+    assert per_post.filter("a = 1 AND z = n AND d = n").count() == per_post.count() == 601

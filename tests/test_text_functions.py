@@ -97,27 +97,36 @@ def test_sentiment_class_and_top_label(spark):
     assert [r[0] for r in scores.select(top_label("s")).collect()] == ["LABEL_1", "LABEL_0", None]
 
 
-def test_stop_word_join_form_matches_inline_form(spark):
+def test_stop_word_table_and_list_agree_at_any_size(spark):
     from threadlens.operators import corpus as ops
-    from threadlens.operators import lookup
 
     rows = spark.createDataFrame([(1, "The cat and THE hat", 0), (2, "the a", 1), (3, "", 0), (4, None, 1)],
                                  "row_id long, comment string, label int")
     cleaned = ops.cleaned_text(rows)
-    words = spark.createDataFrame([("the",), ("a",), ("and",)], "word string")
-    inline = sorted(ops.without_stop_words(cleaned, ["the", "a", "and"]).collect())
-    saved = lookup.small_list
-    try:
-        lookup.small_list = lambda *args, **kwargs: None
-        ops.small_list = lookup.small_list
-        joined = sorted(ops.without_stop_words(cleaned, words).collect())
-    finally:
-        lookup.small_list = saved
-        ops.small_list = saved
-    assert inline == joined
+    listed = ["the", "a", "and", "Cat", *[f"w{i}" for i in range(51_000)]]
+    table = spark.createDataFrame([(w,) for w in listed], "word string")
+    inline = sorted(ops.without_stop_words(cleaned, listed).collect())
+    assert inline == sorted(ops.without_stop_words(cleaned, table).collect())
     assert [r.text for r in inline] == ["cat hat", "", ""]
 
 
+def test_histogram_of_equal_lengths_has_one_bin(spark):
+    from threadlens.operators.corpus import length_histogram
+
+    lengths = spark.createDataFrame([(7,)] * 5, "n_chars int")
+    rows = length_histogram(lengths, "s", 3).orderBy("bin").collect()
+    assert [r["rows"] for r in rows] == [5, 0, 0]
+
+
+def test_labelled_csv_keeps_empty_texts(spark, tmp_path):
+    from threadlens.schemas import TOXICITY_CORPUS_SCHEMA
+    from threadlens.sources.labelled import read_labelled_csv
+
+    (tmp_path / "x.csv").write_text('row_id,comment,label\n1,"",0\n2,,1\n3,a,\n')
+    rows = read_labelled_csv(spark, str(tmp_path), TOXICITY_CORPUS_SCHEMA).orderBy("row_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "", 0), (2, None, 1), (3, "a", None)]
+
+
 def test_labelled_csv_round_trip(spark, tmp_path):
     from threadlens.schemas import TOXICITY_CORPUS_SCHEMA
     from threadlens.sources.exports import CSV_WRITE_OPTIONS
@@ -127,7 +136,8 @@ def test_labelled_csv_round_trip(spark, tmp_path):
     rows = [(1, 'say "hi", then\nleave', 1), (3, None, None), (4, " padded\r\n ", 0)]
     df = spark.createDataFrame(rows, TOXICITY_CORPUS_SCHEMA)
     path = str(tmp_path / "corpus")
-    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    # Quoting every field would write a missing text like an empty one.
+    df.write.options(**CSV_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
     back = read_labelled_csv(spark, path, TOXICITY_CORPUS_SCHEMA)
     assert sorted(back.collect(), key=lambda r: r.row_id) == sorted(df.collect(), key=lambda r: r.row_id)
 

@@ -26,10 +26,6 @@ THREAD_DELIMITER = "|----------|"
 # tables are joined with a shuffle instead; AQE splits skewed partitions there.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Largest stop-word list inlined into expressions as a hash-set membership test.
-INLINE_WORD_LIMIT = 50_000
-
-
 
 def build_session(master: str | None = None, app_name: str = "threadlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:

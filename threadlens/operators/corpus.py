@@ -16,9 +16,8 @@ from threadlens.functions.text import (
     split_single_spaces,
     split_words,
 )
-from threadlens.config import INLINE_WORD_LIMIT
 from threadlens.operators.columns import with_columns_once
-from threadlens.operators.lookup import lookup_side, small_list
+from threadlens.operators.lookup import lookup_side, word_list
 from threadlens.operators.sampling import ordered_positions
 
 
@@ -32,31 +31,18 @@ def cleaned_text(corpus: DataFrame) -> DataFrame:
 def without_stop_words(cleaned: DataFrame, stop_words) -> DataFrame:
     """``row_id, text, label`` for rows with text: stop words dropped ignoring case, single spaces.
 
-    ``stop_words`` is a list, inlined as a hash-set test, or a one-column
-    DataFrame of words.  A table of at most ``INLINE_WORD_LIMIT`` words is
-    inlined too; a larger one is anti-joined (broadcast when its size allows)
-    and the remaining words are regathered per row in order.
+    ``stop_words`` is a list or a one-column DataFrame of words.  The words
+    are tested as a hash set inside the expression, whatever their number: a
+    stop-word list is a part of a language's vocabulary.
     """
     rows = cleaned.filter(F.col("comment_clean").isNotNull())
     if isinstance(stop_words, DataFrame):
-        listed = small_list(stop_words, stop_words.columns[0], INLINE_WORD_LIMIT)
-        if listed is None:
-            return _without_stop_words_join(rows, stop_words.select(F.lower(stop_words.columns[0]).alias("_w")))
-        stop_words = listed
+        stop_words = word_list(stop_words)
     words = drop_words(split_words("comment_clean"), stop_words)
     return with_columns_once(rows.select("row_id", "comment_clean", "label"),
                              {"text": F.array_join(words, " ")}).select("row_id", "text", "label")
 
 
-def _without_stop_words_join(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    pieces = rows.select("row_id", F.posexplode(split_words("comment_clean")).alias("pos", "word"))
-    kept = pieces.join(lookup_side(stop_words.distinct()), F.lower(pieces["word"]) == F.col("_w"), "left_anti")
-    texts = kept.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_ws"))
-    joined = rows.select("row_id", "label").join(texts, "row_id", "left")
-    text = F.coalesce(F.array_join(F.transform("_ws", lambda e: e["word"]), " "), F.lit(""))
-    return joined.select("row_id", text.alias("text"), "label")
-
-
 def words_and_lengths(cleaned: DataFrame) -> DataFrame:
     """``row_id, words, n_words, n_chars`` of the cleaned text; null text gives nulls."""
     words = F.when(F.col("comment_clean").isNotNull(), split_words("comment_clean"))
@@ -119,7 +105,8 @@ def length_histogram(lengths: DataFrame, series: str, bins: int) -> DataFrame:
     # Settle values that floating point put next to an edge, by the listed edges themselves.
     low = mn + F.col("_g") * w
     high = mn + (F.col("_g") + 1) * w
-    settled = (F.when((F.col("_g") > 0) & (x < low), F.col("_g") - 1)
+    settled = (F.when(w == 0, F.lit(0))
+               .when((F.col("_g") > 0) & (x < low), F.col("_g") - 1)
                .when((F.col("_g") < bins - 1) & (x >= high), F.col("_g") + 1)
                .otherwise(F.col("_g")))
     counts = located.select(settled.alias("bin")).groupBy("bin").agg(F.count("*").alias("rows"))

@@ -12,6 +12,8 @@ reason.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,10 +46,30 @@ def _unparsable(text: Column, decoded: Column) -> Column:
     records are parsed once.
     """
     failed = decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
-    return (text.isNull() | (F.length(text) == 0)
+    # The reader stops at the end of the object, whatever comes after it.
+    return (text.isNull() | (F.length(text) == 0) | ~F.endswith(F.rtrim(F.translate(text, "\r\n\t", "   ")), F.lit("}"))
             | (failed & F.json_object_keys(text).isNull()))
 
 
+# What a number, a literal, an object or a list looks like once the reader has put it in a text field.
+_NOT_TEXT = r"(?s)^(?:-?[0-9][0-9.eE+-]*|true|false|\{.*\}|\[.*\])$"
+
+
+def _wrong_type(text: Column, value: Column, field: T.StructField) -> Column:
+    """True where a text field, or an element of a list of texts, was given something else.
+
+    Few values look like it; only their records are read again.
+    """
+    if isinstance(field.dataType, T.StringType):
+        quoted = text.rlike(f'"{field.name}"\\s*:\\s*"')
+        return F.coalesce(value.rlike(_NOT_TEXT) & ~quoted, F.lit(False))
+    if isinstance(field.dataType, T.ArrayType):
+        raw = F.from_json(text, f"{field.name} array<variant>")[field.name]
+        other = F.exists(raw, lambda e: e.isNotNull() & ~F.schema_of_variant(e).isin("STRING", "VOID"))
+        return F.when(F.exists(value, lambda e: e.rlike(_NOT_TEXT)), F.coalesce(other, F.lit(False))).otherwise(F.lit(False))
+    return F.lit(False)
+
+
 def decode_records(messages: DataFrame, fields: T.StructType) -> DataFrame:
     """Decode ``value`` of every record with ``fields``; adds the fields plus ``corrupt`` and ``unparsable``.
 
@@ -58,13 +80,17 @@ def decode_records(messages: DataFrame, fields: T.StructType) -> DataFrame:
     """
     text = F.col("value").cast("string")
     decoded = F.from_json(text, with_corrupt_field(fields),
-                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     staged = with_columns_once(messages.select(*RECORD_COLUMNS), {"_json": decoded})
     unparsable = _unparsable(F.col("value").cast("string"), F.col("_json"))
     staged = staged.withColumn("unparsable", unparsable)
-    field_cols = [F.when(F.col("unparsable"), F.lit(None).cast(f.dataType))
+    wrong = {f.name: _wrong_type(F.col("value").cast("string"), F.col("_json")[f.name], f) for f in fields.fields}
+    staged = with_columns_once(staged, {"_wrong": F.struct(*[c.alias(name) for name, c in wrong.items()])})
+    field_cols = [F.when(F.col("unparsable") | F.col("_wrong")[f.name], F.lit(None).cast(f.dataType))
                   .otherwise(F.col("_json")[f.name]).alias(f.name) for f in fields.fields]
-    corrupt = F.col("unparsable") | F.col("_json")[CORRUPT_FIELD].isNotNull()
+    corrupt = reduce(Column.__or__, [F.col("_wrong")[f.name] for f in fields.fields],
+                     F.col("unparsable") | F.col("_json")[CORRUPT_FIELD].isNotNull())
     return staged.select(*RECORD_COLUMNS, *field_cols, corrupt.alias("corrupt"), "unparsable")
 
 

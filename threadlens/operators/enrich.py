@@ -21,6 +21,8 @@ from threadlens.schemas import COMMENTS_TABLE_COLUMNS, SUBMISSIONS_TABLE_COLUMNS
 
 VERSION_KEY = ["id", "api_timestamp"]
 RECORD_KEY = ["topic", "partition", "offset"]
+# Of no use once a record is decoded; they stay out of every shuffle.
+RAW_COLUMNS = ["value", "corrupt", "unparsable"]
 APPEND_ORDER = ["kafka_timestamp", "partition", "offset"]
 
 
@@ -51,7 +53,7 @@ def enrich_comments(valid: DataFrame, lexicon: DataFrame, *, latest_only: bool =
     (a callable adding ``prob_toxic`` from the raw ``body``) on the raw body.
     ``legacy`` stores the old float-rounded event time instead of the exact one.
     """
-    df = with_event_time(valid, legacy)
+    df = with_event_time(valid.drop(*RAW_COLUMNS), legacy)
     if latest_only:
         df = latest_per_key(df, VERSION_KEY)
         keys = VERSION_KEY
@@ -158,7 +160,7 @@ def enrich_submissions(valid: DataFrame, lexicon: DataFrame, *, latest_only: boo
     ``legacy`` stores the old float-rounded event time and the old whole-thread
     rate (0 or 1) as ``negative_comment_rate``.
     """
-    posts = with_event_time(valid, legacy)
+    posts = with_event_time(valid.drop(*RAW_COLUMNS), legacy)
     if latest_only:
         posts = latest_per_key(posts, VERSION_KEY)
         keys = VERSION_KEY

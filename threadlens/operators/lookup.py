@@ -23,11 +23,6 @@ def lookup_side(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame
     return F.broadcast(table) if _COUNTS[key] <= limit else table
 
 
-def small_list(table: DataFrame, column: str, limit: int) -> list | None:
-    """The distinct non-null values of ``column`` when there are at most ``limit``; otherwise None."""
-    values = table.select(column).filter(F.col(column).isNotNull()).distinct()
-    key = (table.sparkSession.sparkContext.applicationId, values.semanticHash(), limit)
-    if key not in _COUNTS:
-        rows = values.limit(limit + 1).collect()
-        _COUNTS[key] = None if len(rows) > limit else [r[0] for r in rows]
-    return _COUNTS[key]
+def word_list(words: DataFrame) -> list[str]:
+    """The distinct non-null values of a one-column table of words, read anew each time."""
+    return sorted(r[0] for r in words.distinct().collect() if r[0] is not None)

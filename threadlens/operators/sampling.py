@@ -16,8 +16,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.operators.lookup import lookup_side
-
 DEFAULT_BUCKETS = 1024
 
 
@@ -33,7 +31,7 @@ def ordered_positions(df: DataFrame, *, groups: list[str], buckets: list[Column]
     ``buckets`` must be coarse keys consistent with ``order`` (sorting by the
     buckets, then ``order``, is the order).  Adds ``name`` and ``_group_rows``
     (the row count of the row's group).  The offset table has one row per
-    (group, bucket); it is broadcast after a size check.
+    (group, bucket); Spark picks the join by its size.
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     staged = df.withColumns({n: b for n, b in zip(bucket_names, buckets)})
@@ -43,7 +41,6 @@ def ordered_positions(df: DataFrame, *, groups: list[str], buckets: list[Column]
     offsets = counts.select(*groups, *bucket_names,
                             F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
                             F.sum("_n").over(whole).alias("_group_rows"))
-    offsets = lookup_side(offsets)
     within = Window.partitionBy(*groups, *bucket_names).orderBy(*order)
     ranked = staged.withColumn("_rank", F.row_number().over(within))
     joined = ranked.join(offsets, [*groups, *bucket_names])
@@ -123,28 +120,3 @@ def stratified_downsample(df: DataFrame, key: str, label: str, seed: int = 42) -
     keep = F.col("_class_rank") > _ceil_half(F.col("_class_rows"))
     return ranked.withColumn("split", F.when(keep, F.lit("kept")).otherwise(F.lit("holdout"))) \
                  .drop("_class_rank", "_class_rows")
-
-
-def rank_in_group(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
-    """1-based rank of each row within its ``group`` in ``order``, without a window over a group.
-
-    A global sort by (group, order) range-partitions the rows, so a group
-    holding a third of all rows is split over many tasks.  Each row's global
-    position is its task's row offset (from per-task counts, a table of one
-    row per task) plus its index in the task; a group's first position is a
-    minimum per group, combined map-side; the rank is the difference plus one.
-    Rows must be distinct in (group, order) up to exact copies, which makes
-    the sorted order, and so every recomputation of a position, the same.
-    """
-    ordered = df.orderBy(F.col(group), *order)
-    staged = ordered.withColumns({"_task": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    staged = staged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_task").cast("long"), 33))
-    counts = staged.groupBy("_task").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    positioned = staged.join(F.broadcast(offsets), "_task").withColumn(
-        "_position", F.col("_offset") + F.col("_local"))
-    firsts = positioned.groupBy(F.col(group).alias("_g")).agg(F.min("_position").alias("_first"))
-    ranked = positioned.join(firsts, positioned[group] == firsts["_g"])
-    return ranked.withColumn(name, (F.col("_position") - F.col("_first") + 1).cast("int")) \
-                 .drop("_task", "_mid", "_local", "_offset", "_position", "_g", "_first")

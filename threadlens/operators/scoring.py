@@ -18,14 +18,14 @@ pass over the input and no shuffle when it is already partitioned by the key:
    position of the first ``but``, the ``!`` count and whether any letter is
    lower case.  These are computed before the explode; an expression next to
    a generator would run once per token instead.
-2. ``posexplode_outer`` of the zipped arrays gives one row per token with its
+2. ``posexplode`` of the zipped arrays gives one row per token with its
    three previous tokens; a lookup join with the lexicon (broadcast when its
    measured size is within the broadcast limit) marks hits.  Only hits survive,
-   plus one sentinel row per text that carries the row itself, so texts
-   without hits and null texts keep their row.
+   plus the first row of each text, the only one that carries the text's own
+   row, so texts without hits and null texts keep it.
 3. Three more lookup joins give the kinds of the previous tokens; each hit's
    contribution is a plain column expression.
-4. ``groupBy(key)`` sums the contributions and takes the sentinel's row.
+4. ``groupBy(key)`` sums the contributions and takes the row of the first token.
 
 Per-token compound contributions are summed as integers scaled by 1e10, so
 the total (and a ``< 0`` test on it) does not depend on summation order.
@@ -96,14 +96,14 @@ def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
     per_text = per_text.withColumn("ltok", lowered)
     shifted = [F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), back), F.col("ltok")), 1, n)
                .alias(f"p{back}") for back in (1, 2, 3)]
-    per_text = per_text.select(*keys, "_row", "_null", "_bangs", "_has_lower",
+    # Zipped with a list of one, the row rides on the first token alone: copied
+    # along with every token, it would cost the square of the text's length.
+    per_text = per_text.select(*keys, "_null", "_bangs", "_has_lower",
                                (F.array_position("ltok", rules.contrast_word) - 1).alias("_but"),
-                               F.arrays_zip("tok", "ltok", *shifted).alias("_zip"))
-    tokens = per_text.select(*keys, "_row", "_null", "_bangs", "_has_lower", "_but",
-                             F.posexplode_outer("_zip").alias("_pos", "_t"))
+                               F.arrays_zip("tok", "ltok", *shifted, F.array("_row").alias("row")).alias("_zip"))
+    tokens = per_text.select(*keys, "_null", "_bangs", "_has_lower", "_but", F.posexplode("_zip").alias("_pos", "_t"))
     hits = tokens.join(terms, tokens["_t"]["ltok"] == terms["_term"], "left")
-    sentinel = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    hits = hits.filter(F.col("_term").isNotNull() | sentinel)
+    hits = hits.filter(F.col("_term").isNotNull() | (F.col("_pos") == 0))
     for back in (1, 2, 3):
         side = modifiers.select(F.col("term").alias(f"_m{back}"), F.col("kind").alias(f"_k{back}"),
                                 F.col("intensity").alias(f"_i{back}"))
@@ -111,7 +111,7 @@ def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
     contribution, p, q = _hit_scores(rules)
     hit = F.col("_term").isNotNull()
     grouped = hits.groupBy(*keys).agg(
-        F.first(F.when(sentinel, F.col("_row")), ignorenulls=True).alias("_row"),
+        F.first(F.col("_t")["row"], ignorenulls=True).alias("_row"),
         F.first("_null").alias("_null"), F.first("_bangs").alias("_bangs"),
         F.sum(F.when(hit, contribution)).alias("_c"),
         F.sum(F.when(hit, p)).alias("_sp"), F.count(F.when(hit, p)).alias("_np"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.decode import decode_comments, decode_submissions, valid_records
+from threadlens.operators.lookup import word_list
 from threadlens.sources.tables import read_table, spread_for_text
 
 
@@ -43,11 +44,5 @@ def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The stop-word table as a list, for row-local use; it must be a small dimension table."""
-    from threadlens.config import INLINE_WORD_LIMIT
-    from threadlens.operators.lookup import small_list
-
-    words = small_list(stop_words(spark, tables_dir), "word", INLINE_WORD_LIMIT)
-    if words is None:
-        raise ValueError(f"stop-word table exceeds {INLINE_WORD_LIMIT} words; row-local removal needs a list")
-    return words
+    """The stop-word table as a list, for removal inside an expression."""
+    return word_list(stop_words(spark, tables_dir))
