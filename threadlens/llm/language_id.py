@@ -75,20 +75,23 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for grams in _gram_chunks(text):
                 counts += np.bincount(grams, minlength=BUCKETS)
             used = np.flatnonzero(counts)
-            buckets.append(used.astype(np.int32))
-            shares.append((counts[used] / max(1, counts.sum())).astype(np.float32))
+            buckets.append(used.astype(np.uint16).tobytes())
+            shares.append((counts[used] / max(1, counts.sum())).astype(np.float32).tobytes())
         yield pd.DataFrame({"_lang": batch["_lang"], "_buckets": buckets, "_shares": shares})
 
 
 def _sample(labelled: DataFrame, per_language: int, id_column: str, text_column: str, lang_column: str) -> DataFrame:
-    """Up to ``per_language`` documents of each language, the same in every run, as n-gram shares."""
+    """Up to ``per_language`` documents of each language, the same in every run, as n-gram shares.
+
+    The shares travel as plain bytes: six for each n-gram, at most BUCKETS of them, however long the text.
+    """
     rows = labelled.filter(F.col(lang_column).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.col(lang_column).alias("_lang"), F.col(text_column).alias("_text"))
     order = Window.partitionBy("_lang").orderBy(F.xxhash64(F.lit(5), "_id"), "_id")
     chosen = rows.filter(F.col("_text").rlike(r"\p{L}")).select("_id", "_lang").withColumn("_n", F.row_number().over(order)) \
                  .filter(F.col("_n") <= per_language).select("_id").distinct()
     picked = rows.join(small_side(stored(chosen, "language-examples")), "_id")
-    return picked.mapInPandas(_counted, "_lang string, _buckets array<int>, _shares array<float>")
+    return picked.mapInPandas(_counted, "_lang string, _buckets binary, _shares binary")
 
 
 def train_language_model(labelled: DataFrame, *, per_language: int = EXAMPLES_PER_LANGUAGE, epochs: int = 6,
@@ -102,7 +105,7 @@ def train_language_model(labelled: DataFrame, *, per_language: int = EXAMPLES_PE
     teach nothing; without any example the model knows no language.
     """
     rows = _sample(labelled, per_language, id_column, text_column, lang_column).collect()
-    rows.sort(key=lambda r: (r["_lang"], r["_buckets"], r["_shares"]))
+    rows.sort(key=lambda r: (r["_lang"], bytes(r["_buckets"]), bytes(r["_shares"])))
     languages = sorted({r["_lang"] for r in rows})
     random = np.random.default_rng(seed)
     model = LanguageModel(languages, random.normal(0, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32),
@@ -110,7 +113,8 @@ def train_language_model(labelled: DataFrame, *, per_language: int = EXAMPLES_PE
                           np.zeros(len(languages), dtype=np.float32))
     if not languages:
         return model
-    examples = [(np.array(r["_buckets"]), np.array(r["_shares"], dtype=np.float32), languages.index(r["_lang"])) for r in rows]
+    examples = [(np.frombuffer(r["_buckets"], dtype=np.uint16), np.frombuffer(r["_shares"], dtype=np.float32),
+                 languages.index(r["_lang"])) for r in rows]
     random.shuffle(examples)
     kept_out, taught = examples[::5], [x for i, x in enumerate(examples) if i % 5] or examples
 
