@@ -67,3 +67,15 @@ def test_command_line_writes_a_named_query(spark, root, tmp_path):
     written = spark.read.parquet(out)
     expected = find_query("top_words")(spark, os.path.join(root, "sf0.001"))
     assert sorted(written.collect()) == sorted(expected.collect())
+
+
+def test_the_version_of_tables_changes_when_one_is_replaced(spark, tmp_path):
+    from threadlens.sources.tables import tables_version
+
+    for name in ("a", "b"):
+        spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = tables_version(spark, str(tmp_path), ["a", "b"])
+    assert tables_version(spark, str(tmp_path), ["a", "b"]) == before
+    spark.range(4).write.mode("overwrite").parquet(str(tmp_path / "b.parquet"))
+    assert tables_version(spark, str(tmp_path), ["a", "b"]) != before
+    assert tables_version(spark, str(tmp_path), ["a"]) != before

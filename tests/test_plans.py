@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import drop_words, split_words
-from threadlens.plans import comments, feeds
+from threadlens.operators.routing import comment_alerts
+from threadlens.plans import comments, feeds, models, series
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -43,7 +44,9 @@ def test_threads_build_without_python(spark, root):
 
 
 def test_alert_routing_with_the_model_stays_in_the_jvm(spark, root):
-    text = plan(comments.comment_alert_routing(spark, os.path.join(root, "sf0.001")))
+    tables = os.path.join(root, "sf0.001")
+    records = series.scored_comment_records(spark, tables, toxicity=models.published_toxicity(spark, tables))
+    text = plan(comment_alerts(records))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "StringStartsWith(topic,Subreddit_Comments_)" in text
 
@@ -52,14 +55,14 @@ BATCH_QUERIES = [
     ("comments", ["decode_comment_messages", "decode_submission_messages", "message_quarantine", "quarantine_rates",
                   "cleaned_comment_bodies", "comment_event_times", "community_sentiment",
                   "newest_comments_per_community", "comment_lookup_by_uuid", "author_activity"]),
-    ("submissions", ["thread_negativity", "legacy_thread_text", "submission_alert_routing", "post_version_history"]),
+    ("submissions", ["thread_negativity", "legacy_thread_text", "submissions_table", "post_version_history"]),
     ("corpus", ["cleaned_training_text", "stop_word_removal", "token_lengths", "word_counts", "top_words",
                 "term_weights", "complete_corpus_rows", "short_training_texts", "length_histogram",
                 "sentiment_classes", "label_distribution", "corpus_profile", "corpus_sample", "corpus_shuffle",
                 "toxicity_data_split", "sentiment_data_split", "token_id_examples", "padded_examples",
                 "compound_sentiment_scores", "polarity_subjectivity_scores"]),
     ("feeds", ["post_comment_threads", "comment_feed_encoding", "submission_feed_encoding", "emoji_flags"]),
-    ("series", ["hourly_sentiment_snapshots", "dashboard_panel_series", "panel_legend_means", "series_alerts",
+    ("series", ["scored_comment_records", "hourly_sentiment_snapshots", "dashboard_panel_series", "panel_legend_means", "series_alerts",
                 "late_comment_drops", "alert_digest"]),
     ("models", ["classification_metrics", "comment_toxicity_flags", "top_label_from_scores"]),
 ]

@@ -68,7 +68,7 @@ def test_submission_alerts_are_the_mostly_negative_records(spark, small):
     from threadlens.operators.decode import valid_records, decode_submissions
     from threadlens.operators.enrich import enrich_submissions
 
-    alerts = submissions.submission_alert_routing(spark, small).collect()
+    alerts = streams.submission_alert_routing(spark, small).collect()
     path = os.path.join(small, "submission_messages.parquet")
     records = enrich_submissions(valid_records(decode_submissions(spark.read.parquet(path))),
                                  spark.read.parquet(os.path.join(small, "lexicon.parquet")), latest_only=False)
@@ -80,7 +80,7 @@ def test_submission_alerts_are_the_mostly_negative_records(spark, small):
 
 
 def test_negative_comment_alerts_match_records(spark, small):
-    alerts = comments.comment_alert_routing(spark, small)
+    alerts = streams.comment_alert_routing(spark, small)
     negative = alerts.filter(F.col("topic") == "Negative_Comments").collect()
     from threadlens.plans.series import scored_comment_records
 

@@ -235,3 +235,27 @@ def test_digest_period_closes_by_time_without_a_later_alert(spark, tmp_path):
         assert (found[0].kind, found[0].alerts, found[0].distinct_ids) == ("Negative_Comments", 3, 2)
     finally:
         query.stop()
+
+
+def test_broker_records_of_alert_topics_become_alerts(spark):
+    # Made-up alert as a broker hands it over, and one that is no JSON.
+    value = '{"uuid":"u1","id":"a","api_timestamp":"2026-03-15T00:00:00.000Z","body":"x"}'
+    messages = spark.sql(f"""SELECT * FROM VALUES
+        ('Toxic_Comments', 0, 1L, TIMESTAMP'2026-03-15 00:01:00', CAST('{value}' AS BINARY)),
+        ('Toxic_Comments', 0, 2L, TIMESTAMP'2026-03-15 00:02:00', CAST('?' AS BINARY))
+        AS m(topic, partition, offset, kafka_timestamp, value)""")
+    rows = jobs.alert_rows(messages)
+    assert rows.columns == ["topic", "key", "value", "id", "api_timestamp", "kafka_timestamp", "batch_id"]
+    first, second = rows.orderBy("kafka_timestamp").collect()
+    assert (first.key, first.id, first.value) == ("u1", "a", value)
+    assert first.api_timestamp.isoformat() == "2026-03-15T00:00:00"
+    assert (second.key, second.id, second.value) == (None, None, "?")
+
+
+def test_a_batch_without_alerts_writes_no_folder(spark, tmp_path):
+    from threadlens.schemas import ALERT_SCHEMA
+
+    out = jobs.Outputs(str(tmp_path))
+    jobs.deliver_alerts(spark.createDataFrame([], ALERT_SCHEMA), out.table("alerts/comment"), 0, None)
+    assert not os.path.exists(out.table("alerts/comment"))
+    assert jobs.read_alerts(spark, out, "comment").count() == 0

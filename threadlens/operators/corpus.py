@@ -17,7 +17,7 @@ from threadlens.functions.text import (
     split_words,
 )
 from threadlens.operators.columns import with_columns_once
-from threadlens.operators.lookup import lookup_side, word_list
+from threadlens.operators.lookup import word_list
 from threadlens.operators.sampling import ordered_positions
 
 
@@ -128,12 +128,12 @@ def vocabulary(counts: DataFrame, first_id: int = 2) -> DataFrame:
 def encode_tokens(texts: DataFrame, vocab: DataFrame, unknown_id: int = 1) -> DataFrame:
     """``row_id, token_ids, label``: ids of the space-separated words of ``text`` in order.
 
-    Words are looked up with a join, broadcast when the vocabulary's measured
-    size allows (frequent words would otherwise skew a shuffle join), and the
-    ids are regathered per row in position order.
+    Words are looked up with a join: Spark broadcasts the vocabulary if it turns
+    out small, and else splits the partitions of frequent words.  The ids are
+    regathered per row in position order.
     """
     words = texts.select("row_id", "label", F.posexplode_outer(split_single_spaces("text")).alias("pos", "word"))
-    looked = words.join(lookup_side(vocab), "word", "left")
+    looked = words.join(vocab, "word", "left")
     entry = F.when(F.col("pos").isNotNull(),
                    F.struct("pos", F.coalesce("token_id", F.lit(unknown_id)).alias("id")))
     grouped = looked.groupBy("row_id").agg(F.first("label", ignorenulls=True).alias("label"),

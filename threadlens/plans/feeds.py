@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.config import COMMENT_TOPIC_PREFIX, SUBMISSION_TOPIC_PREFIX
+from threadlens.config import COMMENT_TOPIC_PREFIX, SUBMISSION_TOPIC_PREFIX, new_run_dir
 from threadlens.functions.text import strip_emoji, strip_suffixes_and_amounts
 from threadlens.functions.times import epoch_seconds
 from threadlens.operators.enrich import latest_per_key
 from threadlens.operators.filters import admit_events
 from threadlens.plans import common
+from threadlens.sources.topics import read_messages, write_messages
 
 LATEST_FETCH = ["fetched_at"]
 
@@ -31,8 +32,15 @@ def post_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.size(bodies).cast("int").alias("comment_count"))
 
 
+def _published(messages: DataFrame, label: str, fields: str) -> DataFrame:
+    """Write messages to their topics, without a key, and read them back with some ``fields`` of their JSON."""
+    path = new_run_dir(messages.sparkSession, label)
+    write_messages(messages, path=path)
+    return read_messages(messages.sparkSession, path).withColumn("_sent", F.from_json("value", fields))
+
+
 def comment_feed_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Comment-topic JSON messages of fetched comments in watched communities with an author."""
+    """Publish fetched comments of watched communities, with an author, as comment-topic JSON messages."""
     comments = admit_events(common.table(spark, tables_dir, "api_comments"),
                             common.table(spark, tables_dir, "communities"))
     timestamp = epoch_seconds("created_utc")
@@ -45,26 +53,28 @@ def comment_feed_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.lit(""))
     edited = F.when(F.col("edited").isNull(), F.lit("false")).otherwise(edited)
     value = F.replace(body, F.lit('"edited":null'), F.concat(F.lit('"edited":'), edited))
-    return comments.select(F.concat(F.lit(COMMENT_TOPIC_PREFIX), "subreddit").alias("topic"), "id",
-                           timestamp.alias("timestamp"), value.alias("value"))
+    messages = comments.select(F.concat(F.lit(COMMENT_TOPIC_PREFIX), "subreddit").alias("topic"), value.alias("value"))
+    sent = _published(messages, "comment-feed", "id string, timestamp bigint")
+    return sent.select("topic", "_sent.id", "_sent.timestamp", "value")
 
 
 def submission_feed_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post-topic JSON messages of fetched posts in watched communities, comments nested."""
+    """Publish fetched posts of watched communities, comments nested, as post-topic JSON messages."""
     posts = admit_events(common.table(spark, tables_dir, "api_submissions"),
                          common.table(spark, tables_dir, "communities"))
     threads = post_comment_threads(spark, tables_dir).select(F.col("id").alias("_tid"), F.col("comments").alias("_cs"))
     joined = posts.join(threads, posts["id"] == threads["_tid"], "left")
     comments = F.coalesce("_cs", F.array().cast("array<string>"))
-    insertion = F.unix_seconds("fetched_at")
     fields = F.struct(
         "id", "name", "author", "title", "subreddit", F.col("ups").alias("upvotes"), "upvote_ratio",
         epoch_seconds("created_utc").alias("timestamp"), "permalink", F.col("url").alias("submission_url"),
-        "num_comments", "num_reports", "num_duplicates", insertion.alias("insertion_timestamp"),
+        "num_comments", "num_reports", "num_duplicates", F.unix_seconds("fetched_at").alias("insertion_timestamp"),
         comments.alias("comments"))
-    return joined.select(F.concat(F.lit(SUBMISSION_TOPIC_PREFIX), "subreddit").alias("topic"), "id",
-                         insertion.alias("insertion_timestamp"), F.size(comments).cast("int").alias("comment_count"),
-                         F.to_json(fields, {"ignoreNullFields": "false"}).alias("value"))
+    messages = joined.select(F.concat(F.lit(SUBMISSION_TOPIC_PREFIX), "subreddit").alias("topic"),
+                             F.to_json(fields, {"ignoreNullFields": "false"}).alias("value"))
+    sent = _published(messages, "post-feed", "id string, insertion_timestamp bigint, comments array<string>")
+    return sent.select("topic", "_sent.id", "_sent.insertion_timestamp",
+                       F.size("_sent.comments").alias("comment_count"), "value")
 
 
 def emoji_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

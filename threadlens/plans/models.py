@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,18 +14,23 @@ from threadlens.operators import models as ml
 from threadlens.operators.lookup import lookup_side
 from threadlens.operators.sampling import shuffle_rows
 from threadlens.plans import common, corpus
+from threadlens.sources.tables import tables_version
 
 _FITTED: dict = {}
 
 
+def _training_version(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Changes when a table that the model learns from is replaced, so that no old model is used for new data."""
+    return tables_version(spark, tables_dir, [f"{kind}_corpus", "stop_words"])
+
+
 def _memo_key(spark: SparkSession, tables_dir: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir), kind)
+    return (spark.sparkContext.applicationId, _training_version(spark, tables_dir, kind), kind)
 
 
 def published_model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """Where the chosen model trained on ``tables_dir`` is published in the shared folder."""
-    digest = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "published-models", f"{kind}-{digest}")
+    return os.path.join(shared_dir(spark), "published-models", f"{kind}-{_training_version(spark, tables_dir, kind)}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.config import new_run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -16,6 +19,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    The result has no lineage: a lost executor costs its running tasks only,
+    and a table used several times is computed once.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def tables_version(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """A digest of the tables' location, file names, sizes and change times: it changes when a table is replaced."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        seen += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(path)]
+    return hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def spread_for_text(df: DataFrame, *, max_partitions: int | None = None) -> DataFrame:
     """Spread rows of a table stored as few large row groups over enough tasks.
 
