@@ -221,7 +221,8 @@ def test_digest_period_closes_by_time_without_a_later_alert(spark, tmp_path):
             ("Negative_Comments", "k1", "{}", "a", when, when, None)]
     alerts = spark.createDataFrame(rows, ALERT_SCHEMA).drop("batch_id")
     commit_batch(alerts, out.table("alerts/comment"), 0)
-    query = jobs.start_alert_digest(spark, out, trigger={"processingTime": "1 second"}, close_by_clock=True)
+    query = jobs.start_alert_digest(spark, out, period_seconds=5,
+                                    trigger={"processingTime": "1 second"}, close_by_clock=True)
     try:
         deadline = time.time() + 90
         found = []
