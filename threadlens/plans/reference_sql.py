@@ -176,7 +176,7 @@ STORED_COMMENTS = f"""{COMMENT_DECODE}, valid AS (
 ), {tone_ctes('stored_texts', ['id', 'api_timestamp'], 'st')}, stored AS (
   SELECT l.id, l.author, l.subreddit, l.upvotes, l.api_timestamp, t.text AS body,
          s.compound AS sentiment_score_compound, s.polarity AS sentiment_score_polarity,
-         s.subjectivity AS sentiment_score_subjectivity
+         s.subjectivity AS sentiment_score_subjectivity, l.value, l.kafka_timestamp, l."partition", l."offset"
   FROM latest l JOIN stored_texts t USING (id, api_timestamp) JOIN st_scores s USING (id, api_timestamp)
 )"""
 
@@ -575,3 +575,73 @@ SELECT subreddit, time_bucket(INTERVAL 1 HOUR, api_timestamp) AS window_start,
   avg(sentiment_score_polarity) FILTER (WHERE NOT late) AS sentiment_score_polarity_avg,
   avg(sentiment_score_subjectivity) FILTER (WHERE NOT late) AS sentiment_score_subjectivity_avg
 FROM judged GROUP BY subreddit, time_bucket(INTERVAL 1 HOUR, api_timestamp)"""
+
+APPENDED_LAST = 'QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC) = 1'
+
+# Every stored comment with its parent and post; chains are walked one answer at a time.
+CONTEXT = f"""{STORED_COMMENTS}, answers AS (
+  SELECT *, CASE WHEN json_type(decode(value), '$.parent_id') = 'VARCHAR'
+                 THEN json_extract_string(decode(value), '$.parent_id') END AS parent_id FROM stored
+), newest AS (SELECT * FROM answers {APPENDED_LAST}
+), posts AS (
+  SELECT * FROM (WITH {LATEST_POSTS} SELECT id, author, {clean_stream('title')} AS title FROM latest {APPENDED_LAST})
+), chain(id, api_timestamp, up, depth) AS (
+  SELECT id, api_timestamp, parent_id, 1 FROM answers
+  UNION ALL
+  SELECT c.id, c.api_timestamp, n.parent_id, c.depth + 1 FROM chain c JOIN newest n ON c.up = 't1_' || n.id
+  WHERE c.depth < 1000
+), context AS (
+  SELECT a.*, coalesce(pc.author, pp.author) AS parent_author, coalesce(pc.body, pp.title) AS parent_text,
+         c.up[4:] AS post_id, c.depth, p.title AS post_title, a.sentiment_score_compound AS compound
+  FROM answers a LEFT JOIN newest pc ON a.parent_id = 't1_' || pc.id LEFT JOIN posts pp ON a.parent_id = 't3_' || pp.id
+  LEFT JOIN chain c ON c.id = a.id AND c.api_timestamp = a.api_timestamp AND starts_with(c.up, 't3_')
+  LEFT JOIN posts p ON c.up = 't3_' || p.id
+)"""
+
+REFERENCE_SQL["comment_context"] = f"""WITH RECURSIVE {CONTEXT}
+SELECT id, api_timestamp, parent_id, parent_author, parent_text, post_id, depth, post_title FROM context"""
+
+REFERENCE_SQL["hostile_reply_pairs"] = f"""WITH RECURSIVE {CONTEXT}
+SELECT author, parent_author AS target, count(*) AS replies, count(*) FILTER (WHERE compound < 0) AS negative_replies,
+  count(DISTINCT subreddit) FILTER (WHERE compound < 0) AS communities,
+  max(api_timestamp) FILTER (WHERE compound < 0) AS last_negative_at
+FROM context WHERE author <> parent_author GROUP BY author, parent_author HAVING count(*) FILTER (WHERE compound < 0) > 0"""
+
+REFERENCE_SQL["discussion_tone_by_depth"] = f"""WITH RECURSIVE {CONTEXT}
+SELECT post_id, count(*) AS comments, max(depth) AS max_depth, avg(compound) FILTER (WHERE depth = 1) AS top_compound_avg,
+  avg(compound) FILTER (WHERE depth > 1) AS reply_compound_avg,
+  coalesce(count(*) FILTER (WHERE compound < 0) / nullif(count(compound), 0), 0) AS negative_comment_rate
+FROM context WHERE post_id IS NOT NULL GROUP BY post_id"""
+
+REFERENCE_SQL["negativity_drivers"] = f"""WITH {STORED_COMMENTS}, scored AS (
+  SELECT subreddit, sentiment_score_compound < 0 AS negative,
+         list_distinct(list_transform(regexp_extract_all(body, '{TOKEN}'), lambda t: lower(t))) AS words
+  FROM stored WHERE subreddit IS NOT NULL AND sentiment_score_compound IS NOT NULL
+), totals AS (SELECT subreddit, count(*) AS n, count(*) FILTER (WHERE negative) AS bad FROM scored GROUP BY subreddit
+), held AS (SELECT subreddit, negative, unnest(words) AS word FROM scored
+), counts AS (
+  SELECT subreddit, word, count(*) AS comments, count(*) FILTER (WHERE negative) AS negative_comments FROM held h
+  WHERE NOT EXISTS (FROM stop_words s WHERE s.word = h.word) AND NOT EXISTS (FROM lexicon l WHERE l.term = h.word)
+  GROUP BY subreddit, word
+)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY negative_comments * n - comments * bad DESC, word) AS rank,
+  word, comments, negative_comments, (negative_comments * n - comments * bad) / n AS excess
+FROM counts JOIN totals USING (subreddit) WHERE negative_comments * n > comments * bad QUALIFY rank <= 10"""
+
+REFERENCE_SQL["windowed_community_sentiment"] = f"""WITH {RECORD_SCORES}, placed AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, api_timestamp) AS window_start FROM records
+), closed AS (
+  SELECT h.window_start, min(r.kafka_timestamp) AS closed_at FROM (SELECT DISTINCT window_start FROM placed) h
+  LEFT JOIN records r ON r.api_timestamp >= h.window_start + INTERVAL 62 MINUTE GROUP BY h.window_start
+)
+SELECT subreddit, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS comments,
+  avg(upvotes) AS upvotes_avg, avg(sentiment_score_compound) AS sentiment_score_compound_avg,
+  avg(sentiment_score_polarity) AS sentiment_score_polarity_avg,
+  avg(sentiment_score_subjectivity) AS sentiment_score_subjectivity_avg
+FROM placed JOIN closed USING (window_start)
+WHERE subreddit IS NOT NULL AND (closed_at IS NULL OR kafka_timestamp <= closed_at) GROUP BY subreddit, window_start"""
+
+REFERENCE_SQL["named_topic_preview"] = f"""WITH {COMMENT_DECODE}
+SELECT topic, "partition", "offset", kafka_timestamp, id, name, author, body, subreddit, upvotes, over_18, timestamp,
+  permalink FROM decoded
+WHERE topic IN (SELECT 'Subreddit_Comments_' || community FROM communities WHERE watched)"""
