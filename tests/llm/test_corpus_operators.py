@@ -86,6 +86,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got[None].class_id is None and got[200].n_links == 0 and got[203].n_links == 1
 
 
+def test_versions_of_one_text_are_one_class(spark, monkeypatch):
+    from threadlens.llm import near_duplicates as module
+
+    base = [f"v{i}" for i in range(200)]
+    rows = []
+    for i in range(60):  # versions are close to the text with id 30, and most are not close to each other
+        words = list(base)
+        for at in random.Random(i).sample(range(5, 195, 5), 3 if i != 30 else 0):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words), "s"))
+    rows.append((60, rows[30][1], "s"))
+    for block in (1_024, 16):
+        monkeypatch.setattr(module, "TEXTS_PER_BLOCK", block)
+        monkeypatch.setattr(module, "SIGNATURES_PER_BLOCK", block)
+        got = {r.doc_id: r for r in module.near_duplicates(documents(spark, rows)).collect()}
+        assert {(r.class_id, r.class_size) for r in got.values()} == {(0, 61)}
+
+
 def test_benchmark_overlaps(spark):
     from threadlens.llm.decontamination import benchmark_overlaps
 

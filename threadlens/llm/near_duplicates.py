@@ -1,22 +1,24 @@
 """Near-duplicate documents: a MinHash LSH forest with exact verification.
 
 Every text gets a MinHash signature, cut into trees of a few values each.  In
-a tree, texts are filed under their signature as in a prefix trie.  Matching
-starts with the whole signature and shortens the shared prefix, level by level,
-until a pair at the wanted similarity is found with the target recall.  At
-each level a text is compared with one representative of those that share its
-prefix, so the work grows with the texts and not with the pairs, however large
-a group of copies is.  Every candidate is then verified on its full shingle sets.
+a tree, texts that share a prefix of their signature are filed together; the
+prefix is the longest that finds a pair at the wanted similarity with the
+target recall.  Within a file the signatures of all texts are compared, and
+texts that agree, directly or through others, are candidates for one class.
+All pairs of candidates are then verified on their full shingle sets.  Large
+groups are cut into blocks, and each pair of blocks is compared on its own, so
+no task holds a whole group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
@@ -27,6 +29,13 @@ TREES = 16
 DEPTH = 8
 SIMILARITY = 0.8
 TARGET_RECALL = 0.99
+# Most texts of a group whose signatures are compared in one block, and most texts
+# and shingles of a block for verification.
+SIGNATURES_PER_BLOCK = 16_384
+TEXTS_PER_BLOCK = 1_024
+SHINGLES_PER_BLOCK = 1_000_000
+# Rows that a task returns at a time.
+BATCH = 10_000
 
 
 def shortest_prefix(similarity: float, target_recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -37,18 +46,20 @@ def shortest_prefix(similarity: float, target_recall: float, trees: int = TREES,
     return 1
 
 
-def _signatures(batches: Iterator[pd.DataFrame], levels: list[int]) -> Iterator[pd.DataFrame]:
-    """Per text: a hash of its shingle set, and for each tree a key for every prefix length in ``levels``."""
+def _signatures(batches: Iterator[pd.DataFrame], prefix: int) -> Iterator[pd.DataFrame]:
+    """Per text: a hash of its shingle set, its shingles, a key for each tree's prefix and a byte of every value."""
     shingler = Shingler()
     random = np.random.default_rng(11)
     factors = random.integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        sets, keys = [], []
+        sets, sizes, keys, values = [], [], [], []
         for text in batch["_text"]:
             found = shingler.shingles(text)
+            sizes.append(len(found))
             if not len(found):
                 sets.append(None)
                 keys.append(None)
+                values.append(None)
                 continue
             sets.append([int(x) for x in np.array([found.sum(), mixed(found).sum()], dtype=np.uint64).view(np.int64)])
             least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -56,34 +67,95 @@ def _signatures(batches: Iterator[pd.DataFrame], levels: list[int]) -> Iterator[
                 part = found[start : start + 1024]
                 np.minimum(least, (part[None, :] * factors[:, None]).min(axis=1), out=least)
             trees = least.reshape(TREES, DEPTH)
-            rolled, wanted = np.arange(TREES, dtype=np.uint64), []
-            for level in range(DEPTH):
+            rolled = np.arange(TREES, dtype=np.uint64)
+            for level in range(prefix):
                 rolled = mixed(rolled + trees[:, level])
-                if level + 1 in levels:
-                    wanted.append(rolled)
-            keys.append(np.stack(wanted).view(np.int64).ravel())
-        yield pd.DataFrame({"_id": batch["_id"], "_set": sets, "_keys": keys})
+            keys.append(rolled.view(np.int64))
+            values.append(mixed(least).astype(np.uint8).tobytes())
+        yield pd.DataFrame({"_id": batch["_id"], "_set": sets, "_size": sizes, "_keys": keys, "_values": values})
 
 
-def _verified(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    """The pairs whose shingle sets have at least this Jaccard similarity."""
-    shingler = Shingler()
-    for batch in batches:
-        alike, last, there = [], None, None
-        for one, other in zip(batch["_text"], batch["_other_text"]):
-            if other != last or there is None:
-                last, there = other, shingler.shingles(other)
-            here = shingler.shingles(one)
-            common = len(np.intersect1d(here, there, assume_unique=True))
-            alike.append(common >= similarity * (len(here) + len(there) - common) - 1e-9)
-        yield batch.loc[np.array(alike, dtype=bool), ["_id", "_other"]]
+def _in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deal each group's members into ``blocks`` blocks, and bring every two blocks of a group together.
+
+    Rows of one group and pair of blocks, ``_one`` and ``_two``, follow each other in one task.
+    """
+    dealt = members.withColumn("_blocks", F.greatest(blocks, F.lit(1)).cast("int")) \
+                   .withColumn("_block", F.pmod(F.xxhash64("_id"), F.col("_blocks")).cast("int"))
+    paired = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).withColumns(
+        {"_one": F.least("_block", "_with"), "_two": F.greatest("_block", "_with")}).drop("_blocks", "_with")
+    return paired.repartition(group, "_one", "_two").sortWithinPartitions(group, "_one", "_two", "_id")
+
+
+def _groups(batches: Iterator[pd.DataFrame], group: str, value: str) -> Iterator[tuple[bool, list[tuple]]]:
+    """For each pair of blocks: whether it is one block with itself, and its rows of id, block and ``value``."""
+    rows = (row for batch in batches for row in zip(*(batch[c] for c in (group, "_one", "_two", "_id", "_block", value))))
+    for (_, one, two), members in groupby(rows, key=lambda row: row[:3]):
+        yield one == two, [row[3:] for row in members]
+
+
+def _agreeing(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+    """Links that join the texts of a file whose signatures agree, directly or through others."""
+    values = TREES * DEPTH
+    # Four standard deviations below what a pair at the wanted similarity shows.
+    enough = values * similarity - 4 * math.sqrt(values * similarity * (1 - similarity))
+    ids, others = [], []
+    for _, members in _groups(batches, "_file", "_values"):
+        names = np.array([m[0] for m in members])
+        signatures = np.frombuffer(b"".join(m[2] for m in members), dtype=np.uint8).reshape(-1, values)
+        left = np.arange(len(members))
+        while len(left) > 1:
+            first, left = left[0], left[1:]
+            reached = [first]
+            while reached and len(left):
+                near = (signatures[left] == signatures[reached.pop()]).sum(axis=1) >= enough
+                found, left = left[near], left[~near]
+                reached += found.tolist()
+                ids += names[found].tolist()
+                others += [names[first]] * len(found)
+        if len(ids) >= BATCH:
+            yield pd.DataFrame({"_id": ids, "_other": others})
+            ids, others = [], []
+    yield pd.DataFrame({"_id": ids, "_other": others}, dtype="int64")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    here = pairs.join(texts, "_id")
-    there = texts.select(F.col("_id").alias("_other"), F.col("_text").alias("_other_text"))
-    return here.join(there, "_other").select("_id", "_text", "_other", "_other_text").mapInPandas(
-        lambda batches: _verified(batches, similarity), "_id long, _other long")
+def _verified(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+    """For each text of a pair of blocks: how many others have at least this Jaccard similarity, and a text it is joined with."""
+    shingler = Shingler()
+    ids, others, degrees = [], [], []
+    for itself, members in _groups(batches, "_candidates", "_text"):
+        texts = {name: (block, found) for name, block, text in members if len(found := shingler.shingles(text))}
+        order = sorted(texts, key=lambda name: texts[name][0])
+        sets = [texts[name][1] for name in order]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        second = sum(texts[name][0] == texts[order[0]][0] for name in order)
+        here = np.zeros(len(distinct), dtype=np.int32)
+        joined, degree = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
+        for at in range(len(order) - 1 if itself else second):
+            after = at + 1 if itself else second
+            if after == len(order):
+                break
+            own = codes[starts[at] : starts[at + 1]]
+            here[own] = 1
+            common = np.add.reduceat(here[codes[starts[after] :]], starts[after:-1] - starts[after])
+            here[own] = 0
+            alike = after + np.flatnonzero(common >= similarity * (sizes[at] + sizes[after:] - common) - 1e-9)
+            if len(alike):
+                degree[at] += len(alike)
+                degree[alike] += 1
+                apart = np.unique(joined[alike])
+                if len(apart) > 1 or apart[0] != joined[at]:
+                    joined[np.isin(joined, apart)] = joined[at]
+        linked = np.flatnonzero(degree)
+        ids += [order[i] for i in linked]
+        others += [order[joined[i]] for i in linked]
+        degrees += degree[linked].tolist()
+        if len(ids) >= BATCH:
+            yield pd.DataFrame({"_id": ids, "_other": others, "_degree": degrees})
+            ids, others, degrees = [], [], []
+    yield pd.DataFrame({"_id": ids, "_other": others, "_degree": degrees}, dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, target_recall: float = TARGET_RECALL,
@@ -92,20 +164,18 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, target_r
 
     Returns one row per input row: the id, ``class_id`` (the smallest id among
     the documents it is linked with, directly or through others), ``class_size``
-    and ``n_links``: its exact copies and the other texts it was verified
-    against.  Within a class, texts already joined are not compared again, so
-    ``n_links`` counts the links that hold the class together, not all pairs.
+    and ``n_links``: its exact copies and the other texts that are similar to it,
+    each text counted once however many copies it has.
 
     Shingles are five words in lower case; a shorter text is one shingle.  A
     text without words is linked with nothing.  A row without an id is in no
     class: its class is null and its size 1.  Repeated rows are copies.
     """
-    lowest = shortest_prefix(similarity, target_recall)
-    levels = list(range(lowest, DEPTH + 1))
+    prefix = shortest_prefix(similarity, target_recall)
     rows = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column).alias("_text"))
     known = rows.filter("_id IS NOT NULL")
-    signed = stored(known.mapInPandas(lambda batches: _signatures(batches, levels),
-                                      "_id long, _set array<long>, _keys array<long>"), "signatures")
+    signed = stored(known.mapInPandas(lambda batches: _signatures(batches, prefix),
+                                      "_id long, _set array<long>, _size long, _keys array<long>, _values binary"), "signatures")
 
     # Texts with one shingle set are one text from here on.
     worded = signed.filter("_set IS NOT NULL")
@@ -113,43 +183,24 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, target_r
     texts = stored(worded.select("_id", "_set").join(sets, "_set").select("_id", "_text_id", "_copies"), "text-ids")
     single = texts.filter("_id = _text_id").select("_id").distinct()
 
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree")
-    filed = signed.join(single, "_id", "left_semi").dropDuplicates(["_id"]).select("_id", "_keys", tree)
-    filed = filed.select("_id", *[F.get("_keys", F.col("_tree") + TREES * i).alias(f"_p{level}")
-                                  for i, level in enumerate(levels)])
-    # Only texts that share the shortest prefix with another one go on.
-    shared = filed.groupBy(f"_p{lowest}").agg(F.min("_id").alias("_low"), F.max("_id").alias("_high")).filter("_low <> _high")
-    filed = stored(filed.join(shared, f"_p{lowest}"), "forest")
-    coarse = filed.select("_id", F.explode(F.array("_low", "_high")).alias("_other"))
-    fine = []
-    for level in levels[1:]:
-        nodes = filed.groupBy(f"_p{level}").agg(F.min("_id").alias("_other"), F.count("*").alias("_n")).filter("_n > 1")
-        fine.append(filed.select("_id", f"_p{level}").join(nodes, f"_p{level}").select("_id", "_other"))
-
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.filter("_id <> _other").select(
-            F.greatest("_id", "_other").alias("_id"), F.least("_id", "_other").alias("_other")).distinct()
-
-    members = small_side(stored(filed.select("_id").distinct(), "candidates"))
-    bodies = stored(known.join(members, "_id").dropDuplicates(["_id"]), "candidate-texts")
-    links = stored(_links(ordered(coarse), bodies, similarity), "links")
-    classes = connected_components(links, "_id", "_other")
-
-    # Deeper prefixes find partners that the coarse representatives hid; pairs
-    # that are in one class by now need no second proof.
-    found = classes.select(F.col("node").alias("_id"), F.col("component").alias("_class"))
-    rest = ordered(reduce(DataFrame.unionByName, fine)) if fine else links.limit(0)
-    rest = rest.join(found, "_id", "left").join(
-        found.select(F.col("_id").alias("_other"), F.col("_class").alias("_other_class")), "_other", "left")
-    apart = F.coalesce("_class", "_id") != F.coalesce("_other_class", "_other")
-    rest = stored(rest.filter(apart).select("_id", "_other"), "open-pairs")
-    more = stored(_links(rest, bodies, similarity), "more-links")
-    if not more.isEmpty():
-        links = links.unionByName(more).distinct()
-        classes = connected_components(links, "_id", "_other")
-
-    ends = links.select("_id").unionByName(links.select(F.col("_other").alias("_id")))
-    degrees = ends.groupBy("_id").agg(F.count("*").alias("_degree"))
+    different = stored(signed.join(single, "_id", "left_semi").dropDuplicates(["_id"]).drop("_set"), "different-texts")
+    filed = different.select("_id", "_values", F.explode("_keys").alias("_file"))
+    shared = filed.groupBy("_file").agg(F.count("*").alias("_n")).filter("_n > 1")
+    files = _in_blocks(filed.join(shared, "_file"), "_file", F.ceil(F.col("_n") / SIGNATURES_PER_BLOCK))
+    agreeing = files.select("_file", "_one", "_two", "_id", "_block", "_values").mapInPandas(
+        lambda batches: _agreeing(batches, similarity), "_id long, _other long")
+    groups = connected_components(agreeing, "_id", "_other").select(F.col("node").alias("_id"), F.col("component").alias("_candidates"))
+
+    members = groups.join(different.select("_id", "_size"), "_id")
+    sizes = members.groupBy("_candidates").agg(F.greatest(
+        F.ceil(F.count("*") / TEXTS_PER_BLOCK), F.ceil(F.sum("_size") / SHINGLES_PER_BLOCK)).alias("_parts"))
+    members = small_side(stored(members.join(sizes, "_candidates").select("_id", "_candidates", "_parts"), "candidates"))
+    bodies = _in_blocks(known.join(members, "_id"), "_candidates", F.col("_parts"))
+    verified = stored(bodies.select("_candidates", "_one", "_two", "_id", "_block", "_text").mapInPandas(
+        lambda batches: _verified(batches, similarity), "_id long, _other long, _degree long"), "links")
+    classes = connected_components(verified, "_id", "_other")
+    degrees = verified.groupBy("_id").agg(F.sum("_degree").alias("_degree"))
+
     joined = texts.distinct().join(degrees.withColumnRenamed("_id", "_text_id"), "_text_id", "left") \
                   .join(classes.select(F.col("node").alias("_text_id"), "component"), "_text_id", "left") \
                   .select("_id", F.coalesce("component", "_text_id").alias("class_id"),
