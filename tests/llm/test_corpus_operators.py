@@ -97,11 +97,14 @@ def test_versions_of_one_text_are_one_class(spark, monkeypatch):
             words[at] = f"changed{i}"
         rows.append((i, " ".join(words), "s"))
     rows.append((60, rows[30][1], "s"))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t, _ in rows[:60])]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
     for block in (1_024, 16):
         monkeypatch.setattr(module, "TEXTS_PER_BLOCK", block)
         monkeypatch.setattr(module, "SIGNATURES_PER_BLOCK", block)
         got = {r.doc_id: r for r in module.near_duplicates(documents(spark, rows)).collect()}
         assert {(r.class_id, r.class_size) for r in got.values()} == {(0, 61)}
+        assert [got[i].n_links for i in range(61)] == [n + (i == 30) for i, n in enumerate(links)] + [links[30] + 1]
 
 
 def test_benchmark_overlaps(spark):
