@@ -120,6 +120,25 @@ def test_benchmark_overlaps(spark):
         assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (6, 4)}
 
 
+def test_seeds_hit_every_accepted_replacement(spark):
+    from itertools import combinations
+
+    from threadlens.llm.decontamination import LONG_ITEM, MASKS, SHORT_MASKS, benchmark_overlaps
+
+    for length in range(8, 14):
+        masks = MASKS if length >= LONG_ITEM else SHORT_MASKS
+        seeds = [{at + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for at in range(length - len(mask) + 1)]
+        for replaced in combinations(range(length), length // 5):
+            assert any(seed.isdisjoint(replaced) for seed in seeds), (length, replaced)
+
+    items = {1: prose(20, 40), 2: prose(21, 8), 3: prose(22, 10), 4: prose(23, 13)}
+    replaced = {1: range(4, 40, 5), 2: [3], 3: [3, 6], 4: [4, 8]}
+    rows = [(i, " ".join("other" if at in replaced[i] else w for at, w in enumerate(words)), "s") for i, words in items.items()]
+    rows.append((5, " ".join(["other"] * 2 + items[2][2:]), "s"))  # six of eight agree: too few
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(documents(spark, rows), benchmark).collect()} == {(i, i) for i in items}
+
+
 def test_mix_comes_near_its_targets(spark):
     from threadlens.llm.mixing import mix_sources
 

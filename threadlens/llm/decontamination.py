@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from threadlens.llm.storage import BROADCAST_ROWS, stored
 from threadlens.operators.columns import with_columns_once
 
-# Masks over 11 words that mark 8 each.  They bear a replaced word in every
-# three, three replaced words in a row, and a mix of both.
-MASKS = ("11011011011", "11110001111", "10111110101")
-# For items too short for those.
-SHORT_MASK = "11111111"
+# Masks that mark 8 words each.  Wherever two words of 13 are replaced, one of them fits between.
+MASKS = ("111110111", "1101011111", "11111001011", "111001100111", "110111111")
+# For items of fewer words, 6 each: they bear one replaced word of 8 or 9, and two of 10 to 12.
+SHORT_MASKS = ("1111011", "11001111", "111111", "11101011", "1110111", "11011011", "1011111", "11111001")
+LONG_ITEM = 13
+FEWEST_WORDS = 8
+LONGEST_MASK = max(len(mask) for mask in MASKS + SHORT_MASKS)
 # Places of a document that are compared together.
 SECTION = 32
 
@@ -41,8 +43,8 @@ def _seeds(items: DataFrame, masks: list[tuple[int, str]]) -> DataFrame:
     """Each item's seeds: the hash and the place it was taken at."""
     found = []
     for number, mask in masks:
-        short = F.col("_length") < len(MASKS[0])
-        fitting = items.filter((F.col("_length") >= len(mask)) & (short if mask == SHORT_MASK else ~short))
+        short = F.col("_length") < LONG_ITEM
+        fitting = items.filter(short if mask in SHORT_MASKS else ~short)
         at = fitting.select("_item", "_length", "_item_words",
                             F.explode(F.sequence(F.lit(0), F.col("_length") - len(mask))).alias("_item_at"))
         found.append(at.select(_masked(F.col("_item_words"), F.col("_item_at"), mask, number).alias("_item_seed"),
@@ -59,7 +61,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, id_column: str
     whole item, if shorter) agree with the item in at least ``similarity`` of
     their places.  Returns a row per document and item with ``overlaps``, the
     number of sections in which they agree, and ``agreement``, the
-    largest share.  Documents without a passage have no row.  Null and empty
+    largest share.  At the default stretch and similarity the seeds hit every
+    such passage.  Documents without a passage have no row.  Null and empty
     texts hold nothing; items of fewer than eight words are too common to prove
     anything and match nothing; rows without an id are passed over.  Repeated
     rows give one row.
@@ -71,17 +74,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, id_column: str
         F.col(item_column).alias("_item"), F.col(item_text_column).alias("_text")),
         {"_item_words": word_hashes(F.col("_text"))}).drop("_text")
     items = stored(items.withColumn("_length", F.size("_item_words"))
-                   .filter(F.col("_length") >= len(SHORT_MASK)).distinct(), "benchmark-items")
+                   .filter(F.col("_length") >= FEWEST_WORDS).distinct(), "benchmark-items")
     masks = list(enumerate(MASKS))
-    if not items.filter(F.col("_length") < len(MASKS[0])).isEmpty():
-        masks.append((len(MASKS), SHORT_MASK))
+    if not items.filter(F.col("_length") < LONG_ITEM).isEmpty():
+        masks += enumerate(SHORT_MASKS, len(MASKS))
+    shortest = min(len(mask) for _, mask in masks)
     seeds = stored(_seeds(items, masks), "benchmark-seeds")
     passes = max(1, -(-seeds.count() // broadcast_rows))
 
     worded = with_columns_once(docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_doc"), F.col(text_column).alias("_text")), {"_words": word_hashes(F.col("_text"))})
-    places = worded.withColumn("_size", F.size("_words")).filter(F.col("_size") >= len(SHORT_MASK)) \
-        .select("_doc", "_words", "_size", F.explode(F.sequence(F.lit(0), F.col("_size") - len(SHORT_MASK))).alias("_at"))
+    places = worded.withColumn("_size", F.size("_words")).filter(F.col("_size") >= FEWEST_WORDS) \
+        .select("_doc", "_words", "_size", F.explode(F.sequence(F.lit(0), F.col("_size") - shortest)).alias("_at"))
     # A mask that runs past the end hashes fewer words, under which no item is filed.
     hashed = places.select("*", F.explode(F.array(*[_masked(F.col("_words"), F.col("_at"), mask, number)
                                                     for number, mask in masks])).alias("_seed"))
@@ -90,7 +94,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, id_column: str
     section = (F.floor(F.col("_at") / SECTION) * SECTION).cast("int")
     shift = F.col("_at") - F.col("_item_at")
     start = F.greatest(section - stretch, shift, F.lit(0))
-    end = F.least(section + SECTION + len(MASKS[0]) + stretch, F.col("_size"), shift + F.col("_length"))
+    end = F.least(section + SECTION + LONGEST_MASK + stretch, F.col("_size"), shift + F.col("_length"))
     hits = []
     for part in range(passes):
         own = F.broadcast(seeds.filter(F.pmod("_item_seed", F.lit(passes)) == part))
