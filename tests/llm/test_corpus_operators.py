@@ -220,6 +220,15 @@ def test_main_text_without_template(spark):
     assert got[20].text == got[21].text == "" and got[22].text == "a < b\n\nc" and got[3].n_chars == len(got[3].text)
 
 
+def test_names_do_not_remove_the_article(spark):
+    from threadlens.llm.html_text import extract_main_text
+
+    page = "<body><div class='{0}'><p>The article {1} is here</p><div class='share'>Share {1}</div></div><div class='comment'>Nice {1}</div>"
+    rows = [(i, f"http://h/{i}", page.format(["content no-sidebar", "post share-enabled"][i % 2], f"n{i}")) for i in range(8)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"The article n{i} is here" for i in range(8)}
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     from threadlens.llm.tool_calls import format_tool_conversations
 

@@ -45,15 +45,30 @@ def _constants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"_host": hosts, "_text": texts})
 
 
+def _chars(found: list[Node]) -> int:
+    return sum(len(b.text) for b in found)
+
+
+def _without_hinted(found: list[Node]) -> list[Node]:
+    """The blocks but for those in an element that is named like furniture and holds less than half of the text."""
+    held: dict[int, int] = {}
+    for b in found:
+        for hint in b.hints:
+            held[hint] = held.get(hint, 0) + len(b.text)
+    total = _chars(found)
+    return [b for b in found if all(2 * held[hint] >= total for hint in b.hints)]
+
+
 def _main_text(page: str | None, template: frozenset[int]) -> str:
     found = [b for b in blocks(read_page(page)) if not b.furniture]
     if any(b.article for b in found):
         found = [b for b in found if b.article]
     else:  # a block of nothing but links is a menu
         found = [b for b in found if b.linked < 0.9 * len(b.text)]
-    varying = [b for b in found if _key(b.text) not in template] if template else found
+    varying = _without_hinted([b for b in found if _key(b.text) not in template])
+    found = _without_hinted(found)
     # Where most of a page is the same as elsewhere, the page is a copy and not its template.
-    if 2 * sum(len(b.text) for b in varying) < sum(len(b.text) for b in found):
+    if 2 * _chars(varying) < _chars(found):
         varying = found
     return "\n\n".join(b.text for b in varying)
 

@@ -34,6 +34,8 @@ class Node:
     label: str
     article: bool = False
     furniture: bool = False
+    # The elements around it, and itself, whose names are those of furniture.
+    hints: tuple[int, ...] = ()
     text: str = ""
     linked: int = 0
     children: list[Node] = field(default_factory=list)
@@ -55,9 +57,8 @@ def _tag_end(page: str, at: int) -> int:
     return len(page) if end < 0 else end
 
 
-def _marked(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _FURNITURE or tag == "header" and not inside_article:
-        return True
+def _hinted(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether an element is named like furniture; that alone does not make it furniture."""
     if tag in _ARTICLE or tag == "body" or "=" not in attributes:
         return False
     names = {w for value in _MARKS.findall(attributes) for w in _WORD.findall(value.lower())}
@@ -78,7 +79,7 @@ def read_page(page: str | None) -> Node:
         text = " ".join("".join(pieces).split())
         if text:
             here = stack[-1]
-            here.children.append(Node("#", here.article, here.furniture, text, linked))
+            here.children.append(Node("#", here.article, here.furniture, here.hints, text, linked))
         pieces.clear()
         linked = 0
 
@@ -135,7 +136,9 @@ def read_page(page: str | None) -> Node:
             close(open_tags[-1])
         here = stack[-1]
         inside = here.article or tag in _ARTICLE
-        node = Node(tag, inside, here.furniture or _marked(tag, page[name.end() : end], inside))
+        furniture = here.furniture or tag in _FURNITURE or tag == "header" and not inside
+        hints = here.hints + (tag_at,) if _hinted(tag, page[name.end() : end], inside) else here.hints
+        node = Node(tag, inside, furniture, hints)
         if len(stack) < _DEEPEST:
             here.children.append(node)
             stack.append(node)
