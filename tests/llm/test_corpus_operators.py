@@ -229,6 +229,15 @@ def test_names_do_not_remove_the_article(spark):
     assert {r.page_id: r.text for r in got} == {i: f"The article n{i} is here" for i in range(8)}
 
 
+def test_a_stub_does_not_hide_the_template(spark):
+    from threadlens.llm.html_text import extract_main_text
+
+    page = "<body><div><p>The article n{0} is longer than the notice</p></div><div>Made with care</div>"
+    rows = [(i, f"http://h/{i}", page.format(i)) for i in range(9)] + [(9, "http://h/9", "<p>Gone")]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"The article n{i} is longer than the notice" for i in range(9)} | {9: "Gone"}
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     from threadlens.llm.tool_calls import format_tool_conversations
 

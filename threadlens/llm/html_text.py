@@ -1,10 +1,11 @@
 """The main text of web pages, by wrapper induction over the pages of a host.
 
-Each page's tree is aligned with that of its host's shortest page, which has
-the host's template and the least besides.  Blocks that keep their text on
-nearly all pages are template; those that vary are content.  Marked-up page
-furniture (menus, footers, adverts, forms, comments) is never content, and
-where a page marks its article, nothing outside it is.
+Each page's tree is aligned with those of a few pages of middling length of its
+host.  Blocks that keep their text on nearly all pages are template; those that
+vary are content.  Elements for page furniture (menus, footers, forms) are never
+content, and where a page marks its article, nothing outside it is.  An element
+that is only named like furniture is left out if it holds the lesser part of
+what then remains; one that holds most of it holds the article.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.page_tree import Node, aligned, blocks, read_page
-from threadlens.llm.storage import stored
+from threadlens.llm.storage import small_side, stored
 
 # Share of a host's pages on which a block must keep its text to be template, and
 # the pages that a host needs before any is.
 CONSTANT_SHARE = 0.8
 FEWEST_PAGES = 5
-# Characters of shortest pages that are sent to every executor; more are joined by shuffle.
+# Where in the order of length the pages stand that a host's others are aligned with.
+MIDDLING = [0.3, 0.5, 0.7]
+# Characters of such pages that are sent to every executor; more are joined by shuffle.
 BROADCAST_CHARS = 64_000_000
 
 
@@ -32,17 +35,19 @@ def _key(text: str) -> int:
 
 
 def _constants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of every page, the blocks with the same text as their counterpart on the host's shortest page."""
-    trees: dict[str, Node] = {}
+    """Of every page, the blocks with the same text as their counterpart on one of the host's middling pages."""
+    trees: dict[str, list[Node]] = {}
     for batch in batches:
         hosts, texts = [], []
-        for host, page, shortest in zip(batch["_host"], batch["_html"], batch["_shortest"]):
+        for host, page, middling in zip(batch["_host"], batch["_html"], batch["_middling"]):
             if host not in trees:
-                trees = {host: read_page(shortest)} if len(trees) > 1000 else trees | {host: read_page(shortest)}
-            same = {_key(a.text) for a, b in aligned(trees[host], read_page(page))[1] if a.text == b.text}
+                trees = ({} if len(trees) > 1000 else trees) | {host: [read_page(other) for other in middling]}
+            tree = read_page(page)
+            same = {_key(a.text) for other in trees[host] for a, b in aligned(other, tree)[1] if a.text == b.text}
             hosts += [host] * len(same)
             texts += same
-        yield pd.DataFrame({"_host": hosts, "_text": texts})
+        if hosts:
+            yield pd.DataFrame({"_host": hosts, "_text": texts})
 
 
 def _chars(found: list[Node]) -> int:
@@ -97,11 +102,14 @@ def extract_main_text(pages: DataFrame, *, id_column: str = "page_id", url_colum
     rows = pages.select(F.col(id_column).alias("_id"), F.col(url_column).alias("_url"), host.alias("_host"),
                         F.col(html_column).alias("_html"))
     filled = rows.filter(F.length("_html") > 0).select("_host", "_html")
-    hosts = filled.groupBy("_host").agg(F.min(F.struct(F.length("_html").alias("size"), F.col("_html").alias("html"))).alias("_page"),
-                                        F.count("*").alias("_pages")).filter(F.col("_pages") >= FEWEST_PAGES)
-    hosts = stored(hosts.select("_host", "_pages", F.col("_page.html").alias("_shortest")), "host-pages")
-    chars = hosts.agg(F.coalesce(F.sum(F.length("_shortest")), F.lit(0))).first()[0]
-    beside = _with_host_table(filled, hosts.select("_host", "_shortest"), chars).filter("_shortest IS NOT NULL")
+    size = F.length("_html")
+    hosts = stored(filled.groupBy("_host").agg(F.count("*").alias("_pages"), F.percentile_approx(size, MIDDLING).alias("_sizes"))
+                   .filter(F.col("_pages") >= FEWEST_PAGES), "hosts")
+    middling = filled.join(small_side(hosts), "_host").filter(F.array_contains("_sizes", size)) \
+                     .groupBy("_host", size.alias("_size")).agg(F.min("_html").alias("_page"))
+    middling = stored(middling.groupBy("_host").agg(F.collect_list("_page").alias("_middling"), F.sum("_size").alias("_size")), "host-pages")
+    chars = middling.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    beside = _with_host_table(filled, middling.drop("_size"), chars).filter("_middling IS NOT NULL")
     same = beside.mapInPandas(_constants, "_host string, _text long").groupBy("_host", "_text").agg(F.count("*").alias("_n"))
     constant = same.join(hosts.select("_host", "_pages"), "_host").filter(F.col("_n") >= CONSTANT_SHARE * F.col("_pages"))
     templates = stored(constant.groupBy("_host").agg(F.collect_list("_text").alias("_template")), "host-templates")
