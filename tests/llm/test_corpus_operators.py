@@ -238,6 +238,13 @@ def test_a_stub_does_not_hide_the_template(spark):
     assert got == {i: f"The article n{i} is longer than the notice" for i in range(9)} | {9: "Gone"}
 
 
+def test_text_after_deeply_nested_elements_stays_in_the_article():
+    from threadlens.llm.page_tree import blocks, read_page
+
+    page = f"<div><article><p>before</p>{'<div>' * 150}deep{'</div>' * 150}<p>after</p></article></div><p>outside</p>"
+    assert [(b.text, b.article) for b in blocks(read_page(page))] == [("before", True), ("deep", True), ("after", True), ("outside", False)]
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     from threadlens.llm.tool_calls import format_tool_conversations
 

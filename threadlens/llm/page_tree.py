@@ -141,9 +141,11 @@ def read_page(page: str | None) -> Node:
         node = Node(tag, inside, furniture, hints)
         if len(stack) < _DEEPEST:
             here.children.append(node)
-            stack.append(node)
-            open_tags.append(tag)
-            counts[tag] = counts.get(tag, 0) + 1
+        else:  # stays open for its end tag, while its text goes to the element around it
+            node = here
+        stack.append(node)
+        open_tags.append(tag)
+        counts[tag] = counts.get(tag, 0) + 1
     flush()
     return root
 
