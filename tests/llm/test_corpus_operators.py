@@ -139,6 +139,16 @@ def test_seeds_hit_every_accepted_replacement(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(documents(spark, rows), benchmark).collect()} == {(i, i) for i in items}
 
 
+def test_small_source_meets_its_target_beside_a_large_one(spark):
+    from threadlens.llm.mixing import mix_sources
+
+    # 400 million words: a 262,144th of them is more than a tenth of the small source's target.
+    large = spark.range(400).select("id", F.repeat(F.lit("w "), 1_000_000).alias("text"), F.lit("a").alias("source"))
+    small = spark.range(10_000, 10_050).select("id", F.repeat(F.lit("w "), 100).alias("text"), F.lit("b").alias("source"))
+    got = mix_sources(large.unionByName(small), id_column="id").filter("id >= 10000").collect()
+    assert {r.target for r in got} == {15_000.0} and sum(r.taken for r in got) == 15_000
+
+
 def test_mix_comes_near_its_targets(spark):
     from threadlens.llm.mixing import mix_sources
 

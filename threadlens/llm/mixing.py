@@ -1,11 +1,10 @@
-"""Mix sources to target weights with a low-discrepancy schedule.
-
-Each source's documents are put in a seeded random order and their words cut
-into blocks of equal size.  The schedule is a row of slots; slot ``i`` is the
-point ``frac(i * golden ratio)`` on a line that the sources share by target,
-so every stretch of the schedule holds the sources in nearly their target
-proportions.  The k-th slot of a source takes that source's k-th block, and
-starts over after the last.
+"""Mix sources to target weights.
+
+Each source's documents are put in a seeded random order.  The mix reads a
+source's words in that order until its target is reached, and starts over
+after the last.  This is what a low-discrepancy schedule of the sources comes
+to when each of its slots holds one word, so a source meets its target to the
+word, however small it is beside the others.
 """
 
 from __future__ import annotations
@@ -17,11 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.storage import stored
 
-GOLDEN = (math.sqrt(5) - 1) / 2
 WORDS = r"[^\x20\x09-\x0D]+"
-# Slots in a schedule (more when blocks would exceed the largest size).
-SLOTS = 1 << 18
-LARGEST_BLOCK = 1_000_000
 # Rows that one task orders.
 ROWS_PER_BUCKET = 50_000
 
@@ -74,52 +69,29 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5.0, 2.0, 1.0)
     """How many words the mix takes of every document, repeats counted.
 
     Returns one row per input row: the id, ``size`` (its words), ``source_size``,
-    ``target`` (of its source) and ``taken``.  Blocks cut through documents, so
-    ``taken`` need not be a multiple of ``size``; it never exceeds
+    ``target`` (of its source) and ``taken``.  A target may end within a document,
+    so ``taken`` need not be a multiple of ``size``; it never exceeds
     ``max_repeats`` times the size.  Null texts have size 0 and nothing is
     taken of them.  The seed and the data alone decide the result.
     """
     sizes = stored(docs.select(
         F.col(id_column).alias("_id"), F.col(source_column).alias("_source"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "document-sizes")
-    total, rows = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    block = min(LARGEST_BLOCK, max(1, total // SLOTS))
-    slots = total // block
+    rows = sizes.count()
 
     # Null is a source too; a plain join key stands for it.
     key = F.coalesce(F.concat(F.lit("="), F.col("_source")), F.lit(""))
     targets = stored(source_targets(sizes, weights, max_repeats).withColumn("_key", key), "source-targets")
 
-    share = Window.orderBy(F.col("_source").asc_nulls_last())
-    high = F.sum("target").over(share) / F.greatest(F.sum("target").over(Window.partitionBy()), F.lit(1.0))
-    parts = targets.withColumn("_high", high).withColumn("_low", F.coalesce(F.lag("_high").over(share), F.lit(0.0)))
-    # A point finds its part through the cell that both lie in; the last part is open to the right.
-    cells = 4096
-    parts = parts.filter("target > 0").withColumn("_last", F.max("_high").over(Window.partitionBy()) == F.col("_high")) \
-        .withColumn("_cell", F.explode(F.sequence(
-            F.floor(F.col("_low") * cells), F.when(F.col("_last"), F.lit(cells)).otherwise(F.floor(F.col("_high") * cells)))))
-    points = docs.sparkSession.range(slots).withColumn("_point", F.col("id") * GOLDEN - F.floor(F.col("id") * GOLDEN)) \
-                 .withColumn("_cell", F.floor(F.col("_point") * cells))
-    schedule = points.join(parts, "_cell").filter(
-        (F.col("_point") >= F.col("_low")) & ((F.col("_point") < F.col("_high")) | F.col("_last")))
-    schedule = schedule.select("id", "_key", F.ceil(F.col("source_size") / block).alias("_blocks"))
-    ranked = _running(schedule, F.floor(F.col("id") / ROWS_PER_BUCKET), [F.col("id")], F.lit(1), "_rank")
-    takes = ranked.filter(F.col("_rank") < F.col("_blocks") * max_repeats) \
-                  .groupBy("_key", F.pmod("_rank", "_blocks").alias("_block")).agg(F.count("*").alias("_times"))
-
     # Top bits of the hash are the bucket, so buckets follow the order of the hash.
     bits = max(0, math.ceil(math.log2(max(1, rows / ROWS_PER_BUCKET))))
     shuffled = sizes.withColumns({"_key": key, "_hash": F.xxhash64(F.lit(seed), "_id")})
     bucket = F.shiftright("_hash", 64 - bits) if bits else F.lit(0)
-    laid = stored(_running(shuffled, bucket, [F.col("_hash"), F.col("_id"), F.col("size")], F.col("size"), "_start"),
-                  "source-order")
-    document = ["_id", "_key", "_start", "size"]
-    pieces = laid.filter("size > 0").select(*document, F.explode(F.sequence(
-        F.floor(F.col("_start") / block), F.floor((F.col("_start") + F.col("size") - 1) / block))).alias("_block"))
-    length = F.least(F.col("_start") + F.col("size"), (F.col("_block") + 1) * block) \
-        - F.greatest(F.col("_start"), F.col("_block") * block)
-    taken = pieces.join(takes, ["_key", "_block"], "left").groupBy(*document).agg(
-        F.sum(length * F.coalesce("_times", F.lit(0))).cast("long").alias("taken"))
-    empty = laid.filter("size = 0").select(*document, F.lit(0).cast("long").alias("taken"))
-    return taken.unionByName(empty).join(targets.drop("_source"), "_key").select(
-        F.col("_id").alias(id_column), "size", "source_size", "target", "taken")
+    laid = _running(shuffled, bucket, [F.col("_hash"), F.col("_id"), F.col("size")], F.col("size"), "_start")
+    # Full rounds take every document; the last one ends where the target does.
+    words = F.round("target").cast("long")
+    rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
+    last = F.greatest(F.lit(0), F.least(F.col("size"), words - rounds * F.col("source_size") - F.col("_start")))
+    return laid.join(targets.drop("_source"), "_key").select(
+        F.col("_id").alias(id_column), "size", "source_size", "target",
+        (F.col("size") * rounds + last).cast("long").alias("taken"))
