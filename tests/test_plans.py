@@ -25,6 +25,12 @@ def test_community_sentiment_shuffles_once_for_dedup_and_scoring(spark, root):
     assert len(hash_exchanges) == 2, hash_exchanges
 
 
+def test_no_filter_repeats_the_text_cleaning(spark, root):
+    text = plan(comments.community_sentiment(spark, os.path.join(root, "sf0.001")), "simple")
+    filters = [line for line in text.splitlines() if "Filter" in line]
+    assert filters and not any("regexp" in line for line in filters), "texts would be cleaned again to filter them"
+
+
 def test_topic_prefix_is_pushed_to_the_scan(spark, root):
     text = plan(comments.decode_comment_messages(spark, os.path.join(root, "sf0.001")))
     assert "StringStartsWith(topic,Subreddit_Comments_)" in text

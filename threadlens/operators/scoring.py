@@ -18,7 +18,7 @@ pass over the input and no shuffle when it is already partitioned by the key:
    position of the first ``but``, the ``!`` count and whether any letter is
    lower case.  These are computed before the explode; an expression next to
    a generator would run once per token instead.
-2. ``posexplode`` of the zipped arrays gives one row per token with its
+2. ``posexplode_outer`` of the zipped arrays gives one row per token with its
    three previous tokens; a lookup join with the lexicon (broadcast when its
    measured size is within the broadcast limit) marks hits.  Only hits survive,
    plus the first row of each text, the only one that carries the text's own
@@ -101,7 +101,7 @@ def score_tone(df: DataFrame, text: str, lexicon: DataFrame, keys: list[str], *,
     per_text = per_text.select(*keys, "_null", "_bangs", "_has_lower",
                                (F.array_position("ltok", rules.contrast_word) - 1).alias("_but"),
                                F.arrays_zip("tok", "ltok", *shifted, F.array("_row").alias("row")).alias("_zip"))
-    tokens = per_text.select(*keys, "_null", "_bangs", "_has_lower", "_but", F.posexplode("_zip").alias("_pos", "_t"))
+    tokens = per_text.select(*keys, "_null", "_bangs", "_has_lower", "_but", F.posexplode_outer("_zip").alias("_pos", "_t"))
     hits = tokens.join(terms, tokens["_t"]["ltok"] == terms["_term"], "left")
     hits = hits.filter(F.col("_term").isNotNull() | (F.col("_pos") == 0))
     for back in (1, 2, 3):
