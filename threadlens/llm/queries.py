@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import new_run_dir
+from threadlens.llm.byte_pairs import decode_documents, encode_documents
 from threadlens.llm.decontamination import benchmark_overlaps
 from threadlens.llm.exact_dedup import exact_duplicates, folded
 from threadlens.llm.html_text import extract_main_text
@@ -14,6 +17,8 @@ from threadlens.llm.line_dedup import drop_repeated_lines
 from threadlens.llm.mixing import mix_sources
 from threadlens.llm.near_duplicates import near_duplicates
 from threadlens.llm.pii import find_personal_data, train_pii_model
+from threadlens.llm.storage import stored
+from threadlens.llm.token_alignment import align_texts, link_agreement
 from threadlens.llm.warc import read_archive, write_archive
 from threadlens.sources.tables import read_table
 
@@ -70,3 +75,26 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def _vocabulary(name: str, folder: str | None) -> bytes:
+    """The content of a vocabulary file, from ``folder`` or else the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the bytes that come back."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies)
+    ids = encode_documents(read_table(spark, tables_dir, "documents"), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    decoded = decode_documents(ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids"), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = align_texts(docs, _vocabulary("byte_bpe_50k.json", vocabularies), _vocabulary("piece_bpe_32k.model", vocabularies))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return link_agreement(docs, stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-texts"))
