@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from threadlens.llm.byte_pairs import SPLIT_PATTERN, BytePairs, EditableEncoding, decode_documents, encode_documents, read_ranks
+from threadlens.llm.byte_pairs import SPLIT_PATTERN, BytePairs, EditableEncoding, encode_documents, read_ranks
 
 # Made-up pieces that meet the borders of the split pattern and of the vocabulary.
 PIECES = ["'", "'r", "e", "'ll", " ", "  ", "\n", "\t ", "a", "ing", " the", "über", "12", "3456", "--", "…", "é", "日本", "🙂", " ", "zzzz", "<|endoftext|>"]
@@ -77,10 +77,8 @@ def test_an_edit_encodes_only_what_is_near(pairs):
 def test_documents_round_trip(spark, library):
     rows = [(1, "Some text's here", "x"), (1, "Some text's here", "x"), (2, None, "x"), (3, "", "x"), (None, " \n a", None), (4, "x" * 20_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    encoded = encode_documents(docs, vocabulary_file())
-    got = encoded.selectExpr("doc_id", "ids", "ids as given", "size(ids) as n")
-    out = decode_documents(got, vocabulary_file()).collect()
+    out = encode_documents(docs, vocabulary_file(), decoded=True).collect()
     want = [(i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows]
     key = lambda row: (row[0] or 0, row[2])
-    assert sorted([(r.doc_id, r.given, bytes(r.decoded)) for r in out], key=key) == sorted(want, key=key)
+    assert sorted([(r.doc_id, r.ids, bytes(r.decoded)) for r in out], key=key) == sorted(want, key=key)
     assert encode_documents(docs.limit(0), vocabulary_file()).count() == 0

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -27,6 +27,8 @@ LOOK_AHEAD = 2
 # Pieces, and pairs of tokens, that a task remembers; longer pieces are encoded anew each time.
 REMEMBERED = 1 << 18
 LONGEST_REMEMBERED = 64
+# Texts that a task returns at a time.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -41,11 +43,13 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
-        lengths = defaultdict(set)
-        for token in ranks:
-            lengths[token[-1]].add(len(token))
-        self._lengths = {last: sorted(found, reverse=True) for last, found in lengths.items()}
-        self._follows: dict[tuple[int | None, int], bool] = {}
+        self._longest = max(map(len, ranks))
+        # Finds all tokens in a piece at once; bytes are written as the characters of the same numbers.
+        self._finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._finder.make_automaton()
+        self._follows: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, list[int]] = {}
 
     def _merged(self, piece: bytes) -> list[bytes]:
@@ -59,12 +63,14 @@ class BytePairs:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def may_follow(self, before: int | None, token: int) -> bool:
-        """Whether an encoding can have ``token`` after ``before``, or first if that is None."""
+    def may_follow(self, before: int, token: int) -> bool:
+        """Whether an encoding can have ``token`` after ``before``, or first if that is -1."""
         known = self._follows.get((before, token))
         if known is None:
-            parts = [self.tokens[t] for t in (before, token) if t is not None]
-            known = self._merged(b"".join(parts)) == parts
+            parts = [self.tokens[t] for t in (before, token) if t >= 0]
+            whole = b"".join(parts)
+            # Two neighbours that are a token together would have been merged.
+            known = (len(parts) == 1 or whole not in self.ranks) and self._merged(whole) == parts
             if len(self._follows) >= REMEMBERED:
                 self._follows.clear()
             self._follows[before, token] = known
@@ -72,16 +78,18 @@ class BytePairs:
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``piece``; ``known`` holds those of its first prefixes."""
-        last = list(known or ())
-        for end in range(len(last) + 1, len(piece) + 1):
-            for length in self._lengths[piece[end - 1]]:
-                if length > end:
-                    continue
-                token = self.ranks.get(piece[end - length : end])
-                if token is not None and self.may_follow(last[end - length - 1] if length < end else None, token):
-                    last.append(token)
-                    break
-        return last
+        last = [-1, *(known or ())]  # nothing stands before the first token
+        follows = self._follows
+        start = max(0, len(last) - self._longest)
+        for at, (token, length) in self._finder.iter(piece.decode("latin-1"), start):
+            end = at + 1
+            if end != len(last):  # this prefix has its token
+                continue
+            before = last[end - length]
+            fits = follows.get((before, token))
+            if fits or fits is None and self.may_follow(before, token):
+                last.append(token)
+        return last[1:]
 
     def read_back(self, last: list[int]) -> list[int]:
         """The encoding that a table of last tokens holds for its longest prefix."""
@@ -166,35 +174,27 @@ class EditableEncoding:
                 for token in ([ranks[raw]] if raw in ranks else self.vocabulary.read_back(last))]
 
 
-def encode_documents(docs: DataFrame, vocabulary: bytes, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: bytes, *, decoded: bool = False, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
     """Encode every whole text by the vocabulary file with this content, without special tokens.
 
-    Returns one row per input row: the id and ``ids``.  Null and empty texts
-    have no tokens.  However long a text is, the time grows with its length,
-    also where it is one long word; it is held whole in one task.  Repeated
-    rows are encoded each; other columns are not looked at.
+    Returns one row per input row: the id and ``ids``; with ``decoded`` also the
+    bytes that those ids stand for.  Null and empty texts have no tokens.
+    However long a text is, the time grows with its length, also where it is
+    one long word; it is held whole in one task.  Repeated rows are encoded
+    each; other columns are not looked at.
     """
     content = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = BytePairs(read_ranks(content.value))
         for batch in batches:
-            yield pd.DataFrame({"_id": batch["_id"], "ids": [np.array(pairs.encode(text or ""), dtype=np.int32) for text in batch["_text"]]})
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[start : start + ROWS_AT_ONCE]
+                ids = [pairs.encode(text or "") for text in part["_text"]]
+                out = {"_id": part["_id"], "ids": [np.array(found, dtype=np.int32) for found in ids]}
+                yield pd.DataFrame(out | ({"decoded": [pairs.decode(found) for found in ids]} if decoded else {}))
 
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    return rows.mapInPandas(encode, f"_id {rows.schema['_id'].dataType.simpleString()}, ids array<int>") \
-               .withColumnRenamed("_id", id_column)
-
-
-def decode_documents(encoded: DataFrame, vocabulary: bytes, *, ids_column: str = "ids") -> DataFrame:
-    """Replace the token ids of every row by ``decoded``, their bytes; null ids give none."""
-    content = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = BytePairs(read_ranks(content.value))
-        for batch in batches:
-            texts = [b"" if ids is None else pairs.decode(ids.tolist()) for ids in batch[ids_column]]
-            yield batch.drop(columns=ids_column).assign(decoded=texts)
-
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != ids_column]
-    return encoded.mapInPandas(decode, ", ".join([*kept, "decoded binary"]))
+    schema = f"_id {rows.schema['_id'].dataType.simpleString()}, ids array<int>" + (", decoded binary" if decoded else "")
+    return rows.mapInPandas(encode, schema).withColumnRenamed("_id", id_column)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import new_run_dir
-from threadlens.llm.byte_pairs import decode_documents, encode_documents
+from threadlens.llm.byte_pairs import encode_documents
 from threadlens.llm.decontamination import benchmark_overlaps
 from threadlens.llm.exact_dedup import exact_duplicates, folded
 from threadlens.llm.html_text import extract_main_text
@@ -86,10 +86,10 @@ def _vocabulary(name: str, folder: str | None) -> bytes:
 def encoded_documents(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the bytes that come back."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies)
-    ids = encode_documents(read_table(spark, tables_dir, "documents"), ranks)
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), ranks, decoded=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
-    decoded = decode_documents(ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids"), ranks)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def aligned_tokenizers(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
