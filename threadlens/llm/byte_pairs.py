@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How far behind a piece's end the split may look: "'re" is told from "'r" at its third character.
 LOOK_AHEAD = 2
+# Stands for the rank of bytes that are no token.
+NO_TOKEN = 1 << 62
 # Pieces, and pairs of tokens, that a task remembers; longer pieces are encoded anew each time.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 LONGEST_REMEMBERED = 64
 # Texts that a task returns at a time.
 ROWS_AT_ONCE = 500
@@ -50,18 +52,20 @@ class BytePairs:
             self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
         self._finder.make_automaton()
         self._follows: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, Sequence[int]] = {}
 
     def _merged(self, piece: bytes) -> list[bytes]:
         """The definition of the encoding: merge the pair of lowest rank until none is left.  For a few bytes."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranked = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not ranked:
-                break
-            at = min(ranked)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        rank = self.ranks.get
+        cuts = list(range(len(piece) + 1))
+        pairs = [rank(piece[i : i + 2], NO_TOKEN) for i in cuts[:-2]]
+        while pairs and (lowest := min(pairs)) < NO_TOKEN:
+            at = pairs.index(lowest)
+            del pairs[at], cuts[at + 1]
+            for near in (at - 1, at):
+                if 0 <= near < len(pairs):
+                    pairs[near] = rank(piece[cuts[near] : cuts[near + 2]], NO_TOKEN)
+        return [piece[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether an encoding can have ``token`` after ``before``, or first if that is -1."""
@@ -79,29 +83,26 @@ class BytePairs:
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``piece``; ``known`` holds those of its first prefixes."""
         last = [-1, *(known or ())]  # nothing stands before the first token
-        follows = self._follows
-        start = max(0, len(last) - self._longest)
-        for at, (token, length) in self._finder.iter(piece.decode("latin-1"), start):
-            end = at + 1
-            if end != len(last):  # this prefix has its token
-                continue
-            before = last[end - length]
-            fits = follows.get((before, token))
-            if fits or fits is None and self.may_follow(before, token):
-                last.append(token)
+        due, follows = len(last) - 1, self._follows
+        for at, (token, length) in self._finder.iter(piece.decode("latin-1"), max(0, due + 1 - self._longest)):
+            if at == due:  # else this prefix has its token
+                before = last[at + 1 - length]
+                fits = follows.get((before, token))
+                if fits or fits is None and self.may_follow(before, token):
+                    last.append(token)
+                    due += 1
         return last[1:]
 
     def read_back(self, last: list[int]) -> list[int]:
         """The encoding that a table of last tokens holds for its longest prefix."""
-        if not last:
-            return []
-        piece_end, found = len(last), []
-        while piece_end:
-            found.append(last[piece_end - 1])
-            piece_end -= len(self.tokens[found[-1]])
+        end, found, tokens = len(last), [], self.tokens
+        while end:
+            token = last[end - 1]
+            found.append(token)
+            end -= len(tokens[token])
         return found[::-1]
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> Sequence[int]:
         """The tokens of one match of the split pattern; a piece that is a token stays whole."""
         found = self._pieces.get(piece)
         if found is None:
@@ -110,7 +111,7 @@ class BytePairs:
             if len(piece) <= LONGEST_REMEMBERED:
                 if len(self._pieces) >= REMEMBERED:
                     self._pieces.clear()
-                self._pieces[piece] = found
+                self._pieces[piece] = found = tuple(found)
         return found
 
     def encode(self, text: str) -> list[int]:
