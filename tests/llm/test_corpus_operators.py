@@ -48,6 +48,15 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_document_copies_keep_repeated_rows_and_rows_without_id(spark, tmp_path):
+    from threadlens.llm.queries import document_copies
+
+    documents(spark, [(1, "Ab", "s"), (1, "Ab", "s"), (None, "ab", "s"), (2, "c", "s")]).write.parquet(str(tmp_path / "documents.parquet"))
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in ("ab", "c")}
+    got = sorted((str(r.doc_id), r.keep_id, r.group_size, r.kept, r.text_sha256) for r in document_copies(spark, str(tmp_path)).collect())
+    assert got == [("1", 1, 3, True, digest["ab"])] * 2 + [("2", 2, 1, True, digest["c"]), ("None", 1, 3, False, digest["ab"])]
+
+
 def test_repeated_lines(spark):
     from threadlens.llm.line_dedup import drop_repeated_lines
 
@@ -255,6 +264,20 @@ def test_text_after_deeply_nested_elements_stays_in_the_article():
     assert [(b.text, b.article) for b in blocks(read_page(page))] == [("before", True), ("deep", True), ("after", True), ("outside", False)]
 
 
+def test_arguments_with_half_characters_and_union_types():
+    import json
+
+    from threadlens.llm.tool_calls import argument_problem, canonical_json
+
+    # Made-up arguments: a log that cut an emoji in half, and types a tool may leave open.
+    cut = json.loads('{"q": "a\\ud83d", "n": null}')
+    written = canonical_json(cut)
+    assert written == '{"n":null,"q":"a\\ud83d"}' and json.loads(written.encode()) == cut
+    schema = {"properties": {"q": {"type": ["string", "null"]}, "n": {"type": "null"}, "any": {"type": "date"}}}
+    assert argument_problem(cut | {"any": 1}, schema) is None
+    assert argument_problem({"q": 1}, schema) == "q is not of type string or null" and argument_problem({"n": True}, schema)
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     from threadlens.llm.tool_calls import format_tool_conversations
 

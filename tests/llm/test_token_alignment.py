@@ -52,7 +52,7 @@ def test_matches_a_plain_count(spark):
     one, other = Tokenizer.from_str(vocabulary.decode()), SentencePieceProcessor(model_proto=model)
     one.encode_special_tokens = True
     texts = ["Some unremarkable words", "Some unremarkable words", "some other words, 12345 of them", "Übergrößenträger  x\n\ty 🙂", None, "", "a▁b",
-             "<|endoftext|> <s> words", " ", "zzzz " * 50, "日本語の文", "Some words"]
+             "<|endoftext|> <s> words", " ", "zzzz " * 50, "日本語の文", "Some words", f"a{' ' * 300_000}b"]
     groups = [plain_groups(t or "", one, other) for t in texts]
     counts = Counter(pair for found in groups for pair in {(a, b) for left, right in found for a in left for b in right})
     most = defaultdict(int)

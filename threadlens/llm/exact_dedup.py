@@ -21,17 +21,17 @@ def folded(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                     prefix_chars: int = 64, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                     prefix_chars: int = 64, broadcast_rows: int = BROADCAST_ROWS, carried: dict[str, Column] | None = None) -> DataFrame:
     """Group the documents by their folded text; of each group the row with the largest id is kept.
 
     Returns one row per input row: the id, ``keep_id``, ``group_size`` and
     ``kept``.  Null and empty texts are equal.  A repeated id with one text is
     counted as often as it comes, and each of its rows is kept.  A row without
     an id is kept only if no row of its group has one.  Other columns are not
-    looked at.
+    looked at; ``carried`` names values of the input rows to return with theirs.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("_id"), text.alias("_text"),
+    text, carried = F.coalesce(F.col(text_column), F.lit("")), carried or {}
+    rows = docs.select(*[value.alias(name) for name, value in carried.items()], F.col(id_column).alias("_id"), text.alias("_text"),
                        F.octet_length(text).alias("_bytes"),
                        F.xxhash64(folded(F.substring(text, 1, prefix_chars))).alias("_prefix"))
 
@@ -48,7 +48,7 @@ def exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
         full_hash = F.when(F.col("_shared"), full_hash)
     # A text without a likely copy is a group of its own: its row id stands in for the hash.
     own = F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string"))
-    hashed = stored(rows.select("_id", F.coalesce(full_hash, own).alias("_hash")), "text-hashes")
+    hashed = stored(rows.select(*carried, "_id", F.coalesce(full_hash, own).alias("_hash")), "text-hashes")
 
     groups = hashed.groupBy("_hash").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size")) \
                    .filter("group_size > 1")
@@ -56,4 +56,4 @@ def exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     keep = F.coalesce("keep_id", "_id")
     return out.select(F.col("_id").alias(id_column), keep.alias("keep_id"),
                       F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                      F.col("_id").eqNullSafe(keep).alias("kept"))
+                      F.col("_id").eqNullSafe(keep).alias("kept"), *carried)

@@ -32,9 +32,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duplicates among the documents, with the digest of each compared text."""
-    docs = read_table(spark, tables_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(folded(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, tables_dir, "documents"), carried={"text_sha256": F.sha2(folded(F.col("text")), 256)})
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,19 +8,24 @@ often as the text comes.
 
 from __future__ import annotations
 
-import os
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from threadlens.llm.byte_pairs import SPLIT_PATTERN, BytePairs
 from threadlens.llm.storage import small_side, stored
 
-# Characters that are tokenised at a time; the token objects take many times the text's memory.
+# Characters whose tokens a task holds at a time.
 CHARS_AT_ONCE = 200_000
+# The library's split overflows its stack on white space of millions of characters; texts with this much go another way.
+_LONG_SPACE = re.compile(r"\s{10000}")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -32,22 +37,20 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-def _byte_level(vocabulary: bytes):
-    """The byte-level tokenizer, and the bytes of its tokens by id."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-    known, tokens = byte_characters(), [b""] * tokenizer.get_vocab_size()
-    for entry, number in tokenizer.get_vocab().items():
-        tokens[number] = bytes(known[c] for c in entry)
-    return tokenizer, tokens
+def _byte_level(vocabulary: bytes) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """The byte-level encoder, and the bytes of its tokens by id.  Strings of special tokens are plain text to it."""
+    content, known = json.loads(vocabulary), byte_characters()
+    special = {token["content"] for token in content["added_tokens"]}
+    ranks = {bytes(known[c] for c in entry): number for entry, number in content["model"]["vocab"].items() if entry not in special}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        tokens[number] = token
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: BytePairs(ranks).encode(text) if _LONG_SPACE.search(text) else encoding.encode_ordinary(text), tokens
 
 
 def _pieces(model: bytes):
     """The piece tokenizer, and the bytes of its tokens by id."""
-    from sentencepiece import SentencePieceProcessor
-
     tokenizer = SentencePieceProcessor(model_proto=model)
     tokens = []
     for number in range(tokenizer.get_piece_size()):
@@ -73,16 +76,19 @@ def _linked(groups_a: np.ndarray, a: np.ndarray, groups_b: np.ndarray, b: np.nda
     return distinct, np.bincount(at, times_a[left] * times_b[right], len(distinct)).astype(np.int64)
 
 
-def _written(ends: np.ndarray, borders: np.ndarray, ids: list[int]) -> list[str]:
+def _written(ends: np.ndarray, borders: np.ndarray, ids: list[int], names: list[str]) -> list[str]:
     """The ids of each group, joined by commas."""
     cuts = np.searchsorted(ends, borders, side="right").tolist()
-    return [str(ids[start]) if end == start + 1 else ",".join(map(str, ids[start:end])) for start, end in zip([0, *cuts], cuts)]
+    written = [names[i] for i in ids]
+    if len(cuts) == len(ids):
+        return written
+    return [written[start] if end == start + 1 else ",".join(written[start:end]) for start, end in zip([0, *cuts], cuts)]
 
 
 def _aligned(batches: Iterator[pd.DataFrame], vocabulary: bytes, model: bytes) -> Iterator[pd.DataFrame]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are busy with other tasks
     (one, tokens_a), (other, tokens_b) = _byte_level(vocabulary), _pieces(model)
     sizes_a, sizes_b = (np.array([len(t) for t in tokens]) for tokens in (tokens_a, tokens_b))
+    names = [str(number) for number in range(max(len(tokens_a), len(tokens_b)))]
     nothing = np.empty(0, dtype=np.int64)
 
     def align(text: str, a: list[int], b: list[int]) -> tuple:
@@ -92,7 +98,7 @@ def _aligned(batches: Iterator[pd.DataFrame], vocabulary: bytes, model: bytes) -
         ids_a, ids_b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         ends_a, ends_b = sizes_a[ids_a].cumsum(), sizes_b[ids_b].cumsum()
         borders = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        groups = ";".join(map("|".join, zip(_written(ends_a, borders, a), _written(ends_b, borders, b))))
+        groups = ";".join(map("|".join, zip(_written(ends_a, borders, a, names), _written(ends_b, borders, b, names))))
         return len(a), len(b), len(borders), groups, *_linked(
             np.searchsorted(borders, ends_a), ids_a, np.searchsorted(borders, ends_b), ids_b)
 
@@ -100,8 +106,7 @@ def _aligned(batches: Iterator[pd.DataFrame], vocabulary: bytes, model: bytes) -
         ends = batch["_text"].str.len().cumsum() // CHARS_AT_ONCE
         for _, part in batch.groupby(ends, sort=False):
             texts = part["_text"].tolist()
-            encoded = one.encode_batch([" " + text for text in texts], add_special_tokens=False)
-            rows = [align(text, a.ids, b) for text, a, b in zip(texts, encoded, other.encode(texts, num_threads=1))]
+            rows = [align(text, one(" " + text), b) for text, b in zip(texts, other.encode(texts, num_threads=1))]
             out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
             yield out.assign(copies=part["copies"].to_numpy(), text_key=part["text_key"].to_numpy())
 
@@ -114,9 +119,11 @@ def text_key(text: Column) -> Column:
 def align_texts(docs: DataFrame, vocabulary: bytes, model: bytes, *, text_column: str = "text") -> DataFrame:
     """Tokenise and align every distinct text once.
 
-    ``vocabulary`` is the content of a byte-level vocabulary file (A), ``model``
-    that of a piece model (B), which puts a space before each text; A gets one
-    too.  Returns a row per distinct text: ``text_key``, ``copies``, the tokens
+    ``vocabulary`` is the content of a byte-level vocabulary file (A), whose ids
+    follow the order of its merges; ``model`` is that of a piece model (B),
+    which puts a space before each text, so A gets one too.
+
+    Returns a row per distinct text: ``text_key``, ``copies``, the tokens
     ``n_a`` and ``n_b``, ``n_groups``, ``groups`` (``a1,a2|b1;a3|b2,b3``, by
     ids), ``pairs`` (linked ids, A's in the upper half of the number) and
     ``times``, the links of each pair.  A text has no tokens if it is null or

@@ -10,6 +10,7 @@ logged.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,12 +20,22 @@ from pyspark.sql import functions as F
 from threadlens.llm.storage import stored
 
 NEEDED = r'"\$result"\s*:\s*"([^"\\]+)"'
-_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+# Halves of characters, as a log leaves them where it cuts one.
+_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def canonical_json(value: object) -> str:
-    """JSON with sorted keys, no spare white space and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare white space and characters as they are; half characters stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _is_of(value: object, kind: str) -> bool:
+    """Whether a value has a type of JSON Schema; a type that it does not define admits anything."""
+    if isinstance(value, bool):
+        return kind == "boolean" or kind not in _TYPES
+    return isinstance(value, _TYPES.get(kind, object))
 
 
 def argument_problem(arguments: object, schema: dict | None) -> str | None:
@@ -47,9 +58,10 @@ def argument_problem(arguments: object, schema: dict | None) -> str | None:
             continue
         if isinstance(value, dict) and set(value) == {"$result"}:
             continue
-        kind = known[name].get("type")
-        if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            return f"{name} is not of type {kind}"
+        kinds = known[name].get("type") or []
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if kinds and not any(_is_of(value, kind) for kind in kinds):
+            return f"{name} is not of type {' or '.join(kinds)}"
         if "enum" in known[name] and value not in known[name]["enum"]:
             return f"{name} is not an allowed value"
     return None
