@@ -60,3 +60,16 @@ def test_values_of_the_wrong_json_type_and_loose_json_are_corrupt(spark):
     assert [rows[i].corrupt for i in range(8)] == [True] * 7 + [False]
     assert rows[0].id is None and rows[0].title == "t" and rows[1].title is None and rows[2].comments is None
     assert rows[7].id == "7" and rows[7].comments == ["3", None, "[x]"]
+
+
+def test_a_value_must_be_one_object_and_its_own_fields_count(spark):
+    # Made-up records, deliberately broken but for the last three.
+    values = ['{"id":"a","timestamp":1} {"y":2}', '{"id":"a","timestamp":1}x}', '{"id":"a","timestamp":1},{"id":"b","timestamp":1}',
+              '{"extra":{"id":"x"},"id":7,"timestamp":1}', '{"extra":{"id":7},"id":"x","timestamp":1}', '{"id":"a","body":"} {","timestamp":1}\n',
+              '{"id":"7","body":"{\\"id\\":1}","timestamp":1}']
+    rows = {r.offset: r for r in decode_comments(_messages(spark, "Subreddit_Comments_", values)).collect()}
+    assert [rows[i].corrupt for i in range(7)] == [True] * 4 + [False] * 3
+    assert [rows[i].id for i in range(7)] == [None, None, None, None, "x", "a", "7"]
+    assert rows[3].timestamp == 1 and rows[0].timestamp is None
+    reasons = {r.offset: r.reason for r in quarantine(decode_comments(_messages(spark, "Subreddit_Comments_", values)), "comment").collect()}
+    assert reasons == {0: "unparsable", 1: "unparsable", 2: "unparsable", 3: "bad_field"}

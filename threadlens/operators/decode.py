@@ -46,9 +46,13 @@ def _unparsable(text: Column, decoded: Column) -> Column:
     records are parsed once.
     """
     failed = decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
-    # The reader stops at the end of the object, whatever comes after it.
-    return (text.isNull() | (F.length(text) == 0) | ~F.endswith(F.rtrim(F.translate(text, "\r\n\t", "   ")), F.lit("}"))
-            | (failed & F.json_object_keys(text).isNull()))
+    trimmed = F.rtrim(F.translate(text, "\r\n\t", "   "))
+    # The reader stops at the end of the object, whatever comes after it.  Where a brace closes before the
+    # end, the value must be the one element of a list.
+    more = F.instr(text, "}") < F.length(trimmed)
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return (text.isNull() | (F.length(text) == 0) | ~F.endswith(trimmed, F.lit("}"))
+            | (failed & F.json_object_keys(text).isNull()) | F.when(more, ~alone).otherwise(F.lit(False)))
 
 
 # What a number, a literal, an object or a list looks like once the reader has put it in a text field.
@@ -61,8 +65,9 @@ def _wrong_type(text: Column, value: Column, field: T.StructField) -> Column:
     Few values look like it; only their records are read again.
     """
     if isinstance(field.dataType, T.StringType):
-        quoted = text.rlike(f'"{field.name}"\\s*:\\s*"')
-        return F.coalesce(value.rlike(_NOT_TEXT) & ~quoted, F.lit(False))
+        raw = F.from_json(text, f"{field.name} variant")[field.name]
+        other = raw.isNotNull() & ~F.schema_of_variant(raw).isin("STRING", "VOID")
+        return F.when(value.rlike(_NOT_TEXT), F.coalesce(other, F.lit(False))).otherwise(F.lit(False))
     if isinstance(field.dataType, T.ArrayType):
         raw = F.from_json(text, f"{field.name} array<variant>")[field.name]
         other = F.exists(raw, lambda e: e.isNotNull() & ~F.schema_of_variant(e).isin("STRING", "VOID"))
