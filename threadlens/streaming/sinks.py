@@ -84,18 +84,7 @@ def publish_folder(df: DataFrame, final: str, partition_cols: list[str] | None =
     return True
 
 
-def latest_compaction(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
-    """The newest ``_compacted/through=N`` folder of ``table_dir`` and its N, if any."""
-    root = f"{table_dir}/_compacted"
-    if not path_exists(spark, root):
-        return None
-    fs, p = _fs(spark, root)
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("through="):
-            found.append((int(name.split("=", 1)[1]), f"{root}/{name}"))
-    if not found:
-        return None
-    n, path = max(found)
-    return path, n
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
