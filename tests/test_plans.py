@@ -69,7 +69,7 @@ BATCH_QUERIES = [
                 "compound_sentiment_scores", "polarity_subjectivity_scores"]),
     ("feeds", ["post_comment_threads", "comment_feed_encoding", "submission_feed_encoding", "emoji_flags"]),
     ("series", ["scored_comment_records", "hourly_sentiment_snapshots", "dashboard_panel_series", "panel_legend_means", "series_alerts",
-                "late_comment_drops", "alert_digest"]),
+                "late_comment_drops"]),
     ("models", ["classification_metrics", "comment_toxicity_flags", "top_label_from_scores"]),
 ]
 

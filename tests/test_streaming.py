@@ -152,6 +152,29 @@ def test_digest_late_drops_and_preview_streams(spark, root, tmp_path):
     assert preview.count() == decode_comments(spark.read.parquet(comments_path)).count()
 
 
+def test_finished_feed_is_digested_once_across_restarts(spark, tmp_path):
+    import datetime as dt
+
+    from threadlens.operators.series import digest_counts
+    from threadlens.schemas import ALERT_SCHEMA
+    from threadlens.streaming.sinks import commit_batch
+
+    out = jobs.Outputs(str(tmp_path / "out"))
+    start, kinds = dt.datetime(2026, 3, 2), ["Negative_Comments", "Toxic_Comments", "Negative_Submissions"]
+    # Made-up alerts; each later batch holds older ones.
+    batches = [[(kinds[(i + b) % 3], "k", "{}", f"i{i % 7}", None, start + dt.timedelta(days=10 - 4 * b, seconds=47 * i), None) for i in range(60)] for b in range(3)]
+    for b, rows in enumerate(batches):
+        commit_batch(spark.createDataFrame(rows, ALERT_SCHEMA).drop("batch_id"), out.table("alerts/comment"), b)
+        jobs.start_alert_digest(spark, out, trigger=ONCE, until_end=True).awaitTermination()
+        assert jobs.read_alert_digest(spark, out).isEmpty()
+    for _ in range(2):
+        jobs.end_alert_feed(spark, out)
+        jobs.start_alert_digest(spark, out, trigger=ONCE, until_end=True).awaitTermination()
+    want = digest_counts(spark.createDataFrame([row for rows in batches for row in rows], ALERT_SCHEMA))
+    columns = ["kind", "window_start", "window_end", "alerts", "distinct_ids"]
+    assert _rows(jobs.read_alert_digest(spark, out), columns) == _rows(want, columns)
+
+
 def test_digest_detail_files_are_one_headed_table_per_period(spark, root):
     import glob
 
