@@ -628,18 +628,45 @@ SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY negative_co
   word, comments, negative_comments, (negative_comments * n - comments * bad) / n AS excess
 FROM counts JOIN totals USING (subreddit) WHERE negative_comments * n > comments * bad QUALIFY rank <= 10"""
 
-REFERENCE_SQL["windowed_community_sentiment"] = f"""WITH {RECORD_SCORES}, placed AS (
+JUDGED = f"""{RECORD_SCORES}, placed AS (
   SELECT *, time_bucket(INTERVAL 1 HOUR, api_timestamp) AS window_start FROM records
 ), closed AS (
   SELECT h.window_start, min(r.kafka_timestamp) AS closed_at FROM (SELECT DISTINCT window_start FROM placed) h
   LEFT JOIN records r ON r.api_timestamp >= h.window_start + INTERVAL 62 MINUTE GROUP BY h.window_start
-)
-SELECT subreddit, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS comments,
-  avg(upvotes) AS upvotes_avg, avg(sentiment_score_compound) AS sentiment_score_compound_avg,
+), judged AS (
+  SELECT *, window_start + INTERVAL 1 HOUR AS window_end, coalesce(kafka_timestamp > closed_at, false) AS late
+  FROM placed JOIN closed USING (window_start) WHERE subreddit IS NOT NULL
+)"""
+HOUR_MEANS = """avg(upvotes) AS upvotes_avg, avg(sentiment_score_compound) AS sentiment_score_compound_avg,
   avg(sentiment_score_polarity) AS sentiment_score_polarity_avg,
-  avg(sentiment_score_subjectivity) AS sentiment_score_subjectivity_avg
-FROM placed JOIN closed USING (window_start)
-WHERE subreddit IS NOT NULL AND (closed_at IS NULL OR kafka_timestamp <= closed_at) GROUP BY subreddit, window_start"""
+  avg(sentiment_score_subjectivity) AS sentiment_score_subjectivity_avg"""
+
+REFERENCE_SQL["windowed_community_sentiment"] = f"""WITH {JUDGED}
+SELECT subreddit, window_start, window_end, count(*) AS comments, {HOUR_MEANS}
+FROM judged WHERE NOT late GROUP BY subreddit, window_start, window_end"""
+
+REFERENCE_SQL["late_comment_corrections"] = f"""WITH {JUDGED}
+SELECT subreddit, window_start, window_end, count(*) FILTER (late) AS late_comments,
+  max(kafka_timestamp) FILTER (late) AS last_arrival, count(*) AS comments, {HOUR_MEANS},
+  avg(sentiment_score_compound) FILTER (NOT late) AS published_compound_avg
+FROM judged GROUP BY subreddit, window_start, window_end HAVING bool_or(late)"""
+
+REFERENCE_SQL["community_tone_shifts"] = f"""WITH {STORED_COMMENTS}, scores AS (
+  SELECT subreddit, CAST(api_timestamp AS DATE) AS day, sentiment_score_compound AS c FROM stored
+  WHERE subreddit IS NOT NULL AND sentiment_score_compound IS NOT NULL
+), days AS (SELECT DISTINCT subreddit, day FROM scores), now AS (
+  SELECT subreddit, day, count(*) AS n, avg(c) AS m, var_samp(c) AS v FROM scores GROUP BY subreddit, day
+), before AS (
+  SELECT d.subreddit, d.day, count(s.c) AS n, avg(s.c) AS m, var_samp(s.c) AS v FROM days d
+  LEFT JOIN scores s ON s.subreddit = d.subreddit AND s.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY d.subreddit, d.day
+), tested AS (
+  SELECT a.subreddit, a.day, a.n AS comments, a.m AS compound_avg, b.n AS baseline_comments, b.m AS baseline_avg,
+    CASE WHEN a.n > 1 AND b.n > 1 AND a.v + b.v > 1e-18 THEN round((a.m - b.m) / sqrt(a.v / a.n + b.v / b.n), 4) END AS z
+  FROM now a JOIN before b USING (subreddit, day)
+)
+SELECT *, coalesce(z <= -3, false) AND NOT EXISTS (
+  SELECT 1 FROM tested e WHERE e.subreddit = t.subreddit AND e.day BETWEEN t.day - 7 AND t.day - 1 AND e.z <= -3) AS shift_started
+FROM tested t"""
 
 REFERENCE_SQL["named_topic_preview"] = f"""WITH {COMMENT_DECODE}
 SELECT topic, "partition", "offset", kafka_timestamp, id, name, author, body, subreddit, upvotes, over_18, timestamp,
