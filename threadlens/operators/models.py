@@ -144,14 +144,14 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
 
 
-def binary_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: ``rows, accuracy, rmse, precision, recall, f1`` for class 1; 0 when undefined.
+def binary_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one for each value of ``by``: ``rows, accuracy, rmse, precision, recall, f1`` for class 1; 0 when undefined.
 
     One aggregation pass with partial sums, so it scales with the data.
     """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    sums = df.agg(
+    sums = df.groupBy(*by).agg(
         F.count("*").alias("rows"),
         F.sum(F.when(y == p, 1).otherwise(0)).alias("_correct"),
         F.sum((y - p) * (y - p)).alias("_sq"),
@@ -161,7 +161,7 @@ def binary_metrics(df: DataFrame, label: str = "label", prediction: str = "predi
     precision = _ratio(F.col("_tp"), F.col("_tp") + F.col("_fp"))
     recall = _ratio(F.col("_tp"), F.col("_tp") + F.col("_fn"))
     out = sums.select(
-        "rows", _ratio(F.col("_correct"), F.col("rows")).alias("accuracy"),
+        *by, "rows", _ratio(F.col("_correct"), F.col("rows")).alias("accuracy"),
         F.when(F.col("rows") > 0, F.sqrt(F.col("_sq") / F.col("rows"))).otherwise(F.lit(0.0)).alias("rmse"),
         precision.alias("precision"), recall.alias("recall"))
     return out.withColumn("f1", _ratio(2 * F.col("precision") * F.col("recall"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlens.config import shared_dir
 from threadlens.functions.labels import top_label, is_toxic_label
-from threadlens.functions.text import clean_training_text, remove_stop_words, split_words
+from threadlens.functions.text import clean_training_text, remove_stop_words, scoring_tokens, split_words
 from threadlens.operators import models as ml
 from threadlens.operators.lookup import lookup_side
 from threadlens.operators.sampling import shuffle_rows
@@ -122,6 +122,16 @@ def toxicity_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFr
     return _predictions(rows, run["model"]).select("row_id", "split", "label", "prob_toxic", "prediction")
 
 
+def toxicity_errors_by_negation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics on the test and holdout texts by the negators in the original comment: none, one, or two and more."""
+    predicted = toxicity_holdout_predictions(spark, tables_dir)
+    negators = common.lexicon(spark, tables_dir).filter("kind = 'negator'").select(F.col("term").alias("_token"))
+    comments = corpus.toxicity(spark, tables_dir).select("row_id", F.explode(scoring_tokens("comment")).alias("_token"))
+    counts = comments.withColumn("_token", F.lower("_token")).join(lookup_side(negators), "_token").groupBy("row_id").agg(F.count("*").alias("_n"))
+    grouped = predicted.join(counts, "row_id", "left").withColumn("negators", F.least(F.coalesce("_n", F.lit(0)), F.lit(2)).cast("int"))
+    return ml.binary_metrics(grouped, by=("negators",)).drop("rmse")
+
+
 def accuracy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of the train majority class versus the trained model."""
     run = toxicity_training(spark, tables_dir)

@@ -651,6 +651,26 @@ SELECT subreddit, window_start, window_end, count(*) FILTER (late) AS late_comme
   avg(sentiment_score_compound) FILTER (NOT late) AS published_compound_avg
 FROM judged GROUP BY subreddit, window_start, window_end HAVING bool_or(late)"""
 
+REFERENCE_SQL["alert_incidents"] = f"""WITH {JUDGED}, hours AS (
+  SELECT subreddit, window_start, window_end, count(*) AS comments, {HOUR_MEANS}
+  FROM judged WHERE NOT late GROUP BY subreddit, window_start, window_end
+), watched AS (
+  SELECT r.*, h.subreddit, h.window_start, h.window_end, CASE metric WHEN 'upvotes_avg' THEN upvotes_avg
+    WHEN 'sentiment_score_compound_avg' THEN sentiment_score_compound_avg
+    WHEN 'sentiment_score_polarity_avg' THEN sentiment_score_polarity_avg
+    WHEN 'sentiment_score_subjectivity_avg' THEN sentiment_score_subjectivity_avg END AS value
+  FROM alert_rules r JOIN hours h ON (r.community IS NULL OR r.community = h.subreddit) AND h.comments >= coalesce(r.min_comments, 0)
+), breaches AS (
+  SELECT *, CASE condition WHEN 'below' THEN round(value, 6) < round(threshold, 6) ELSE round(value, 6) > round(threshold, 6) END AS breach
+  FROM watched WHERE value IS NOT NULL
+), runs AS (
+  SELECT b.*, (SELECT min(c.window_end) FROM breaches c WHERE c.rule = b.rule AND c.subreddit = b.subreddit AND NOT c.breach
+    AND c.window_start > b.window_start) AS resolved_at FROM breaches b WHERE breach
+)
+SELECT rule, subreddit, min(window_start) AS started_at, list_sort(list(window_end))[any_value(hold_hours)] AS fired_at, resolved_at,
+  CAST(count(*) AS INTEGER) AS hours, CASE any_value(condition) WHEN 'below' THEN min(value) ELSE max(value) END AS worst
+FROM runs GROUP BY rule, subreddit, resolved_at HAVING count(*) >= any_value(hold_hours)"""
+
 REFERENCE_SQL["community_tone_shifts"] = f"""WITH {STORED_COMMENTS}, scores AS (
   SELECT subreddit, CAST(api_timestamp AS DATE) AS day, sentiment_score_compound AS c FROM stored
   WHERE subreddit IS NOT NULL AND sentiment_score_compound IS NOT NULL
