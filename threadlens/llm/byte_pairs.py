@@ -10,6 +10,7 @@ is there, and after an edit only the pieces around it are encoded again.
 from __future__ import annotations
 
 import base64
+import sys
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
@@ -124,6 +125,18 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _of_this_process(vocabulary: bytes) -> BytePairs:
+    """The vocabulary with all that earlier tasks have learnt.
+
+    Spark's worker processes outlive their tasks, while the functions sent to them do not; so it is kept with ``sys``.
+    """
+    kept = vars(sys).setdefault("_byte_pairs", {})
+    if vocabulary not in kept:
+        kept.clear()
+        kept[vocabulary] = BytePairs(read_ranks(vocabulary))
+    return kept[vocabulary]
+
+
 class EditableEncoding:
     """A text that stays encoded while it is appended to and edited."""
 
@@ -188,7 +201,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, *, decoded: bool = Fals
     content = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = BytePairs(read_ranks(content.value))
+        pairs = _of_this_process(content.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[start : start + ROWS_AT_ONCE]
