@@ -248,6 +248,55 @@ def test_names_do_not_remove_the_article(spark):
     assert {r.page_id: r.text for r in got} == {i: f"The article n{i} is here" for i in range(8)}
 
 
+def test_a_marked_teaser_is_not_the_article_and_comments_are_not_part_of_it(spark):
+    from threadlens.llm.html_text import extract_main_text
+
+    teaser = "<div><p>The article {0} is long enough to be one</p></div><article><p>Read {0} next</p></article>"
+    # Made-up comments of readers, longer than the article.
+    comments = "<article><p>The article {0} is short</p><section id='comments'><p>" + "I say {0} again. " * 12 + "</p></section></article>"
+    rows = [(i, f"http://h{i % 2}/{i}", "<body>" + (comments if i % 2 else teaser).format(f"n{i}")) for i in range(12)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"The article n{i} is short" for i in range(1, 12, 2))
+    assert all(got[i].startswith(f"The article n{i} is long") for i in range(0, 12, 2))
+
+
+def test_tree_matching_is_the_best_there_is():
+    from functools import cache
+
+    from threadlens.llm.page_tree import Node, aligned
+
+    def tree(seed, depth=3):
+        pick = random.Random(seed)
+        if depth == 0 or pick.random() < 0.3:
+            return Node("#", text=pick.choice("xyz"))
+        return Node(pick.choice("ab"), children=[tree(pick.random(), depth - 1) for _ in range(pick.randint(0, 3))])
+
+    plain = lambda n: (n.label, n.text, tuple(map(plain, n.children)))
+
+    @cache
+    def best(here, there):  # over all ways to pair two lists in order
+        if not here or not there:
+            return 0
+        (label, text, inner), (label_b, text_b, inner_b) = here[0], there[0]
+        pair = 0 if label != label_b else 1 + (text == text_b) if label == "#" else 1 + best(inner, inner_b)
+        return max(best(here[1:], there), best(here, there[1:]), pair + best(here[1:], there[1:]))
+
+    for seed in range(300):
+        one, other = tree(seed), tree(seed + 1000)
+        assert aligned(one, other)[0] == best((plain(one),), (plain(other),))
+
+
+def test_very_long_pages_are_aligned_in_linear_time():
+    import time
+
+    from threadlens.llm.page_tree import aligned, read_page
+
+    pages = [read_page("<div>" + "".join(f"<p>{word if i % 1000 else 'shared'} {i}</p>" for i in range(20_000)) + "</div>") for word in ("one", "two")]
+    start = time.perf_counter()
+    pairs = aligned(*pages)[1]
+    assert time.perf_counter() - start < 20 and sum(a.text == b.text for a, b in pairs) == 20
+
+
 def test_a_stub_does_not_hide_the_template(spark):
     from threadlens.llm.html_text import extract_main_text
 

@@ -3,9 +3,9 @@
 Each page's tree is aligned with those of a few pages of middling length of its
 host.  Blocks that keep their text on nearly all pages are template; those that
 vary are content.  Elements for page furniture (menus, footers, forms) are never
-content, and where a page marks its article, nothing outside it is.  An element
-that is only named like furniture is left out if it holds the lesser part of
-what then remains; one that holds most of it holds the article.
+content, and where a page marks most of its text as the article, nothing outside
+it is.  An element that is only named like furniture is left out if an article
+remains without it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from threadlens.llm.storage import small_side, stored
 # the pages that a host needs before any is.
 CONSTANT_SHARE = 0.8
 FEWEST_PAGES = 5
+# What remains without an element named like furniture must be this share of it at least.
+SCRAP = 0.1
 # Where in the order of length the pages stand that a host's others are aligned with.
 MIDDLING = [0.3, 0.5, 0.7]
 # Characters of such pages that are sent to every executor; more are joined by shuffle.
@@ -55,27 +57,35 @@ def _chars(found: list[Node]) -> int:
 
 
 def _without_hinted(found: list[Node]) -> list[Node]:
-    """The blocks but for those in an element that is named like furniture and holds less than half of the text."""
-    held: dict[int, int] = {}
+    """The blocks but for those in elements named like furniture that the article can do without.
+
+    An element that is named like content too must hold less than half of the
+    text; another one, such as the readers' comments, may be longer than the
+    article, as long as what remains is no mere scrap beside it.
+    """
+    held: dict[tuple[int, bool], int] = {}
     for b in found:
         for hint in b.hints:
             held[hint] = held.get(hint, 0) + len(b.text)
     total = _chars(found)
-    return [b for b in found if all(2 * held[hint] >= total for hint in b.hints)]
+    kept = {hint for hint, chars in held.items() if (2 * chars >= total if hint[1] else SCRAP * chars > total - chars)}
+    return [b for b in found if kept.issuperset(b.hints)]
+
+
+def _article(found: list[Node]) -> list[Node]:
+    """The blocks of the article: those that the page marks as such if they are most of the text, else all but menus."""
+    found = _without_hinted(found)
+    marked = [b for b in found if b.article]
+    if 2 * _chars(marked) >= _chars(found):
+        return _without_hinted(marked)
+    return [b for b in found if b.linked < 0.9 * len(b.text)]
 
 
 def _main_text(page: str | None, template: frozenset[int]) -> str:
     found = [b for b in blocks(read_page(page)) if not b.furniture]
-    if any(b.article for b in found):
-        found = [b for b in found if b.article]
-    else:  # a block of nothing but links is a menu
-        found = [b for b in found if b.linked < 0.9 * len(b.text)]
-    varying = _without_hinted([b for b in found if _key(b.text) not in template])
-    found = _without_hinted(found)
+    varying, whole = _article([b for b in found if _key(b.text) not in template]), _article(found)
     # Where most of a page is the same as elsewhere, the page is a copy and not its template.
-    if 2 * _chars(varying) < _chars(found):
-        varying = found
-    return "\n\n".join(b.text for b in varying)
+    return "\n\n".join(b.text for b in (whole if 2 * _chars(varying) < _chars(whole) else varying))
 
 
 def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 
 # Elements whose content is not text for readers.
@@ -19,12 +21,16 @@ _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo promotion "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# An element that is also named like content may hold the article.
+_CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
 _ARTICLE = frozenset(("article", "main"))
 _NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 # Deeper elements are filed at this depth.
 _DEEPEST = 100
+# Pairs of children that are compared one by one; longer lists are first cut at what they share.
+MOST_COMPARED = 10_000
 
 
 @dataclass
@@ -34,8 +40,8 @@ class Node:
     label: str
     article: bool = False
     furniture: bool = False
-    # The elements around it, and itself, whose names are those of furniture.
-    hints: tuple[int, ...] = ()
+    # The elements around it, and itself, that are named like furniture: where each starts, and whether like content too.
+    hints: tuple[tuple[int, bool], ...] = ()
     text: str = ""
     linked: int = 0
     children: list[Node] = field(default_factory=list)
@@ -57,12 +63,12 @@ def _tag_end(page: str, at: int) -> int:
     return len(page) if end < 0 else end
 
 
-def _hinted(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element is named like furniture; that alone does not make it furniture."""
+def _hinted(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
+    """Whether an element is named like furniture, which alone does not make it furniture, and whether like content too."""
     if tag in _ARTICLE or tag == "body" or "=" not in attributes:
-        return False
+        return False, False
     names = {w for value in _MARKS.findall(attributes) for w in _WORD.findall(value.lower())}
-    return bool(names & _FURNITURE_NAMES) or "header" in names and not inside_article
+    return bool(names & _FURNITURE_NAMES) or "header" in names and not inside_article, bool(names & _CONTENT_NAMES)
 
 
 def read_page(page: str | None) -> Node:
@@ -137,7 +143,8 @@ def read_page(page: str | None) -> Node:
         here = stack[-1]
         inside = here.article or tag in _ARTICLE
         furniture = here.furniture or tag in _FURNITURE or tag == "header" and not inside
-        hints = here.hints + (tag_at,) if _hinted(tag, page[name.end() : end], inside) else here.hints
+        hinted, mixed = _hinted(tag, page[name.end() : end], inside)
+        hints = here.hints + ((tag_at, mixed),) if hinted else here.hints
         node = Node(tag, inside, furniture, hints)
         if len(stack) < _DEEPEST:
             here.children.append(node)
@@ -155,17 +162,49 @@ def blocks(node: Node) -> list[Node]:
     return [node] if node.label == "#" else [leaf for child in node.children for leaf in blocks(child)]
 
 
-def aligned(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that pair up in order, and the pairs of text blocks among them.
-
-    Furniture is left out, as its place is known already.
-    """
-    if one.label != other.label:
-        return 0, []
-    if one.label == "#":
-        return 1 + (one.text == other.text), [(one, other)]
-    here = [c for c in one.children if not c.furniture]
-    there = [c for c in other.children if not c.furniture]
+def _subtree_key(node: Node) -> int:
+    return hash((node.label, node.text, *map(_subtree_key, node.children)))
+
+
+def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of pairs, sorted by the first place, whose second place rises too."""
+    ends: list[int] = []
+    tails: list[int] = []
+    before: list[int] = []
+    for at, (_, place) in enumerate(pairs):
+        length = bisect_left(ends, place)
+        before.append(tails[length - 1] if length else -1)
+        ends[length : length + 1] = [place]
+        tails[length : length + 1] = [at]
+    run, at = [], tails[-1] if tails else -1
+    while at >= 0:
+        run.append(pairs[at])
+        at = before[at]
+    return run[::-1]
+
+
+def _matched_long(here: list[Node], there: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """Match two long lists: subtrees that both have once are paired, and only what lies between is compared."""
+    ours, theirs = [_subtree_key(c) for c in here], [_subtree_key(c) for c in there]
+    once, places = Counter(ours), Counter(theirs)
+    where = {key: j for j, key in enumerate(theirs) if places[key] == 1}
+    size, pairs, i, j = 0, [], 0, 0
+    for a, b in [*_rising([(i, where[key]) for i, key in enumerate(ours) if once[key] == 1 and key in where]), (len(here), len(there))]:
+        left, right = here[i:a], there[j:b]
+        if len(left) * len(right) <= MOST_COMPARED:
+            found = [_matched(left, right)]
+        else:  # long and without anything in common: by place
+            found = [aligned(one, other) for one, other in zip(left, right)]
+        if a < len(here):
+            found.append(aligned(here[a], there[b]))
+        size += sum(count for count, _ in found)
+        pairs += [pair for _, some in found for pair in some]
+        i, j = a + 1, b + 1
+    return size, pairs
+
+
+def _matched(here: list[Node], there: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """The most nodes of two lists of subtrees that pair up in order."""
     best = [[0] * (len(there) + 1) for _ in range(len(here) + 1)]
     found = {}
     for i, a in enumerate(here):
@@ -184,4 +223,20 @@ def aligned(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             i, j = i - 1, j - 1
             pairs += found.get((i, j), [])
-    return 1 + best[-1][-1], pairs
+    return best[-1][-1], pairs
+
+
+def aligned(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
+    """Simple tree matching: the most nodes that pair up in order, and the pairs of text blocks among them.
+
+    Furniture is left out, as its place is known already.  Very long lists of
+    children are matched in time that grows with their length.
+    """
+    if one.label != other.label:
+        return 0, []
+    if one.label == "#":
+        return 1 + (one.text == other.text), [(one, other)]
+    here = [c for c in one.children if not c.furniture]
+    there = [c for c in other.children if not c.furniture]
+    size, pairs = (_matched if len(here) * len(there) <= MOST_COMPARED else _matched_long)(here, there)
+    return 1 + size, pairs
