@@ -63,14 +63,14 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     return reader.parquet(table_dir)
 
 
-def publish_folder(df: DataFrame, final: str, partition_cols: list[str] | None = None) -> bool:
-    """Write ``df`` to ``final`` once, via a staging folder and a rename; False if it exists."""
+def publish_folder(df: DataFrame, final: str, partition_cols: list[str] | None = None, options: dict[str, str] | None = None) -> bool:
+    """Write ``df`` to ``final`` once, with these Parquet options, via a staging folder and a rename; False if it exists."""
     spark = df.sparkSession
     if path_exists(spark, final):
         return False
     parent = final.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(staging)
