@@ -186,6 +186,31 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(targets[s] - want[s]) < 1e-6 * max(1, want[s]) and abs(taken[s] - want[s]) <= 0.02 * want[s] + 5
 
 
+def test_mix_schedule_spreads_every_source_evenly(spark):
+    from threadlens.llm.mixing import mix_schedule, mix_sources
+
+    rows = [(i, " ".join(prose(i, 1 + i % 90)), "abc"[min(2, i % 7)]) for i in range(300)] + [(1, "two words", "b"), (1, "two words", "b"), (None, "x y z", "c"), (901, None, "a")]
+    docs = documents(spark, rows)
+    pieces = sorted(mix_schedule(docs, block_words=16).collect(), key=lambda p: (p.slot, p.first_word))
+    taken = {}
+    for p in pieces:
+        taken[p.doc_id] = taken.get(p.doc_id, 0) + p.words
+    whole = mix_sources(docs, block_words=16).collect()
+    assert len(whole) == len(rows)
+    for doc_id in {r.doc_id for r in whole}:
+        assert taken.get(doc_id, 0) == sum(r.taken for r in whole if r.doc_id == doc_id)
+
+    # A slot belongs to one source and holds at most a block; every stretch of the mix has nearly the shares of the whole.
+    source, slots = {i: s for i, _, s in rows}, {}
+    for p in pieces:
+        slots.setdefault(p.slot, []).append((source[p.doc_id], p.words))
+    assert all(len({s for s, _ in held}) == 1 and sum(n for _, n in held) <= 16 for held in slots.values())
+    order = [held[0][0] for _, held in sorted(slots.items())]
+    for s in "abc":
+        share = order.count(s) / len(order)
+        assert all(abs(order[:n].count(s) - share * n) < 6 for n in range(len(order)))
+
+
 def test_language_model_on_held_out_texts(spark):
     from threadlens.llm.language_id import identify_language, train_language_model
 
