@@ -116,6 +116,38 @@ def test_versions_of_one_text_are_one_class(spark, monkeypatch):
         assert [got[i].n_links for i in range(61)] == [n + (i == 30) for i, n in enumerate(links)] + [links[30] + 1]
 
 
+def test_sorted_paths_show_the_longest_shared_prefix():
+    import pandas as pd
+
+    from threadlens.llm.near_duplicates import DEPTH, _longest_shared
+
+    pick = random.Random(4)
+    rows = sorted((pick.randrange(2), bytes(pick.choices([1, 2, 3], k=DEPTH)), i) for i in range(300))
+    got = next(_longest_shared(iter([pd.DataFrame(rows, columns=["_tree", "_path", "_id"])])))["_longest"].tolist()
+
+    def shared(a, b):
+        return next((n for n in range(DEPTH, 0, -1) if a[0] == b[0] and a[1][:n] == b[1][:n]), 0)
+
+    assert got[1:-1] == [max(shared(a, b) for b in rows if b is not a) for a in rows[1:-1]] and got[0] == got[-1] == DEPTH
+
+
+def test_near_duplicates_reach_the_target_recall(spark):
+    from threadlens.llm.near_duplicates import near_duplicates
+
+    rows, similar = [], set()
+    for i in range(400):  # pairs of which most are close to the threshold
+        words = prose(1_000 + i, 150)
+        other = list(words)
+        for at in random.Random(i).sample(range(5, 145, 6), 1 + i % 4):
+            other[at] = "changed"
+        sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in (words, other)]
+        if len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1]):
+            similar.add(2 * i)
+        rows += [(2 * i, " ".join(words), "s"), (2 * i + 1, " ".join(other), "s")]
+    found = {r.class_id for r in near_duplicates(documents(spark, rows)).filter("class_size = 2").collect()}
+    assert len(similar) > 200 and found <= similar and len(found) >= 0.98 * len(similar)
+
+
 def test_benchmark_overlaps(spark):
     from threadlens.llm.decontamination import benchmark_overlaps
 

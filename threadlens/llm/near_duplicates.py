@@ -1,10 +1,14 @@
 """Near-duplicate documents: a MinHash LSH forest with exact verification.
 
-Every text gets a MinHash signature, cut into trees of a few values each.  In
-a tree, texts that share a prefix of their signature are filed together; the
-prefix is the longest that finds a pair at the wanted similarity with the
-target recall.  Within a file the signatures of all texts are compared, and
-texts that agree, directly or through others, are candidates for one class.
+Every text gets a MinHash signature, cut into paths of a few values, one for
+each tree of the forest.  A tree is a prefix trie, kept as its sorted paths:
+the longest prefix that a text shares with any other is the one it shares with
+a neighbour.  Matching starts at whole paths and shortens them level by level.
+At each level the signatures of texts below one node are compared, and texts
+that agree, directly or through others, are candidates for one class; nodes
+whose texts are all joined already are passed over.  The prefix is short enough
+once a pair at the wanted similarity is found with the target recall and the
+last level showed that the one before had found that share of all joins.
 All pairs of candidates are then verified on their full shingle sets.  Large
 groups are cut into blocks, and each pair of blocks is compared on its own, so
 no task holds a whole group.
@@ -46,19 +50,18 @@ def shortest_prefix(similarity: float, target_recall: float, trees: int = TREES,
     return 1
 
 
-def _signatures(batches: Iterator[pd.DataFrame], prefix: int) -> Iterator[pd.DataFrame]:
-    """Per text: a hash of its shingle set, its shingles, a key for each tree's prefix and a byte of every value."""
+def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per text: a hash of its shingle set, its shingles and its signature, a byte of every value."""
     shingler = Shingler()
     random = np.random.default_rng(11)
     factors = random.integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        sets, sizes, keys, values = [], [], [], []
+        sets, sizes, values = [], [], []
         for text in batch["_text"]:
             found = shingler.shingles(text)
             sizes.append(len(found))
             if not len(found):
                 sets.append(None)
-                keys.append(None)
                 values.append(None)
                 continue
             sets.append([int(x) for x in np.array([found.sum(), mixed(found).sum()], dtype=np.uint64).view(np.int64)])
@@ -66,13 +69,60 @@ def _signatures(batches: Iterator[pd.DataFrame], prefix: int) -> Iterator[pd.Dat
             for start in range(0, len(found), 1024):
                 part = found[start : start + 1024]
                 np.minimum(least, (part[None, :] * factors[:, None]).min(axis=1), out=least)
-            trees = least.reshape(TREES, DEPTH)
-            rolled = np.arange(TREES, dtype=np.uint64)
-            for level in range(prefix):
-                rolled = mixed(rolled + trees[:, level])
-            keys.append(rolled.view(np.int64))
             values.append(mixed(least).astype(np.uint8).tobytes())
-        yield pd.DataFrame({"_id": batch["_id"], "_set": sets, "_size": sizes, "_keys": keys, "_values": values})
+        yield pd.DataFrame({"_id": batch["_id"], "_set": sets, "_size": sizes, "_values": values})
+
+
+def _longest_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to sorted paths the length of the prefix that each shares with a neighbour of its tree.
+
+    A batch does not show the neighbours beyond its ends, so its first and last
+    path count as shared in full; comparing their nodes settles it.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        paths = np.frombuffer(b"".join(batch["_path"]), dtype=np.uint8).reshape(-1, DEPTH)
+        trees = batch["_tree"].to_numpy()
+        common = np.cumprod(paths[1:] == paths[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
+        yield batch.assign(_longest=np.maximum(np.append(DEPTH, common), np.append(common, DEPTH)))
+
+
+def _sorted_tries(signatures: DataFrame) -> DataFrame:
+    """The forest: every text's path in each tree, in order, with the longest prefix it shares.
+
+    Sorted ranges are of even size; a path that many texts have is split by their ids.
+    """
+    paths = F.array(*[F.substring("_values", tree * DEPTH + 1, DEPTH) for tree in range(TREES)])
+    rows = signatures.select("_id", F.posexplode(paths).alias("_tree", "_path"))
+    order = ["_tree", "_path", "_id"]
+    return stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        _longest_shared, "_id long, _tree int, _path binary, _longest long"), "sorted-tries")
+
+
+def _candidates(signatures: DataFrame, similarity: float, target_recall: float) -> DataFrame:
+    """Texts whose signatures agree, directly or through others: ``_id`` and ``_candidates``, the smallest id of the group."""
+    forest = _sorted_tries(signatures)
+    surely = shortest_prefix(similarity, target_recall)
+    groups = signatures.select("_id", F.col("_id").alias("_candidates")).limit(0)
+    joins = 0
+    for length in range(DEPTH, 0, -1):
+        below = forest.filter(F.col("_longest") >= length).join(groups, "_id", "left").select(
+            "_id", F.coalesce("_candidates", "_id").alias("_group"), F.xxhash64("_tree", F.substring("_path", 1, length)).alias("_file"))
+        nodes = stored(below.groupBy("_file").agg(F.count("*").alias("_n"), F.min("_group").alias("_least"), F.max("_group").alias("_most"))
+                            .filter("_least < _most").select("_file", "_n"), "trie-nodes")
+        before = joins
+        if not nodes.isEmpty():
+            members = below.join(small_side(nodes), "_file").join(signatures.select("_id", "_values"), "_id")
+            files = _in_blocks(members, "_file", F.ceil(F.col("_n") / SIGNATURES_PER_BLOCK))
+            agreeing = files.select("_file", "_one", "_two", "_id", "_block", "_values").mapInPandas(
+                lambda batches: _agreeing(batches, similarity), "_id long, _other long")
+            links = agreeing.unionByName(groups.withColumnRenamed("_candidates", "_other"))
+            groups = connected_components(links, "_id", "_other").select(F.col("node").alias("_id"), F.col("component").alias("_candidates"))
+            joins = groups.filter("_id <> _candidates").count()
+        if length <= surely and before >= target_recall * joins:
+            break
+    return groups
 
 
 def _in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
@@ -171,11 +221,9 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, target_r
     text without words is linked with nothing.  A row without an id is in no
     class: its class is null and its size 1.  Repeated rows are copies.
     """
-    prefix = shortest_prefix(similarity, target_recall)
     rows = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column).alias("_text"))
     known = rows.filter("_id IS NOT NULL")
-    signed = stored(known.mapInPandas(lambda batches: _signatures(batches, prefix),
-                                      "_id long, _set array<long>, _size long, _keys array<long>, _values binary"), "signatures")
+    signed = stored(known.mapInPandas(_signatures, "_id long, _set array<long>, _size long, _values binary"), "signatures")
 
     # Texts with one shingle set are one text from here on.
     worded = signed.filter("_set IS NOT NULL")
@@ -184,12 +232,7 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, target_r
     single = texts.filter("_id = _text_id").select("_id").distinct()
 
     different = stored(signed.join(single, "_id", "left_semi").dropDuplicates(["_id"]).drop("_set"), "different-texts")
-    filed = different.select("_id", "_values", F.explode("_keys").alias("_file"))
-    shared = filed.groupBy("_file").agg(F.count("*").alias("_n")).filter("_n > 1")
-    files = _in_blocks(filed.join(shared, "_file"), "_file", F.ceil(F.col("_n") / SIGNATURES_PER_BLOCK))
-    agreeing = files.select("_file", "_one", "_two", "_id", "_block", "_values").mapInPandas(
-        lambda batches: _agreeing(batches, similarity), "_id long, _other long")
-    groups = connected_components(agreeing, "_id", "_other").select(F.col("node").alias("_id"), F.col("component").alias("_candidates"))
+    groups = _candidates(different.select("_id", "_values"), similarity, target_recall)
 
     members = groups.join(different.select("_id", "_size"), "_id")
     sizes = members.groupBy("_candidates").agg(F.greatest(
