@@ -3,12 +3,11 @@
 Every text gets a MinHash signature, cut into paths of a few values, one for
 each tree of the forest.  A tree is a prefix trie, kept as its sorted paths:
 the longest prefix that a text shares with any other is the one it shares with
-a neighbour.  Matching starts at whole paths and shortens them level by level.
-At each level the signatures of texts below one node are compared, and texts
-that agree, directly or through others, are candidates for one class; nodes
-whose texts are all joined already are passed over.  The prefix is short enough
-once a pair at the wanted similarity is found with the target recall and the
-last level showed that the one before had found that share of all joins.
+a neighbour.  Matching starts at whole paths and shortens them step by step
+until a pair at the wanted similarity is found with the target recall.  At each
+step the signatures of texts below one node are compared, and texts that agree,
+directly or through others, are candidates for one class; a node whose texts
+the longer prefixes have joined already is passed over.
 All pairs of candidates are then verified on their full shingle sets.  Large
 groups are cut into blocks, and each pair of blocks is compared on its own, so
 no task holds a whole group.
@@ -31,6 +30,8 @@ from threadlens.llm.storage import small_side, stored
 
 TREES = 16
 DEPTH = 8
+# Values by which a step shortens the prefix.
+SHORTER = 2
 SIMILARITY = 0.8
 TARGET_RECALL = 0.99
 # Most texts of a group whose signatures are compared in one block, and most texts
@@ -103,26 +104,24 @@ def _sorted_tries(signatures: DataFrame) -> DataFrame:
 def _candidates(signatures: DataFrame, similarity: float, target_recall: float) -> DataFrame:
     """Texts whose signatures agree, directly or through others: ``_id`` and ``_candidates``, the smallest id of the group."""
     forest = _sorted_tries(signatures)
-    surely = shortest_prefix(similarity, target_recall)
-    groups = signatures.select("_id", F.col("_id").alias("_candidates")).limit(0)
-    joins = 0
-    for length in range(DEPTH, 0, -1):
-        below = forest.filter(F.col("_longest") >= length).join(groups, "_id", "left").select(
-            "_id", F.coalesce("_candidates", "_id").alias("_group"), F.xxhash64("_tree", F.substring("_path", 1, length)).alias("_file"))
-        nodes = stored(below.groupBy("_file").agg(F.count("*").alias("_n"), F.min("_group").alias("_least"), F.max("_group").alias("_most"))
+    last = shortest_prefix(similarity, target_recall)
+    links = None
+    for length in [*range(DEPTH, last, -SHORTER), last]:
+        below = forest.filter(F.col("_longest") >= length).withColumn("_file", F.xxhash64("_tree", F.substring("_path", 1, length)))
+        if links is None:
+            below = below.withColumn("_joined", F.col("_id"))
+        else:
+            # Equal marks mean joined texts; texts joined through others may differ and are compared again.
+            marks = links.groupBy("_id").agg(F.min("_other").alias("_mark"))
+            below = below.join(marks, "_id", "left").withColumn("_joined", F.coalesce("_mark", "_id"))
+        nodes = stored(below.groupBy("_file").agg(F.count("*").alias("_n"), F.min("_joined").alias("_least"), F.max("_joined").alias("_most"))
                             .filter("_least < _most").select("_file", "_n"), "trie-nodes")
-        before = joins
-        if not nodes.isEmpty():
-            members = below.join(small_side(nodes), "_file").join(signatures.select("_id", "_values"), "_id")
-            files = _in_blocks(members, "_file", F.ceil(F.col("_n") / SIGNATURES_PER_BLOCK))
-            agreeing = files.select("_file", "_one", "_two", "_id", "_block", "_values").mapInPandas(
-                lambda batches: _agreeing(batches, similarity), "_id long, _other long")
-            links = agreeing.unionByName(groups.withColumnRenamed("_candidates", "_other"))
-            groups = connected_components(links, "_id", "_other").select(F.col("node").alias("_id"), F.col("component").alias("_candidates"))
-            joins = groups.filter("_id <> _candidates").count()
-        if length <= surely and before >= target_recall * joins:
-            break
-    return groups
+        members = below.select("_id", "_file").join(small_side(nodes), "_file").join(signatures.select("_id", "_values"), "_id")
+        files = _in_blocks(members, "_file", F.ceil(F.col("_n") / SIGNATURES_PER_BLOCK))
+        agreeing = stored(files.select("_file", "_one", "_two", "_id", "_block", "_values").mapInPandas(
+            lambda batches: _agreeing(batches, similarity), "_id long, _other long").distinct(), "agreeing-signatures")
+        links = agreeing if links is None else links.unionByName(agreeing)
+    return connected_components(links, "_id", "_other").select(F.col("node").alias("_id"), F.col("component").alias("_candidates"))
 
 
 def _in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
