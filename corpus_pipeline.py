@@ -18,37 +18,53 @@ from threadlens.llm.storage import small_side, stored
 from threadlens.sources.tables import read_table
 
 
+# Names each row of a stage's documents.
+ROW = "_document_row"
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``: their id or, if ids are missing or repeated, a number for each row."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents but for those whose id is in ``dropped``."""
-    return docs.join(small_side(stored(dropped.select("doc_id").distinct(), "dropped-documents")), "doc_id", "left_anti") \
-               .select(docs.columns)
+    """The documents but for the rows that ``dropped`` names."""
+    return docs.join(small_side(stored(dropped.select(ROW).distinct(), "dropped-documents")), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language the model accepts."""
-    found = identify_language(docs, train_language_model(docs))
+    docs = _named(docs)
+    found = identify_language(docs, train_language_model(docs), id_column=ROW)
     return _without(docs, found.filter("NOT accepted"))
 
 
 def one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).filter("NOT kept"))
+    """One document of each group of equal texts; of a repeated row, one."""
+    docs = _named(docs)
+    return _without(docs, exact_duplicates(docs, id_column=ROW).filter("NOT kept"))
 
 
 def one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("doc_id <> class_id"))
+    docs = _named(docs)
+    return _without(docs, near_duplicates(docs, id_column=ROW).filter(F.col(ROW) != F.col("class_id")))
 
 
 def unseen_in_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark")))
+    docs = _named(docs)
+    return _without(docs, benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark"), id_column=ROW))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``taken``, the words to use of each; beyond its size, it repeats."""
-    taken = mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    docs = _named(docs)
+    taken = mix_sources(docs, id_column=ROW).filter("taken > 0").select(ROW, "size", "taken")
+    return docs.join(taken, ROW).drop(ROW)
 
 
 STAGES = [
