@@ -57,3 +57,21 @@ def test_model_beats_majority_and_survives_save_and_load(spark, tmp_path):
     a = {r.row_id: r.prob_toxic for r in scored.collect()}
     b = {r.row_id: r.prob_toxic for r in again.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_training_in_rounds_resumes_and_keeps_the_best(spark, tmp_path):
+    # Made-up training texts for the test: most of class 1 has a word of its own.
+    texts = [(i, f"w{i % 13} w{i % 7} " + ("awful" if i % 3 == 0 and i % 5 else "fine"), int(i % 3 == 0)) for i in range(300)]
+    df = spark.createDataFrame(texts, "row_id long, text string, label int").coalesce(1)
+    whole = ml.train_in_rounds(df, "text", "label", str(tmp_path / "whole"))
+    assert len(ml.train_in_rounds(df, "text", "label", str(tmp_path / "stopped"), rounds=2)) == 2
+    resumed = ml.train_in_rounds(df, "text", "label", str(tmp_path / "stopped"))
+    for a, b in zip(whole, resumed, strict=True):
+        assert a.stages[-1].coefficients.toArray() == pytest.approx(b.stages[-1].coefficients.toArray(), abs=1e-12)
+
+    rows = ml.round_metrics(whole, df, "text", "label").orderBy("round").collect()
+    losses = [r.log_loss for r in rows]
+    assert len(rows) == 5 and losses[4] < losses[0] and [r.chosen for r in rows] == [x == min(losses) for x in losses]
+    # A later, worse round is not chosen, nor is a later one that is as good.
+    again = ml.round_metrics([whole[0], whole[4], whole[0], whole[4]], df, "text", "label").filter("chosen").collect()
+    assert [r["round"] for r in again] == [2]

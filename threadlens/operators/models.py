@@ -10,8 +10,11 @@ scoring a row-local transform.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.sources.tables import stored
+from threadlens.streaming.sinks import path_exists, settle_folder
+
 TEXT_COL = "_model_text"
 NUM_FEATURES = 1 << 16
 LOG_FLOOR = 1e-15
@@ -45,6 +51,9 @@ SENTIMENT_CANDIDATES = (
     Candidate("softmax_l2_0.1", 0.1),
 )
 
+# A round of training: a few steps of the optimiser, each over all rows.
+TOXICITY_ROUND = Candidate("logreg_l2_0.001_rounds", 0.001, max_iter=3)
+
 
 def feature_pipeline() -> Pipeline:
     """Tokenise on single spaces, hash term counts, weight by IDF."""
@@ -87,6 +96,51 @@ def fit_candidates(train: DataFrame, text: str, label: str, candidates, family:
         vectors.unpersist()
 
 
+def train_in_rounds(train: DataFrame, text: str, label: str, folder: str, *, rounds: int = 5,
+                    candidate: Candidate = TOXICITY_ROUND, family: str = "binomial") -> list[PipelineModel]:
+    """Train in rounds, each from the coefficients that the one before left; returns the model after every round.
+
+    Each model is saved under ``folder`` before the next round starts and is
+    then read back, so a run that was stopped goes on after its last saved
+    round and ends with the same models.  Use a new folder for new data.
+    """
+    spark = train.sparkSession
+    paths = [f"{folder}/round={number}" for number in range(1, rounds + 1)]
+    models = [load_model(path) for path in takewhile(lambda path: path_exists(spark, path), paths)]
+    if len(models) == rounds:
+        return models
+    data = train.select(F.col(text).alias(TEXT_COL), F.col(label).cast("double").alias(label))
+    features = models[-1].stages[:-1] if models else feature_pipeline().fit(data).stages
+    vectors = PipelineModel(features).transform(data).select("_model_features", label).cache()
+    try:
+        for path in paths[len(models):]:
+            step = classifier(candidate, label, family)
+            if models:
+                # Spark's optimiser can start from a model, but Python has no setter for it.
+                step._java_obj.setInitialModel(models[-1].stages[-1]._java_obj)
+            staging = f"{folder}/_staging-{uuid.uuid4().hex}"
+            PipelineModel([*features, step.fit(vectors)]).save(staging)
+            settle_folder(spark, staging, path)
+            models.append(load_model(path))
+    finally:
+        vectors.unpersist()
+    return models
+
+
+def round_metrics(models: list[PipelineModel], validation: DataFrame, text: str, label: str) -> DataFrame:
+    """A row per round: its log loss and ``binary_metrics`` on ``validation``, and ``chosen`` for the lowest loss, the earliest on a tie."""
+    scored = []
+    for number, model in enumerate(models, 1):
+        probabilities = class_probabilities(validation, model, text)
+        loss = -F.log(F.greatest(F.get("_probs", F.col(label).cast("int")), F.lit(LOG_FLOOR)))
+        scored.append(probabilities.select(F.lit(number).alias("round"), label, loss.alias("_loss"),
+                                           (F.get("_probs", 1) > 0.5).cast("int").alias("prediction")))
+    rows = stored(reduce(DataFrame.unionByName, scored), "round-predictions")
+    losses = rows.groupBy("round").agg(F.avg("_loss").alias("log_loss"))
+    best = F.row_number().over(_whole().orderBy("log_loss", "round"))
+    return binary_metrics(rows, label, by=("round",)).join(losses, "round").withColumn("chosen", best == 1)
+
+
 def class_probabilities(df: DataFrame, model: PipelineModel, text: str) -> DataFrame:
     """Add ``_probs`` (array of class probabilities) computed from column ``text``."""
     staged = df.withColumn(TEXT_COL, F.coalesce(F.col(text), F.lit("")))

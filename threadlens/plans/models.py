@@ -14,9 +14,11 @@ from threadlens.operators import models as ml
 from threadlens.operators.lookup import lookup_side
 from threadlens.operators.sampling import shuffle_rows
 from threadlens.plans import common, corpus
-from threadlens.sources.tables import tables_version
+from threadlens.sources.tables import stored, tables_version
 
 _FITTED: dict = {}
+# The toxicity model published last by this application, per training data.
+_PUBLISHED: dict = {}
 
 
 def _training_version(spark: SparkSession, tables_dir: str, kind: str) -> str:
@@ -64,17 +66,23 @@ def toxicity_training(spark: SparkSession, tables_dir: str) -> dict:
     selection = ml.select_best(models, validation, "text", "label", binary=True).cache()
     chosen = selection.filter("chosen").select("candidate").first()["candidate"]
     model = models[chosen]
-    ml.save_model(model, published_model_path(spark, tables_dir, "toxicity"))
+    publish_toxicity_model(spark, tables_dir, model)
     result = {"models": models, "selection": selection, "chosen": chosen, "model": model, "data": data}
     _FITTED[key] = result
     return result
 
 
+def publish_toxicity_model(spark: SparkSession, tables_dir: str, model) -> None:
+    """Put ``model`` where the comment stream loads its toxicity model, in place of an earlier one."""
+    ml.save_model(model, published_model_path(spark, tables_dir, "toxicity"))
+    _PUBLISHED[_memo_key(spark, tables_dir, "toxicity")] = model
+
+
 def published_toxicity_model(spark: SparkSession, tables_dir: str):
     """The published toxicity model: loaded if present, otherwise trained and published."""
     key = _memo_key(spark, tables_dir, "toxicity")
-    if key in _FITTED:
-        return _FITTED[key]["model"]
+    if key in _PUBLISHED:
+        return _PUBLISHED[key]
     path = published_model_path(spark, tables_dir, "toxicity")
     if _exists(spark, path):
         return ml.load_model(path)
@@ -115,6 +123,23 @@ def toxicity_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity_training(spark, tables_dir)["selection"]
 
 
+def toxicity_training_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the toxicity classifier in five rounds and publish the best one; each round's metrics on validation.
+
+    The rounds are saved under the shared folder by the version of the training
+    tables, so a stopped run is resumed and a finished one is only evaluated.
+    """
+    data = stored(toxicity_splits(spark, tables_dir).filter(F.col("split").isin("train", "validation")), "training-texts")
+    train, validation = [data.filter(F.col("split") == split) for split in ("train", "validation")]
+    setting = ml.TOXICITY_ROUND
+    folder = os.path.join(shared_dir(spark), "training-rounds", f"{setting.name}-{_training_version(spark, tables_dir, 'toxicity')}")
+    models = ml.train_in_rounds(train, "text", "label", folder, candidate=setting)
+    metrics = stored(ml.round_metrics(models, validation, "text", "label"), "round-metrics")
+    publish_toxicity_model(spark, tables_dir, models[metrics.filter("chosen").first()["round"] - 1])
+    return metrics.select("round", F.lit(train.count()).cast("long").alias("train_rows"), F.col("rows").alias("validation_rows"), "log_loss",
+                          "accuracy", "rmse", "precision", "recall", "f1", "chosen")
+
+
 def toxicity_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chosen model's toxic probability and prediction for the test and holdout rows."""
     run = toxicity_training(spark, tables_dir)

@@ -84,6 +84,13 @@ def publish_folder(df: DataFrame, final: str, partition_cols: list[str] | None =
     return True
 
 
+def settle_folder(spark: SparkSession, staging: str, final: str) -> None:
+    """Give a finished folder its final name, so that readers see all of it or nothing; one that exists is kept."""
+    fs, src = _fs(spark, staging)
+    if not fs.rename(src, _fs(spark, final)[1]) and not path_exists(spark, final):
+        raise RuntimeError(f"could not publish {final}")
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it doesn't exist."""
     fs, p = _fs(spark, path)
