@@ -76,6 +76,29 @@ def reply_pairs(context: DataFrame) -> DataFrame:
         F.max(F.when(negative, F.col("api_timestamp"))).alias("last_negative_at")).filter("negative_replies > 0")
 
 
+def war_starters(context: DataFrame) -> DataFrame:
+    """Negative comments that answer no negative one, with the chains of negative replies below them.
+
+    ``context`` is what ``with_context`` returns, with ``compound``; of several
+    rows with one id, the one appended last counts.  A row per starter with at
+    least one reply: the replies at any depth, how many ``levels`` they reach,
+    the people involved and the last reply's time.
+    """
+    hostile = stored(latest_per_key(context, ["id"]).filter("compound < 0").select(
+        "id", "parent_id", "author", "post_id", "post_title", "api_timestamp"), "negative-comments")
+    answered = hostile.select(F.concat(F.lit(COMMENT_NAME), "id").alias("parent_id"), F.lit(True).alias("_hostile"))
+    # A starter ends its chains as a post would, under its own id.
+    ends = F.when(F.col("_hostile"), F.col("parent_id")).otherwise(F.concat(F.lit(POST_NAME), "id"))
+    chains = thread_roots(hostile.join(answered, "parent_id", "left").select("id", ends.alias("parent_id")))
+    placed = hostile.join(chains.select("id", F.col("post_id").alias("_starter"), (F.col("depth") - 1).alias("_level")), "id")
+    reply = F.col("_level") > 0
+    wars = placed.groupBy("_starter").agg(
+        F.max(F.when(~reply, F.struct("author", "post_id", "post_title"))).alias("_first"), F.count_if(reply).alias("replies"),
+        F.max("_level").cast("int").alias("levels"), F.count_distinct("author").alias("people"),
+        F.max(F.when(reply, F.col("api_timestamp"))).alias("last_reply_at"))
+    return wars.filter("replies > 0").select(F.col("_starter").alias("id"), "_first.*", "replies", "levels", "people", "last_reply_at")
+
+
 def tone_by_depth(context: DataFrame) -> DataFrame:
     """Per post: its comments, their greatest depth, mean tone of direct answers and of deeper ones, negative share."""
     compound, scored = F.col("compound"), F.count("compound")

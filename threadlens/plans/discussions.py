@@ -41,6 +41,11 @@ def hostile_reply_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discussions.reply_pairs(_in_context(spark, tables_dir, scored=True))
 
 
+def flame_war_starters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comments that set off chains of negative replies, to see where and by whom flame wars are started."""
+    return discussions.war_starters(_in_context(spark, tables_dir, scored=True))
+
+
 def discussion_tone_by_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each post's discussion turns negative in the replies."""
     return discussions.tone_by_depth(_in_context(spark, tables_dir, scored=True))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from threadlens.config import shared_dir
 from threadlens.functions.labels import top_label, is_toxic_label
-from threadlens.functions.text import clean_training_text, remove_stop_words, scoring_tokens, split_words
+from threadlens.functions.text import clean_training_text, drop_words, remove_stop_words, scoring_tokens, split_single_spaces, split_words
 from threadlens.operators import models as ml
+from threadlens.operators.drift import vocabulary_drift
+from threadlens.operators.enrich import VERSION_KEY, latest_per_key, with_event_time
 from threadlens.operators.lookup import lookup_side
 from threadlens.operators.sampling import shuffle_rows
 from threadlens.plans import common, corpus
@@ -157,6 +159,15 @@ def toxicity_errors_by_negation(spark: SparkSession, tables_dir: str) -> DataFra
     return ml.binary_metrics(grouped, by=("negators",)).drop("rmse")
 
 
+def toxicity_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's comments have moved from the texts the toxicity model learned from, to decide when to retrain."""
+    known = corpus.short_training_texts(spark, tables_dir).select(F.explode(split_single_spaces("text")).alias("word"))
+    latest = latest_per_key(with_event_time(common.valid_comments(spark, tables_dir)), VERSION_KEY).filter("body IS NOT NULL")
+    words = drop_words(split_words(clean_training_text("body")), common.stop_word_list(spark, tables_dir))
+    live = stored(latest.select(F.to_date("api_timestamp").alias("day"), words.alias("words")), "live-words")
+    return vocabulary_drift(live, stored(known.groupBy("word").agg(F.count("*").alias("n")), "known-words"))
+
+
 def accuracy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of the train majority class versus the trained model."""
     run = toxicity_training(spark, tables_dir)
@@ -222,8 +233,6 @@ def sentiment_classifier_training(spark: SparkSession, tables_dir: str) -> DataF
 
 def comment_toxicity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxic probability and flag of every stored comment, from its raw body."""
-    from threadlens.operators.enrich import VERSION_KEY, latest_per_key, with_event_time
-
     latest = latest_per_key(with_event_time(common.valid_comments(spark, tables_dir)), VERSION_KEY)
     scored = published_toxicity(spark, tables_dir)(latest, "body")
     return scored.select("id", "api_timestamp", "prob_toxic",

@@ -692,3 +692,40 @@ REFERENCE_SQL["named_topic_preview"] = f"""WITH {COMMENT_DECODE}
 SELECT topic, "partition", "offset", kafka_timestamp, id, name, author, body, subreddit, upvotes, over_18, timestamp,
   permalink FROM decoded
 WHERE topic IN (SELECT 'Subreddit_Comments_' || community FROM communities WHERE watched)"""
+
+REFERENCE_SQL["flame_war_starters"] = f"""WITH RECURSIVE {CONTEXT}, hostile AS (
+  SELECT * FROM (SELECT * FROM context {APPENDED_LAST}) WHERE compound < 0
+), war(starter, id, level) AS (
+  SELECT id, id, 0 FROM hostile h WHERE NOT EXISTS (FROM hostile p WHERE h.parent_id = 't1_' || p.id)
+  UNION ALL
+  SELECT w.starter, h.id, w.level + 1 FROM war w JOIN hostile h ON h.parent_id = 't1_' || w.id
+)
+SELECT s.id, s.author, s.post_id, s.post_title, count(*) FILTER (WHERE level > 0) AS replies, max(level) AS levels,
+  count(DISTINCT h.author) AS people, max(h.api_timestamp) FILTER (WHERE level > 0) AS last_reply_at
+FROM war w JOIN hostile h ON h.id = w.id JOIN hostile s ON s.id = w.starter
+GROUP BY s.id, s.author, s.post_id, s.post_title HAVING max(level) > 0"""
+
+REFERENCE_SQL["toxicity_vocabulary_drift"] = f"""WITH {STORED_COMMENTS}, {STOP_WORDS_REMOVED}, known AS (
+  SELECT w AS word, count(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS w FROM short) WHERE w <> '' GROUP BY w
+), bodies AS (
+  SELECT CAST(api_timestamp AS DATE) AS day, {clean_training('body')} AS body FROM latest WHERE body IS NOT NULL
+), said AS (
+  SELECT day, w AS word, count(*) AS n FROM (SELECT day, unnest({split_words('body')}) AS w FROM bodies)
+  WHERE lower(w) NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY day, w
+), days AS (
+  SELECT day, count(*) AS comments, coalesce((SELECT sum(n) FROM said s WHERE s.day = b.day), 0) AS words FROM bodies b GROUP BY day
+), shares AS (
+  SELECT d.day, coalesce(s.n, 0) / nullif(d.words, 0) AS p, k.n / (SELECT sum(n) FROM known) AS q
+  FROM days d CROSS JOIN known k LEFT JOIN said s ON s.day = d.day AND s.word = k.word
+  UNION ALL
+  SELECT day, n / words, CASE WHEN EXISTS (FROM known) THEN 0 END FROM said s JOIN days USING (day)
+  WHERE NOT EXISTS (FROM known k WHERE k.word = s.word)
+), drifts AS (
+  SELECT day, sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) WHEN p = 0 THEN 0 END
+                  + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) WHEN q = 0 THEN 0 END) / 2 AS drift
+  FROM shares GROUP BY day
+), unknown AS (
+  SELECT day, sum(n) AS n FROM said s WHERE NOT EXISTS (FROM known k WHERE k.word = s.word) GROUP BY day
+)
+SELECT day, comments, words, coalesce(u.n, 0) AS unknown_words, coalesce(u.n / nullif(words, 0), 0) AS unknown_share, drift
+FROM days LEFT JOIN drifts USING (day) LEFT JOIN unknown u USING (day)"""
