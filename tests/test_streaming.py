@@ -13,7 +13,7 @@ from threadlens.operators.analytics import running_means
 from threadlens.operators.decode import decode_comments, decode_submissions, valid_records
 from threadlens.operators.enrich import enrich_comments, enrich_submissions
 from threadlens.sources.topics import read_topics_pattern
-from threadlens.streaming import jobs
+from threadlens.streaming import jobs, threads
 from threadlens.streaming.sinks import read_batches
 
 ONCE = {"availableNow": True}
@@ -283,3 +283,22 @@ def test_a_batch_without_alerts_writes_no_folder(spark, tmp_path):
     jobs.deliver_alerts(spark.createDataFrame([], ALERT_SCHEMA), out.table("alerts/comment"), 0, None)
     assert not os.path.exists(out.table("alerts/comment"))
     assert jobs.read_alerts(spark, out, "comment").count() == 0
+
+
+def test_thread_alerts_come_once_however_the_stream_is_cut(spark, root, tmp_path, dump):
+    files, source = dump
+    lexicon = spark.read.parquet(os.path.join(root, "sf0.001", "lexicon.parquet"))
+
+    def run(out, source):
+        stream = read_topics_pattern(spark, COMMENT_TOPIC_PREFIX, path=source)
+        threads.start_answer_scoring(stream, lexicon, out, trigger=ONCE).awaitTermination()
+        threads.start_first_answers(spark, out, trigger=ONCE).awaitTermination()
+        threads.start_thread_alerts(spark, out, trigger=ONCE).awaitTermination()
+        return _rows(threads.read_thread_alerts(spark, out), ["post_id", "alerted_at", "trigger_id", "comments", "negative_comments"])
+
+    whole = run(jobs.Outputs(str(tmp_path / "whole")), os.path.join(root, "sf0.001", "comment_messages.parquet"))
+    cut = jobs.Outputs(str(tmp_path / "cut"))
+    _publish(files[:2], source)
+    early = run(cut, str(source))
+    _publish(files[2:], source)
+    assert run(cut, str(source)) == whole and set(early) < set(whole)

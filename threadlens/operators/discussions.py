@@ -19,6 +19,12 @@ def _named(kind: str) -> Column:
     return F.when(F.col("parent_id").startswith(kind), F.expr(f"substring(parent_id, {len(kind) + 1})"))
 
 
+def parent_name(value: str) -> Column:
+    """The name of what a comment answers, from its raw record; null unless it is text."""
+    parent = F.from_json(F.col(value).cast("string"), "parent_id variant")["parent_id"]
+    return F.when(F.schema_of_variant(parent) == "STRING", parent.cast("string"))
+
+
 def thread_roots(comments: DataFrame) -> DataFrame:
     """The post above each comment and the number of answers down to it (``id, post_id, depth``).
 

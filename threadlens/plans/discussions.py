@@ -17,9 +17,7 @@ from threadlens.sources.tables import stored
 
 def _in_context(spark: SparkSession, tables_dir: str, *, scored: bool) -> DataFrame:
     """The stored comments with their context and, if ``scored``, their ``compound`` tone."""
-    parent = F.from_json(F.col("value").cast("string"), "parent_id variant")["parent_id"]
-    records = common.valid_comments(spark, tables_dir).withColumn(
-        "parent_id", F.when(F.schema_of_variant(parent) == "STRING", parent.cast("string")))
+    records = common.valid_comments(spark, tables_dir).withColumn("parent_id", discussions.parent_name("value"))
     comments = latest_per_key(with_event_time(records).select(
         *VERSION_KEY, "parent_id", "author", "subreddit", "body", *APPEND_ORDER), VERSION_KEY)
     comments = comments.withColumn("body", clean_stream_text("body"))

@@ -729,3 +729,21 @@ REFERENCE_SQL["toxicity_vocabulary_drift"] = f"""WITH {STORED_COMMENTS}, {STOP_W
 )
 SELECT day, comments, words, coalesce(u.n, 0) AS unknown_words, coalesce(u.n / nullif(words, 0), 0) AS unknown_share, drift
 FROM days LEFT JOIN drifts USING (day) LEFT JOIN unknown u USING (day)"""
+
+REFERENCE_SQL["live_thread_alerts"] = f"""WITH {RECORD_SCORES}, raw AS (
+  SELECT topic, "partition", "offset", json_extract_string(decode(value), '$.parent_id') AS parent_id FROM valid
+  WHERE json_type(decode(value), '$.parent_id') = 'VARCHAR'
+), firsts AS (
+  SELECT r.*, parent_id[4:] AS post_id FROM records r JOIN raw USING (topic, "partition", "offset")
+  WHERE starts_with(parent_id, 't3_') AND length(parent_id) > 3
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_timestamp, topic, "partition", "offset") = 1
+), counted AS (
+  SELECT post_id, kafka_timestamp, id, count(*) OVER so_far AS comments,
+         count(*) FILTER (WHERE sentiment_score_compound < 0) OVER so_far AS negative_comments
+  FROM firsts WHERE sentiment_score_compound IS NOT NULL
+  WINDOW so_far AS (PARTITION BY post_id ORDER BY kafka_timestamp, topic, "partition", "offset" ROWS UNBOUNDED PRECEDING)
+)
+SELECT post_id, kafka_timestamp AS alerted_at, id AS trigger_id, comments, negative_comments,
+  negative_comments / comments AS negative_comment_rate
+FROM counted WHERE comments >= 5 AND negative_comments * 2 >= comments
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY comments) = 1"""
