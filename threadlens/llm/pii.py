@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.span_crf import BEGIN, INSIDE, SpanCrf, features
+from threadlens.llm.storage import small_side, stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
 # Labelled documents that the field is trained on.
@@ -108,11 +109,19 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train_pii_model(docs: DataFrame, *, examples: int = EXAMPLES, id_column: str = "doc_id", text_column: str = "text") -> SpanCrf:
-    """Train the field on at most ``examples`` documents with a digit or an at sign, labelled by the patterns."""
+    """Train the field on at most ``examples`` documents with a digit or an at sign, labelled by the patterns.
+
+    Texts of 10,000 characters or more teach nothing, and of a token only the
+    first 200 characters are learned from.  Rows without an id are passed over;
+    of a repeated id one row counts.
+    """
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).filter(
         F.col("_id").isNotNull() & (F.length("_text") < 10_000) & F.col("_text").rlike("[0-9@]"))
-    chosen = rows.orderBy(F.xxhash64(F.lit(9), "_id"), "_id").limit(examples)
-    chains = chosen.select("_text").mapInPandas(_labelled, "tokens array<string>, labels array<int>").collect()
+    order = [F.xxhash64(F.lit(9), "_id"), F.col("_id")]
+    # Only ids are ranked in one task; the texts join them where they lie.
+    chosen = stored(rows.select("_id").distinct().orderBy(*order).limit(examples), "personal-data-examples")
+    picked = rows.join(small_side(chosen), "_id").groupBy("_id").agg(F.min("_text").alias("_text")).orderBy(*order)
+    chains = picked.select("_text").mapInPandas(_labelled, "tokens array<string>, labels array<int>").collect()
     if not chains:
         return SpanCrf()
     return SpanCrf().fit(np.concatenate([features(c["tokens"]) for c in chains]),
