@@ -14,7 +14,7 @@ from threadlens.operators.decode import decode_comments, decode_submissions, val
 from threadlens.operators.enrich import enrich_comments, enrich_submissions
 from threadlens.sources.topics import read_topics_pattern
 from threadlens.streaming import jobs, threads
-from threadlens.streaming.sinks import read_batches
+from threadlens.streaming.sinks import commit_batch, read_batches
 
 ONCE = {"availableNow": True}
 COMPARED = ["id", "api_timestamp", "uuid", "body", "subreddit", "upvotes", "sentiment_score_compound",
@@ -302,3 +302,19 @@ def test_thread_alerts_come_once_however_the_stream_is_cut(spark, root, tmp_path
     early = run(cut, str(source))
     _publish(files[2:], source)
     assert run(cut, str(source)) == whole and set(early) < set(whole)
+
+
+def test_first_answers_are_kept_without_python_and_resends_passed_over(spark, tmp_path):
+    out = jobs.Outputs(str(tmp_path))
+
+    def arrive(batch_id, rows):
+        # Made-up answers: id, whether negative, arrival.
+        commit_batch(spark.createDataFrame([(i, "p", bad, at, "t", 0, at) for i, bad, at in rows], threads.ANSWER), out.table("post_answers"), batch_id)
+        query = threads.start_first_answers(spark, out, trigger=ONCE)
+        query.awaitTermination()
+        assert "Python" not in query._jsq.explainInternal(False) and "Pandas" not in query._jsq.explainInternal(False)
+        return {(r.id, r.negative, r.arrived) for r in read_batches(spark, out.table("first_answers")).collect()}
+
+    early = arrive(0, [("a", True, 2), ("a", False, 1), ("b", None, 3)])
+    assert early == {("a", False, 1), ("b", None, 3)}
+    assert arrive(1, [("a", True, 4), ("b", True, 5), ("c", True, 6)]) == early | {("c", True, 6)}

@@ -6,6 +6,8 @@ every direct answer to a post, the second passes on only the first row of each
 comment id, and the third follows each post's counts.  What the last two know
 is in Spark's state store.  All go on where they stopped, and the cut into
 micro-batches does not matter as long as they follow the order of arrival.
+Batches without rows are written too: looking for a first row before writing
+would run a stateful step twice.
 """
 
 from __future__ import annotations
@@ -46,28 +48,20 @@ def answers_to_posts(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_tone(firsts, "body", lexicon, RECORD_KEY).select("id", "post_id", (F.col("compound") < 0).alias("negative"), *ARRIVAL)
 
 
-def _first_answer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first row of a comment id, unless it has come before."""
-    rows = pd.concat(batches)
-    if not state.exists:
-        state.update((True,))
-        yield rows.sort_values(ARRIVAL).head(1)
-
-
 def _turning_point(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The comment at which a post's discussion has turned negative, once; until then the state counts on."""
-    rows = pd.concat(batches)
+    answers = sorted(row for rows in batches for row in zip(*[rows[c].tolist() for c in (*ARRIVAL, "id", "negative")]))
     comments, negative, alerted = state.get if state.exists else (0, 0, False)
     if alerted:
         return
-    rows = rows.sort_values(ARRIVAL)
-    counts = pd.DataFrame({"post_id": key[0], "arrived": rows["arrived"], "trigger_id": rows["id"],
-                           "comments": comments + pd.Series(range(1, len(rows) + 1), index=rows.index),
-                           "negative_comments": negative + rows["negative"].astype("int64").cumsum()})
-    turned = counts[(counts["comments"] >= FEWEST_COMMENTS) & (counts["negative_comments"] >= NEGATIVE_SHARE * counts["comments"])]
-    last = (turned if len(turned) else counts.tail(1)).iloc[0]
-    state.update((int(last["comments"]), int(last["negative_comments"]), len(turned) > 0))
-    yield turned.head(1)
+    for arrived, _, _, _, trigger_id, is_negative in answers:
+        comments, negative = comments + 1, negative + int(is_negative)
+        if comments >= FEWEST_COMMENTS and negative >= NEGATIVE_SHARE * comments:
+            state.update((comments, negative, True))
+            yield pd.DataFrame({"post_id": [key[0]], "arrived": [arrived], "trigger_id": [trigger_id],
+                                "comments": [comments], "negative_comments": [negative]})
+            return
+    state.update((comments, negative, False))
 
 
 def start_answer_scoring(source: DataFrame, lexicon: DataFrame, out: Outputs, *, trigger: dict | None = None) -> StreamingQuery:
@@ -82,12 +76,22 @@ def _answers(spark: SparkSession, table: str) -> DataFrame:
     return spark.readStream.schema(ANSWER).parquet(table).select("id", "post_id", "negative", *ARRIVAL)
 
 
+def first_answers(answers: DataFrame) -> DataFrame:
+    """The first row of each comment id in a stream of answers, in update mode and only when the id is new.
+
+    Every row of a micro-batch has the same current time, so an id is new if
+    the earliest time at which it was seen is the present one.
+    """
+    first = answers.withColumn("_now", F.current_timestamp()).groupBy("id").agg(
+        F.min(F.struct(*ARRIVAL, "post_id", "negative")).alias("_first"), F.min("_now").alias("_seen"))
+    return first.filter(F.col("_seen") == F.current_timestamp()).select("id", "_first.post_id", "_first.negative", *[f"_first.{c}" for c in ARRIVAL])
+
+
 def start_first_answers(spark: SparkSession, out: Outputs, *, trigger: dict | None = None) -> StreamingQuery:
     """Keep the first scored row of each comment id; resends and later versions are passed over."""
-    firsts = _answers(spark, out.table("post_answers")).groupBy("id").applyInPandasWithState(
-        _first_answer, ANSWER, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return _start(firsts, lambda batch, batch_id: commit_batch(batch, out.table("first_answers"), batch_id, skip_empty=True),
-                  out.checkpoint("first_answers"), trigger or {"processingTime": "10 seconds"}, "first_answers")
+    return _start(first_answers(_answers(spark, out.table("post_answers"))),
+                  lambda batch, batch_id: commit_batch(batch, out.table("first_answers"), batch_id),
+                  out.checkpoint("first_answers"), trigger or {"processingTime": "10 seconds"}, "first_answers", output_mode="update")
 
 
 def start_thread_alerts(spark: SparkSession, out: Outputs, *, trigger: dict | None = None) -> StreamingQuery:
@@ -102,7 +106,7 @@ def start_thread_alerts(spark: SparkSession, out: Outputs, *, trigger: dict | No
     def emit(batch, batch_id):
         alerts = batch.select("post_id", F.timestamp_micros("arrived").alias("alerted_at"), "trigger_id", "comments", "negative_comments",
                               (F.col("negative_comments") / F.col("comments")).alias("negative_comment_rate"))
-        commit_batch(alerts, out.table("thread_alerts"), batch_id, skip_empty=True)
+        commit_batch(alerts, out.table("thread_alerts"), batch_id)
     return _start(turned, emit, out.checkpoint("thread_alerts"), trigger or {"processingTime": "10 seconds"}, "thread_alerts")
 
 
