@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import drop_words, split_words
+from threadlens.functions.text import clean_stream_text, drop_words, split_words
+from threadlens.operators.decode import decode_comments
 from threadlens.operators.routing import comment_alerts
 from threadlens.plans import comments, feeds, models, series
+from threadlens.schemas import MESSAGE_SCHEMA
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -84,3 +86,8 @@ def test_no_python_evaluation_in_any_batch_query(spark, root):
             text = plan(getattr(mod, name)(spark, tables), "simple")
             assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
             assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_no_text_is_looked_up_character_by_character(spark):
+    records = spark.createDataFrame([("Subreddit_Comments_a", 0, 1, None, b"{}")], MESSAGE_SCHEMA)
+    assert "translate(" not in plan(decode_comments(records).select(clean_stream_text("body")))
