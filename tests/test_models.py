@@ -75,3 +75,12 @@ def test_training_in_rounds_resumes_and_keeps_the_best(spark, tmp_path):
     # A later, worse round is not chosen, nor is a later one that is as good.
     again = ml.round_metrics([whole[0], whole[4], whole[0], whole[4]], df, "text", "label").filter("chosen").collect()
     assert [r["round"] for r in again] == [2]
+
+
+def test_training_vectors_are_partitioned_by_their_number(spark, monkeypatch):
+    texts = spark.range(100).select(F.concat(F.lit("word w"), "id").alias(ml.TEXT_COL), (F.col("id") % 2).cast("double").alias("label")).repartition(64)
+    features = ml.feature_pipeline().fit(texts).stages
+    assert ml.training_vectors(texts, features, "label").rdd.getNumPartitions() == 1
+    monkeypatch.setattr(ml, "TEXTS_PER_TASK", 30)
+    vectors = ml.training_vectors(texts, features, "label")
+    assert vectors.rdd.getNumPartitions() == 4 and vectors.count() == 100
