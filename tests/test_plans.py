@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import clean_stream_text, drop_words, split_words
+from threadlens.functions.text import clean_stream_text, clean_training_text, drop_words, split_words
 from threadlens.operators.decode import decode_comments
 from threadlens.operators.routing import comment_alerts
 from threadlens.plans import comments, feeds, models, series
@@ -91,3 +91,9 @@ def test_no_python_evaluation_in_any_batch_query(spark, root):
 def test_no_text_is_looked_up_character_by_character(spark):
     records = spark.createDataFrame([("Subreddit_Comments_a", 0, 1, None, b"{}")], MESSAGE_SCHEMA)
     assert "translate(" not in plan(decode_comments(records).select(clean_stream_text("body")))
+
+
+def test_no_text_is_compared_with_ranges_of_kept_characters(spark):
+    texts = spark.createDataFrame([("a",)], "t string")
+    text = plan(texts.select(clean_stream_text("t"), clean_training_text("t")), "extended")
+    assert "[^ab" in text and "[^A-Z" not in text and "[^a-z" not in text
