@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_stream_text, clean_training_text, drop_words, split_words
@@ -97,3 +98,9 @@ def test_no_text_is_compared_with_ranges_of_kept_characters(spark):
     texts = spark.createDataFrame([("a",)], "t string")
     text = plan(texts.select(clean_stream_text("t"), clean_training_text("t")), "extended")
     assert "[^ab" in text and "[^A-Z" not in text and "[^a-z" not in text
+
+
+@pytest.mark.parametrize("query", [series.late_comment_drops])
+def test_hourly_tone_reads_scores_instead_of_scoring_twice(spark, root, query):
+    text = plan(query(spark, os.path.join(root, "sf0.001")), "simple")
+    assert "scored-times" in text and "from_json" not in text
