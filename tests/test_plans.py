@@ -100,7 +100,7 @@ def test_no_text_is_compared_with_ranges_of_kept_characters(spark):
     assert "[^ab" in text and "[^A-Z" not in text and "[^a-z" not in text
 
 
-@pytest.mark.parametrize("query", [series.late_comment_drops])
+@pytest.mark.parametrize("query", [series.late_comment_drops, series.windowed_community_sentiment])
 def test_hourly_tone_reads_scores_instead_of_scoring_twice(spark, root, query):
     text = plan(query(spark, os.path.join(root, "sf0.001")), "simple")
     assert "scored-times" in text and "from_json" not in text
