@@ -12,6 +12,7 @@ from threadlens.operators.decode import decode_comments
 from threadlens.operators.routing import comment_alerts
 from threadlens.plans import comments, feeds, models, series
 from threadlens.schemas import MESSAGE_SCHEMA
+from threadlens.sources import tables
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -104,3 +105,12 @@ def test_no_text_is_compared_with_ranges_of_kept_characters(spark):
 def test_hourly_tone_reads_scores_instead_of_scoring_twice(spark, root, query):
     text = plan(query(spark, os.path.join(root, "sf0.001")), "simple")
     assert "scored-times" in text and "from_json" not in text
+
+
+def test_large_files_of_texts_are_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("text")).coalesce(1).write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    before = tables.spread_for_text(texts).rdd.getNumPartitions()
+    monkeypatch.setattr(tables, "TEXT_BYTES_PER_TASK", 50_000)
+    spread = tables.spread_for_text(texts)
+    assert before == spark.sparkContext.defaultParallelism < 10 < spread.rdd.getNumPartitions() and spread.count() == 20_000
