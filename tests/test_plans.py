@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_stream_text, clean_training_text, drop_words, split_words
-from threadlens.operators.decode import decode_comments
+from threadlens.operators.decode import decode_comments, valid_records
 from threadlens.operators.routing import comment_alerts
 from threadlens.plans import comments, feeds, models, series
 from threadlens.schemas import MESSAGE_SCHEMA
@@ -101,6 +101,13 @@ def test_no_text_is_compared_with_ranges_of_kept_characters(spark):
     assert "[^ab" in text and "[^A-Z" not in text and "[^a-z" not in text
 
 
+def test_storable_records_are_checked_once(spark, root):
+    messages = spark.read.parquet(os.path.join(root, "sf0.001", "comment_messages.parquet"))
+    text = plan(valid_records(decode_comments(messages)), "simple")
+    filters = [line for line in text.splitlines() if "Filter" in line]
+    assert filters and not any("trim" in line for line in filters), "records would be checked again to filter them"
+
+
 @pytest.mark.parametrize("query", [series.late_comment_drops, series.windowed_community_sentiment])
 def test_hourly_tone_reads_scores_instead_of_scoring_twice(spark, root, query):
     text = plan(query(spark, os.path.join(root, "sf0.001")), "simple")
