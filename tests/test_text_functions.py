@@ -15,6 +15,7 @@ from threadlens.functions.text import (
     clean_stream_text,
     clean_training_text,
     remove_stop_words,
+    scoring_tokens,
     strip_emoji,
     strip_suffixes_and_amounts,
 )
@@ -164,6 +165,17 @@ def test_clean_text_export_keeps_empty_texts(spark, tmp_path):
     assert sorted(read_clean_text(spark, path).collect()) == sorted(df.collect())
 
 
+def test_scoring_tokens_keep_inner_symbols_only(spark):
+    texts = {
+        "  (don't) --stop-- it!!! ...": ["don't", "stop", "it"],
+        "caf\u00e9\u2014bar, \u0663\u0665% a\u00a0b\u3000c": ["caf\u00e9\u2014bar", "\u0663\u0665", "a", "b", "c"],
+        "?! ~ -": [],
+        "a." * 100_000: ["a." * 99_999 + "a"],
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", scoring_tokens("text").alias("tokens")).collect()
+    assert {r["text"]: r["tokens"] for r in rows} == texts
+
+
 def _python_stream_rule(text):
     """A plain restatement of the stream cleaning rule, to check the Spark expression against."""
     import re
